@@ -156,8 +156,15 @@ WITH_WAREHOUSE = "WITH " + SILVER_CTES.strip() + ",\n" + MART_CTES.strip() + "\n
 
 
 def over_warehouse(body: str) -> str:
-    """A statement that can use every silver table and mart by name."""
-    return WITH_WAREHOUSE + body.strip() + "\n"
+    """A statement that can use every silver table and mart by name.
+
+    A body that starts with its own ``WITH`` has its expressions appended to
+    the shared ones.
+    """
+    body = body.strip()
+    if body[:5].upper() == "WITH ":
+        return WITH_WAREHOUSE.rstrip() + ",\n" + body[5:] + "\n"
+    return WITH_WAREHOUSE + body + "\n"
 
 
 CLEAN_CUSTOMERS_SQL = over_warehouse("SELECT * FROM silver_customers")

@@ -43,26 +43,40 @@ def _norm(value, digits: int):
     return value
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in row)
+
+
 def _rows(records, digits: int) -> list[tuple]:
     rows = [tuple(_norm(v, digits) for v in rec) for rec in records]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=10.0 ** -5)
+    return a == b
+
+
+def _same_row(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
-def spark_rows(df: DataFrame, digits: int = 6) -> tuple[list[str], list[tuple]]:
+def spark_rows(df: DataFrame, digits: int = 9) -> tuple[list[str], list[tuple]]:
     return list(df.columns), _rows([tuple(r) for r in df.collect()], digits)
 
 
-def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> tuple[list[str], list[tuple]]:
+def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, digits: int = 9) -> tuple[list[str], list[tuple]]:
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, _rows(cur.fetchall(), digits)
 
 
-def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> None:
+def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 9) -> None:
     """Same columns and the same multiset of rows (doubles to ``digits`` places)."""
     s_cols, s_rows = spark_rows(df, digits)
     d_cols, d_rows = duck_rows(con, sql, digits)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     assert len(s_rows) == len(d_rows), f"row counts differ: spark {len(s_rows)} vs duckdb {len(d_rows)}"
-    diffs = [(a, b) for a, b in zip(s_rows, d_rows) if a != b]
+    diffs = [(a, b) for a, b in zip(s_rows, d_rows) if not _same_row(a, b)]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.jobs.context import JobContext
 from bazaar.operators import checks
 from bazaar.plans import quality
+from bazaar.jobs.warehouse import store_facts
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten rules over the stored fact, customer and product dimensions."""
     ctx = JobContext(spark, data_dir)
-    facts = ctx.lake.store(ctx.facts, "gold", "order_facts")
+    facts = store_facts(ctx)
     customers = ctx.lake.store(ctx.customer_dimension, "gold", "customer_dimension")
     products = ctx.lake.store(ctx.product_dimension, "gold", "product_dimension")
     return quality.quality_report(facts, customers, products)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.jobs.context import JobContext
-from bazaar.plans import customers, profiling, reports, sellers
+from bazaar.jobs.warehouse import store_facts
+from bazaar.plans import customers, marts, profiling, reports, sellers
 from bazaar.sources.schemas import TABLE_NAMES
 
 
@@ -20,7 +21,7 @@ def _bronze_order(name: str) -> int:
 
 def _stored_facts(ctx: JobContext) -> DataFrame:
     """The order fact, stored once so reports that scan it several times read Parquet."""
-    return ctx.lake.store(ctx.facts, "gold", "order_facts")
+    return store_facts(ctx).select(*marts.FACT_COLUMNS)
 
 
 # --- orders, delivery and payments -------------------------------------------------
@@ -228,3 +229,60 @@ def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     return profiling.approx_heavy_sellers(ctx.items)
+
+
+# --- models ------------------------------------------------------------------------
+
+
+def _purchase_features(ctx: JobContext) -> DataFrame:
+    from bazaar.plans import models
+
+    facts = _stored_facts(ctx)
+    features = models.order_purchase_features(
+        facts, ctx.orders, ctx.customers, ctx.geolocation, ctx.items, ctx.products, ctx.seller_dimension
+    )
+    return ctx.lake.store(features, "features", "order_purchase_features")
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bazaar.plans import models
+
+    ctx = JobContext(spark, data_dir)
+    rfm = ctx.lake.store(customers.customer_rfm(_stored_facts(ctx)), "gold", "customer_rfm")
+    return models.customer_segments(rfm)
+
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bazaar.plans import models
+
+    return models.late_delivery_model(_purchase_features(JobContext(spark, data_dir)))
+
+
+def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bazaar.plans import models
+
+    return models.delivery_days_model(_purchase_features(JobContext(spark, data_dir)))
+
+
+def low_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bazaar.plans import models
+
+    ctx = JobContext(spark, data_dir)
+    return models.low_review_model(ctx.reviews, _stored_facts(ctx))
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily items per category forecast for the four weeks after the data ends."""
+    from bazaar.plans import models
+
+    ctx = JobContext(spark, data_dir)
+    return models.category_demand_forecast(models.daily_category_items(ctx.items_with_products, ctx.orders))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories to recommend to each person from everyone's co-purchases."""
+    from bazaar.plans import models
+
+    ctx = JobContext(spark, data_dir)
+    pc = models.person_categories(ctx.facts, ctx.orders, ctx.items_with_products)
+    return models.category_recommendations(ctx.lake.store(pc, "features", "person_categories"))

@@ -104,6 +104,105 @@ def seller_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order fact, one row per order row (stored)."""
+    """The order fact, one row per order row (stored partitioned by purchase day)."""
     ctx = JobContext(spark, data_dir)
-    return ctx.lake.store(ctx.facts, "gold", "order_facts")
+    return store_facts(ctx).select(*marts.FACT_COLUMNS)
+
+
+FACT_LAYOUT = {"partition_by": ["purchase_date"], "sort_within": ["status", "customer_unique_id"]}
+
+
+def with_purchase_date(facts: DataFrame) -> DataFrame:
+    """The fact with its partition key: the UTC calendar date of the purchase."""
+    from pyspark.sql import functions as F
+
+    return facts.withColumn("purchase_date", F.to_date("purchased_at"))
+
+
+def store_facts(ctx: JobContext) -> DataFrame:
+    """Store the fact the way the warehouse keeps it and return the stored table.
+
+    Partitioned by purchase day (rows without a purchase time share one NULL
+    partition) and sorted by status then person within each day, so filters
+    on the day prune partitions and filters on status or person skip row
+    groups.
+    """
+    return ctx.lake.store(with_purchase_date(ctx.facts), "gold", "order_facts", **FACT_LAYOUT)
+
+
+def partitioned_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact partitioned by purchase day, sorted by status then person, and read it back."""
+    return store_facts(JobContext(spark, data_dir))
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every model from bronze and report the row count of each.
+
+    The eight cleaned tables are stored first and the later models read the
+    stored copies, so each bronze table is scanned once; the fact is stored
+    partitioned by purchase day and sorted by status then person.
+    """
+    from bazaar.plans import silver
+    from bazaar.sources.catalog import count_rows
+
+    ctx = JobContext(spark, data_dir)
+    lake, b = ctx.lake, ctx.bronze
+    counts: list[tuple[str, int]] = []
+
+    def stored(df: DataFrame, layer: str, name: str, **layout) -> DataFrame:
+        table, n = lake.store_counted(df, layer, name, **layout)
+        counts.append((name, n))
+        return table
+
+    def view(df: DataFrame, name: str) -> DataFrame:
+        v = lake.view(df, name)
+        counts.append((name, count_rows(v)))
+        return v
+
+    customers = stored(silver.clean_customers(b.customers), "silver", "clean_customers")
+    geolocation = stored(silver.clean_geolocation(b.geolocation), "silver", "clean_geolocation")
+    orders = stored(silver.clean_orders(b.orders), "silver", "clean_orders")
+    items = stored(silver.clean_order_items(b.order_items), "silver", "clean_order_items")
+    payments = stored(silver.clean_payments(b.order_payments), "silver", "clean_payments")
+    stored(silver.clean_reviews(b.order_reviews), "silver", "clean_reviews")
+    products = stored(silver.clean_products(b.products), "silver", "clean_products")
+    sellers = stored(silver.clean_sellers(b.sellers), "silver", "clean_sellers")
+
+    locations = view(marts.customer_locations(customers, geolocation), "customer_locations")
+    view(marts.items_with_products(items, products), "items_with_products")
+    view(marts.payments_per_order(payments), "payments_per_order")
+    view(marts.orders_enriched(orders, locations), "orders_enriched")
+
+    stored(marts.customer_dimension(customers, b.orders, geolocation), "gold", "customer_dimension")
+    stored(marts.product_dimension(products), "gold", "product_dimension")
+    stored(marts.seller_dimension(sellers, geolocation), "gold", "seller_dimension")
+    facts = marts.order_facts(orders, customers, items, payments)
+    stored(with_purchase_date(facts), "gold", "order_facts", **FACT_LAYOUT)
+    return spark.createDataFrame(counts, "model string, row_count bigint")
+
+
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of each person's address records, merged into the stored table.
+
+    The first run stores the history; later runs derive the versions again
+    and merge them in (new versions appended, previous current versions
+    closed, unchanged persons untouched). The merged rows are checkpointed
+    before the table is replaced, since they are read from that table.
+    """
+    from bazaar import session as bsession
+    from bazaar.plans.customers import address_versions
+    from bazaar.plans.incremental import merge_address_history
+    from bazaar.sources.catalog import path_exists, register_table, write_parquet
+
+    ctx = JobContext(spark, data_dir)
+    current = address_versions(ctx.customers, ctx.bronze.orders)
+    path = ctx.lake.path("gold", "customer_address_history")
+    stored = spark.read.parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else None
+    merged = merge_address_history(stored, current)
+    if stored is not None:
+        bsession.checkpoint_dir(spark)
+        merged = merged.checkpoint(eager=True)
+    write_parquet(merged, path)
+    table = ctx.lake.table_name("gold", "customer_address_history")
+    register_table(spark, table, path, columns=merged.columns)
+    return spark.table(table)

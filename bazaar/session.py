@@ -21,6 +21,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Day-partitioned tables have about a thousand folders. Listing them in
+    # parallel is right, but one task per folder mostly measures scheduling;
+    # a few folders per task keeps the listing parallel and cheap.
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(key, "10000") == "10000":
+        spark.conf.set(key, str(max(8, spark.sparkContext.defaultParallelism * 2)))
     return spark
 
 

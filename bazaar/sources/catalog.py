@@ -10,9 +10,10 @@ idempotent, and the catalog entry is refreshed rather than recreated.
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar import session as bsession
@@ -58,16 +59,34 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def register_table(spark: SparkSession, table: str, path: str) -> None:
-    """Expose a Parquet folder as a catalog table, refreshing an existing entry."""
+def register_table(
+    spark: SparkSession, table: str, path: str, columns: Sequence[str] | None = None, partitioned: bool = False
+) -> None:
+    """Expose a Parquet folder as a catalog table, refreshing an existing entry.
+
+    ``columns`` are the stored columns in order (partition columns last); when
+    an existing entry has other columns, the entry is dropped and created
+    again (it is external, so the files stay). Partitioned tables have their
+    partitions recovered into the catalog, so later reads use the catalog's
+    partition list instead of listing the folders.
+    """
     database = table.split(".")[0] if "." in table else None
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
+        current = [f.name for f in spark.table(table).schema.fields]
+        if columns is not None and list(columns) != current:
+            spark.sql(f"DROP TABLE {table}")
+            spark.catalog.createTable(table, path=path, source="parquet")
     else:
         spark.catalog.createTable(table, path=path, source="parquet")
-    spark.catalog.refreshByPath(path)
+    if partitioned:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+
+
+def count_rows(df: DataFrame) -> int:
+    return int(df.agg(F.count(F.lit(1))).first()[0])
 
 
 def write_parquet(
@@ -77,6 +96,7 @@ def write_parquet(
     partition_by: Sequence[str] = (),
     sort_within: Sequence[str] = (),
     mode: str = "overwrite",
+    observation: Observation | None = None,
 ) -> None:
     """Write ``df`` as Parquet, optionally partitioned and sorted within files.
 
@@ -89,6 +109,10 @@ def write_parquet(
         df = df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
     elif sort_within:
         df = df.sortWithinPartitions(*sort_within)
+    if observation is not None:
+        # Observed after any range partitioning, whose sampling pass would
+        # otherwise be counted too.
+        df = df.observe(observation, F.count(F.lit(1)).alias("n"))
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -125,14 +149,33 @@ class Lake:
         *,
         partition_by: Sequence[str] = (),
         sort_within: Sequence[str] = (),
+        observation: Observation | None = None,
     ) -> DataFrame:
         """Replace table ``layer.name`` with ``df`` and return the stored table."""
         path = self.path(layer, name)
-        write_parquet(df, path, partition_by=partition_by, sort_within=sort_within)
+        write_parquet(df, path, partition_by=partition_by, sort_within=sort_within, observation=observation)
         table = self.table_name(layer, name)
-        register_table(self.spark, table, path)
+        columns = [c for c in df.columns if c not in partition_by] + list(partition_by)
+        register_table(self.spark, table, path, columns=columns, partitioned=bool(partition_by))
         return self.spark.table(table)
 
+    def store_counted(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        *,
+        partition_by: Sequence[str] = (),
+        sort_within: Sequence[str] = (),
+    ) -> tuple[DataFrame, int]:
+        """Like :meth:`store`, also returning the number of rows written.
+
+        The count is observed while writing, so the table is not read again.
+        """
+        obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+        stored = self.store(df, layer, name, partition_by=partition_by, sort_within=sort_within, observation=obs)
+        return stored, int(obs.get["n"])
+
     def view(self, df: DataFrame, name: str) -> DataFrame:
         """Name ``df`` as a session view without storing rows."""
         view = self.view_name(name)

@@ -73,6 +73,16 @@ class JobContext:
     def facts(self) -> DataFrame:
         return marts.order_facts(self.orders, self.customers, self.items, self.payments)
 
+    @cached_property
+    def facts_checkpoint(self) -> DataFrame:
+        """The fact materialised once in the cluster's checkpoint folder.
+
+        Reports that scan the fact several times (or iterate over it) read
+        this copy instead of recomputing the joins, and its lineage is cut.
+        """
+        bsession.checkpoint_dir(self.spark)
+        return self.facts.checkpoint(eager=True)
+
     @cached_property
     def customer_dimension(self) -> DataFrame:
         return marts.customer_dimension(self.customers, self.bronze.orders, self.geolocation)

@@ -1,9 +1,4 @@
-"""Quality jobs: single checks aimed at data that fails, and the full report.
-
-The report first stores the fact and the two dimensions (as the warehouse
-does), then evaluates all ten rules over the stored tables, so the fact is
-computed once rather than once per rule.
-"""
+"""Quality jobs: single checks aimed at data that fails, and the full report."""
 
 from __future__ import annotations
 
@@ -12,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.jobs.context import JobContext
 from bazaar.operators import checks
 from bazaar.plans import quality
-from bazaar.jobs.warehouse import store_facts
+from bazaar import session as bsession
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +43,14 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ten rules over the stored fact, customer and product dimensions."""
+    """All ten rules over the fact, customer and product dimensions.
+
+    Each of the three tables is materialised once (checkpointed) and then
+    scanned by its rules, instead of being recomputed per rule.
+    """
     ctx = JobContext(spark, data_dir)
-    facts = store_facts(ctx)
-    customers = ctx.lake.store(ctx.customer_dimension, "gold", "customer_dimension")
-    products = ctx.lake.store(ctx.product_dimension, "gold", "product_dimension")
+    bsession.checkpoint_dir(spark)
+    facts = ctx.facts_checkpoint
+    customers = ctx.customer_dimension.checkpoint(eager=True)
+    products = ctx.product_dimension.checkpoint(eager=True)
     return quality.quality_report(facts, customers, products)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.jobs.context import JobContext
-from bazaar.jobs.warehouse import store_facts
 from bazaar.plans import customers, marts, profiling, reports, sellers
 from bazaar.sources.schemas import TABLE_NAMES
 
@@ -20,8 +19,8 @@ def _bronze_order(name: str) -> int:
 
 
 def _stored_facts(ctx: JobContext) -> DataFrame:
-    """The order fact, stored once so reports that scan it several times read Parquet."""
-    return store_facts(ctx).select(*marts.FACT_COLUMNS)
+    """The order fact, materialised once for reports that scan it several times."""
+    return ctx.facts_checkpoint
 
 
 # --- orders, delivery and payments -------------------------------------------------

@@ -333,8 +333,10 @@ def category_demand_forecast(daily: DataFrame, horizon_days: int = 28, history_d
 
     Each forecast is the category's mean daily items over the last
     ``history_days`` (days without sales count as 0) times its weekday
-    profile over the same window (the weekday's mean over the overall mean).
-    The table has one row per category and day, bounded by the calendar.
+    profile over the same window. The profile (the weekday's mean over the
+    overall mean) is shrunk half-way toward 1, since a weekday has only a few
+    observations in the window. The table has one row per category and day,
+    bounded by the calendar.
     """
     last_day = daily.agg(F.max("day")).first()[0]
     if last_day is None:
@@ -354,7 +356,9 @@ def category_demand_forecast(daily: DataFrame, horizon_days: int = 28, history_d
         "category_name",
         "dow",
         "level",
-        F.when(F.col("level") > 0, F.col("dow_mean") / F.col("level")).otherwise(F.lit(1.0)).alias("factor"),
+        F.when(F.col("level") > 0, (F.col("dow_mean") / F.col("level") + 1.0) / 2.0)
+        .otherwise(F.lit(1.0))
+        .alias("factor"),
     )
     future = F.sequence(F.date_add(F.lit(last_day), 1), F.date_add(F.lit(last_day), horizon_days))
     plan = cats.select("category_name", F.explode(future).alias("forecast_date")).withColumn(

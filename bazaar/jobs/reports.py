@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaar import session as bsession
 from bazaar.jobs.context import JobContext
 from bazaar.plans import customers, marts, profiling, reports, sellers
 from bazaar.sources.schemas import TABLE_NAMES
@@ -275,7 +276,10 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from bazaar.plans import models
 
     ctx = JobContext(spark, data_dir)
-    return models.category_demand_forecast(models.daily_category_items(ctx.items_with_products, ctx.orders))
+    bsession.checkpoint_dir(spark)
+    # One row per category and day: small, and read several times by the forecast.
+    daily = models.daily_category_items(ctx.items_with_products, ctx.orders).checkpoint(eager=True)
+    return models.category_demand_forecast(daily)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

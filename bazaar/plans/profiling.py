@@ -100,7 +100,7 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def approx_distinct_per_column(tables: Mapping[str, DataFrame], rsd: float = 0.02) -> DataFrame:
+def approx_distinct_per_column(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Per column of each table: a HyperLogLog++ estimate of distinct non-NULL values.
 
     Columns are unpivoted into ``(column_name, value hash)`` rows, so every

@@ -193,3 +193,61 @@ def rejected_rows(lines: DataFrame, tables: tuple[str, ...] = TABLE_NAMES) -> Da
         part = rejected_lines(lines, t)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def read_csv_exports(spark, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Read export files of ``table`` under ``path`` with Spark's CSV reader.
+
+    For exports that sit in a folder as files rather than as a table of
+    lines. Every field is read as text with the declared column names, the
+    header line of each file is skipped, ``""`` inside quotes is one quote,
+    and records stay on one physical line (a quoted line break splits the
+    record, and both parts are rejected). Column pruning is turned off so
+    the field count is checked no matter which columns a query uses. The
+    typed rows then go through the same casts as :func:`parse_table_lines`.
+
+    Returns ``(kept, rejected)``; rejects carry ``file_name``, ``reason`` and
+    ``record``.
+    """
+    from pyspark.sql.types import StructField, StructType
+
+    schema = bronze_schema(table)
+    text_schema = StructType(
+        [StructField(f.name, StringType(), True) for f in schema.fields]
+        + [StructField("_corrupt_record", StringType(), True)]
+    )
+    raw = (
+        spark.read.schema(text_schema)
+        .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", False)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
+        .option("columnPruning", False)
+        .csv(path)
+        .withColumn("file_name", F.col("_metadata.file_path"))
+    )
+    raws, typed, failures = [], [], []
+    for field in schema.fields:
+        text = F.col(field.name)
+        text = F.when(~text.isin(*NULL_SENTINELS), text)
+        value = _typed(text, field.dataType)
+        typed.append(value.cast(field.dataType).alias(field.name))
+        if not isinstance(field.dataType, StringType):
+            failures.append(F.coalesce(text.isNotNull() & value.isNull(), F.lit(False)))
+    cast_failed = F.lit(False)
+    for f in failures:
+        cast_failed = cast_failed | f
+    reason = F.when(F.col("_corrupt_record").isNotNull(), F.lit("arity")).when(cast_failed, F.lit("cast"))
+    record = F.coalesce(
+        F.col("_corrupt_record"), F.concat_ws(",", *[F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields])
+    )
+    parsed = raw.select("file_name", *typed, reason.alias("reason"), record.alias("record"))
+    columns = [f.name for f in schema.fields]
+    kept = parsed.where(F.col("reason").isNull()).select(*columns)
+    rejected = parsed.where(F.col("reason").isNotNull()).select(
+        "file_name", F.lit(table).alias("table_name"), "reason", "record"
+    )
+    return kept, rejected

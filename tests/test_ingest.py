@@ -169,3 +169,25 @@ def test_resume_replaces_partial_output(spark, odd_dir, tmp_path):
         stored = spark.table(lake.table_name("bronze", t))
         expected = landing.ingest_table(lines, t).select(*cols)
         assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_csv_export_files_keep_and_reject_under_any_projection(spark, tmp_path):
+    # Made-up export file for this test only.
+    (tmp_path / "sellers-1.csv").write_text(
+        "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
+        "s1,06900,embu-guaçu,sp\n"
+        's2,13450,"santa bárbara, d\'oeste",sp\n'
+        "s3,01001,sao paulo,sp,extra\n"
+        "s4,None,,RJ\n"
+        's5,"a""b",x\n',
+        encoding="utf-8",
+    )
+    kept, rejected = landing.read_csv_exports(spark, str(tmp_path), "sellers")
+    rows = {r.seller_id: r for r in kept.collect()}
+    assert sorted(rows) == ["s1", "s2", "s4"]
+    assert rows["s2"].seller_city == "santa bárbara, d'oeste"
+    assert rows["s4"].seller_zip_code_prefix is None and rows["s4"].seller_city is None
+    # Counting one column must not skip the field-count check.
+    assert kept.select("seller_id").count() == 3
+    assert rejected.select("reason").count() == 2
+    assert {r.reason for r in rejected.collect()} == {"arity"}

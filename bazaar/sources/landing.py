@@ -240,10 +240,13 @@ def read_csv_exports(spark, path: str, table: str) -> tuple[DataFrame, DataFrame
     cast_failed = F.lit(False)
     for f in failures:
         cast_failed = cast_failed | f
-    reason = F.when(F.col("_corrupt_record").isNotNull(), F.lit("arity")).when(cast_failed, F.lit("cast"))
     record = F.coalesce(
         F.col("_corrupt_record"), F.concat_ws(",", *[F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields])
     )
+    # The arity test also reads the data columns (through ``record``): Spark
+    # refuses a scan of raw CSV that needs only the corrupt-record column.
+    malformed = F.col("_corrupt_record").isNotNull() & (F.length(record) >= 0)
+    reason = F.when(malformed, F.lit("arity")).when(cast_failed, F.lit("cast"))
     parsed = raw.select("file_name", *typed, reason.alias("reason"), record.alias("record"))
     columns = [f.name for f in schema.fields]
     kept = parsed.where(F.col("reason").isNull()).select(*columns)

@@ -289,3 +289,15 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     pc = models.person_categories(ctx.facts, ctx.orders, ctx.items_with_products)
     return models.category_recommendations(ctx.lake.store(pc, "features", "person_categories"))
+
+
+def seller_shipping_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and month: lines handed to the carrier after the shipping limit."""
+    ctx = JobContext(spark, data_dir)
+    return sellers.seller_shipping_sla(ctx.items, ctx.orders)
+
+
+def category_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and month: reviewed orders, mean score and low-score share."""
+    ctx = JobContext(spark, data_dir)
+    return reports.category_review_scores(ctx.items_with_products, ctx.reviews, ctx.orders)

@@ -414,3 +414,26 @@ def payment_reconciliation(facts: DataFrame, tolerance: float = 0.01) -> DataFra
         round_cents(p - o).alias("difference"),
         F.col("payment_installments_count").isNotNull().alias("has_payments"),
     )
+
+
+def category_review_scores(items_with_products: DataFrame, clean_reviews: DataFrame, clean_orders: DataFrame) -> DataFrame:
+    """Per product category and month of purchase: reviewed orders, mean score, low-score share.
+
+    An order counts once per category it holds; each of its review rows with
+    a score counts once.
+    """
+    cats = (
+        items_with_products.where(F.col("order_id").isNotNull())
+        .select("order_id", "category_name")
+        .distinct()
+    )
+    reviews = clean_reviews.where(F.col("order_id").isNotNull() & F.col("score").isNotNull()).select(
+        "order_id", "score"
+    )
+    rows = cats.join(order_month(clean_orders), "order_id", "inner").join(reviews, "order_id", "inner")
+    return rows.groupBy("month", "category_name").agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("score").alias("avg_score"),
+        F.avg(F.when(F.col("score") <= 2, 1.0).otherwise(0.0)).alias("low_score_share"),
+    )

@@ -334,3 +334,24 @@ DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
        (SELECT count(*) FROM {t} WHERE {_FIRST_COLUMN[t]} IS NULL) AS null_keys"""
     for t in _BRONZE
 )
+
+SELLER_SHIPPING_SLA_SQL = over_warehouse("""
+SELECT i.seller_id, date_trunc('month', i.shipping_limit_at)::DATE AS month, count(*) AS lines,
+       count(*) FILTER (WHERE h.handed_at > i.shipping_limit_at) AS late_lines,
+       count(*) FILTER (WHERE h.handed_at > i.shipping_limit_at) / count(*) AS late_share
+FROM silver_items i
+JOIN (SELECT order_id, min(transferred_to_carrier_at) AS handed_at FROM silver_orders
+      WHERE order_id IS NOT NULL AND transferred_to_carrier_at IS NOT NULL GROUP BY 1) h ON i.order_id = h.order_id
+WHERE i.seller_id IS NOT NULL AND i.shipping_limit_at IS NOT NULL
+GROUP BY 1, 2
+""")
+
+CATEGORY_REVIEW_SCORES_SQL = over_warehouse(f"""
+SELECT m.month, c.category_name, count(DISTINCT c.order_id) AS orders, count(*) AS reviews,
+       avg(r.score) AS avg_score, avg(CASE WHEN r.score <= 2 THEN 1.0 ELSE 0.0 END) AS low_score_share
+FROM (SELECT DISTINCT order_id, category_name FROM items_with_products WHERE order_id IS NOT NULL) c
+JOIN {_ORDER_MONTH} m ON c.order_id = m.order_id
+JOIN silver_reviews r ON r.order_id = c.order_id
+WHERE r.score IS NOT NULL
+GROUP BY 1, 2
+""")

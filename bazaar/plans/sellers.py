@@ -168,3 +168,26 @@ def seller_state_flows(
         F.countDistinct("order_id").alias("orders"),
         F.avg(F.when(~F.isnan("freight_value"), F.col("freight_value"))).alias("avg_freight"),
     )
+
+
+def seller_shipping_sla(clean_order_items: DataFrame, clean_orders: DataFrame) -> DataFrame:
+    """Per seller and month: lines handed to the carrier, and how many after the shipping limit.
+
+    A line's hand-over time is the earliest carrier time among the order's
+    rows; lines without a hand-over time or shipping limit are left out. The
+    month is that of the shipping limit.
+    """
+    handed = (
+        clean_orders.where(F.col("order_id").isNotNull() & F.col("transferred_to_carrier_at").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min("transferred_to_carrier_at").alias("handed_at"))
+    )
+    rows = clean_order_items.where(
+        F.col("seller_id").isNotNull() & F.col("shipping_limit_at").isNotNull()
+    ).join(handed, "order_id", "inner")
+    late = F.col("handed_at") > F.col("shipping_limit_at")
+    return (
+        rows.groupBy("seller_id", F.trunc(F.to_date("shipping_limit_at"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(late, True)).alias("late_lines"))
+        .withColumn("late_share", F.col("late_lines") / F.col("lines"))
+    )

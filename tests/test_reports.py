@@ -42,6 +42,8 @@ REPORTS = {
     "repeat_purchase_rate": sql.REPEAT_PURCHASE_RATE_SQL,
     "customer_order_history": sql.CUSTOMER_ORDER_HISTORY_SQL,
     "duplicate_rows_report": sql.DUPLICATE_ROWS_REPORT_SQL,
+    "seller_shipping_sla": sql.SELLER_SHIPPING_SLA_SQL,
+    "category_review_scores": sql.CATEGORY_REVIEW_SCORES_SQL,
 }
 
 

@@ -3,7 +3,8 @@
 :class:`IncrementalFacts` keeps a stored fact equal to a full rebuild while
 bronze rows arrive in batches (any split, any order). Each batch is appended
 to accumulated bronze folders (one sub folder per batch, written in
-overwrite mode, so replaying a batch never duplicates it). The batch then
+overwrite mode, so replaying a batch never duplicates it; orders are further
+partitioned by purchase month, so a rebuild reads only the months it needs). The batch then
 *touches* purchase days: the days of its own orders, of orders whose lines or
 payments it brings, and of orders whose customer records it brings. Facts of
 exactly those days are recomputed from the accumulated rows and written with
@@ -28,7 +29,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from bazaar.plans import marts, silver
 from bazaar.sources.bronze import conform
-from bazaar.sources.catalog import Lake, path_exists, read_text, write_text
+from bazaar import session as bsession
+from bazaar.sources.catalog import Lake, path_exists, read_text, write_parquet, write_text
 from bazaar.sources.schemas import bronze_schema
 
 FACT_TABLES = ("orders", "customers", "order_items", "order_payments")
@@ -61,17 +63,38 @@ class IncrementalFacts:
             return self.spark.createDataFrame([], bronze_schema(table))
         return conform(self.spark.read.parquet(path), table)
 
+    def accumulated_orders(self) -> DataFrame:
+        """Accumulated orders with their purchase ``month`` (partition column) and ``day``."""
+        path = self._acc("orders")
+        if not path_exists(self.spark, path):
+            df = self.spark.createDataFrame([], bronze_schema("orders")).withColumn("month", F.lit(None).cast("date"))
+        else:
+            df = self.spark.read.parquet(path)
+        return df.select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in bronze_schema("orders").fields],
+            F.col("month").cast("date").alias("month"),
+            F.to_date(F.col("order_purchase_timestamp").cast("timestamp")).alias("day"),
+        )
+
     def apply(self, batch_id: str, batch: Mapping[str, DataFrame]) -> bool:
         """Apply one batch (a dict of bronze frames by table name). False if already committed."""
         if self.committed(batch_id):
             return False
+        day = F.to_date(F.col("order_purchase_timestamp").cast("timestamp")).alias("day")
         for table in FACT_TABLES:
             rows = batch.get(table)
-            if rows is not None:
-                conform(rows, table).write.mode("overwrite").parquet(f"{self._acc(table)}/batch_id={batch_id}")
-
-        orders = self.accumulated("orders")
-        day = F.to_date(F.col("order_purchase_timestamp").cast("timestamp")).alias("day")
+            if rows is None:
+                continue
+            target = f"{self._acc(table)}/batch_id={batch_id}"
+            if table == "orders":
+                # Orders are kept by purchase month, so a rebuild reads only the months it needs.
+                conform(rows, table).withColumn("month", F.trunc(day, "month")).write.mode("overwrite").partitionBy(
+                    "month"
+                ).parquet(target)
+            else:
+                conform(rows, table).write.mode("overwrite").parquet(target)
+
+        orders = self.accumulated_orders()
         touched_ids = None
         for table in ("orders", "order_items", "order_payments"):
             rows = batch.get(table)
@@ -82,10 +105,10 @@ class IncrementalFacts:
         if batch.get("orders") is not None:
             parts.append(batch["orders"].select(day))
         if touched_ids is not None:
-            parts.append(orders.join(touched_ids.distinct(), "order_id", "left_semi").select(day))
+            parts.append(orders.join(touched_ids.distinct(), "order_id", "left_semi").select("day"))
         if batch.get("customers") is not None:
             cust_ids = batch["customers"].select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-            parts.append(orders.join(cust_ids, "customer_id", "left_semi").select(day))
+            parts.append(orders.join(cust_ids, "customer_id", "left_semi").select("day"))
         if parts:
             days = parts[0]
             for p in parts[1:]:
@@ -96,8 +119,16 @@ class IncrementalFacts:
         return True
 
     def _rebuild_days(self, orders: DataFrame, days: DataFrame) -> None:
-        day = F.to_date(F.col("order_purchase_timestamp").cast("timestamp"))
-        day_orders = orders.join(days, day.eqNullSafe(F.col("day")), "left_semi")
+        bsession.checkpoint_dir(self.spark)
+        # The touched days are one row per calendar day at most; materialise them
+        # once so the partition filter on ``day`` can prune the order files.
+        days = days.checkpoint(eager=True)
+        known = days.where(F.col("day").isNotNull())
+        months = known.select(F.trunc("day", "month").alias("month")).distinct()
+        day_orders = orders.join(months, "month", "left_semi").join(known, "day", "left_semi")
+        if days.where(F.col("day").isNull()).limit(1).count():
+            day_orders = day_orders.unionByName(orders.where(F.col("month").isNull()))
+        day_orders = day_orders.drop("day", "month")
         ids = day_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
         cust = day_orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
         customers = self.accumulated("customers").join(cust, "customer_id", "left_semi")
@@ -109,13 +140,12 @@ class IncrementalFacts:
             silver.clean_order_items(items),
             silver.clean_payments(payments),
         ).withColumn("purchase_date", F.to_date("purchased_at"))
-        (
-            facts.repartition("purchase_date")
-            .sortWithinPartitions("purchase_date", "status", "customer_unique_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("purchase_date")
-            .parquet(self.facts_path)
+        write_parquet(
+            facts,
+            self.facts_path,
+            partition_by=["purchase_date"],
+            sort_within=["status", "customer_unique_id"],
+            replace_partitions_only=True,
         )
 
     def table(self) -> DataFrame:

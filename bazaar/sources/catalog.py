@@ -97,12 +97,15 @@ def write_parquet(
     sort_within: Sequence[str] = (),
     mode: str = "overwrite",
     observation: Observation | None = None,
+    replace_partitions_only: bool = False,
 ) -> None:
     """Write ``df`` as Parquet, optionally partitioned and sorted within files.
 
     For a partitioned write the rows are range-partitioned on the partition
     and sort columns, so a large day is spread over several tasks instead of
-    one, and each task writes files sorted by ``sort_within``.
+    one, and each task writes files sorted by ``sort_within``. With
+    ``replace_partitions_only`` an overwrite replaces just the partitions the
+    rows belong to.
     """
     if partition_by:
         keys = [*partition_by, *sort_within]
@@ -116,6 +119,9 @@ def write_parquet(
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if replace_partitions_only:
+        # Overwrite only the partitions present in ``df``; others stay as they are.
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
 
 

@@ -265,7 +265,8 @@ def daily_order_anomalies(facts: DataFrame, trailing_days: int = 28, threshold:
         F.avg(F.col("orders").cast("double")).over(trailing).alias("trailing_mean"),
         F.stddev_pop(F.col("orders").cast("double")).over(trailing).alias("trailing_std"),
     )
-    z = (F.col("orders") - F.col("trailing_mean")) / F.col("trailing_std")
+    # try_divide: the filter on a positive deviation may be evaluated after this expression.
+    z = F.try_divide(F.col("orders") - F.col("trailing_mean"), F.col("trailing_std"))
     return (
         scored.where((F.col("_i") > trailing_days) & (F.col("trailing_std") > 0))
         .withColumn("z_score", z)

@@ -155,7 +155,7 @@ def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
     arity_ok = F.coalesce(F.size("_fields") == F.lit(n), F.lit(False))
     raws, typed, failures = [], [], []
     for i, field in enumerate(schema.fields):
-        raw = F.col("_fields").getItem(i)
+        raw = F.get(F.col("_fields"), i)
         raw = F.when(~raw.isin(*NULL_SENTINELS), raw)
         value = _typed(raw, field.dataType)
         typed.append(F.when(arity_ok, value).cast(field.dataType).alias(field.name))

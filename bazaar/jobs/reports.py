@@ -301,3 +301,9 @@ def category_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and month: reviewed orders, mean score and low-score share."""
     ctx = JobContext(spark, data_dir)
     return reports.category_review_scores(ctx.items_with_products, ctx.reviews, ctx.orders)
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person: paid total, orders, active months and a twelve-month projection."""
+    ctx = JobContext(spark, data_dir)
+    return customers.customer_lifetime_value(ctx.facts)

@@ -172,3 +172,29 @@ def address_versions(clean_customers: DataFrame, bronze_orders: DataFrame) -> Da
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def customer_lifetime_value(facts: DataFrame, horizon_months: int = 12) -> DataFrame:
+    """Per person: paid total, orders, active months and a simple forward value.
+
+    ``months_active`` counts calendar months from the first to the last
+    purchase, both included; the projection is the mean paid value per active
+    month times ``horizon_months``, rounded to cents.
+    """
+    per = _known(facts).groupBy("customer_unique_id").agg(
+        F.min("purchased_at").alias("first_purchase_at"),
+        F.max("purchased_at").alias("last_purchase_at"),
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("total_payment_value").alias("_paid"),
+    )
+    first, last = F.col("first_purchase_at"), F.col("last_purchase_at")
+    months = ((F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first) + 1).cast("int")
+    return per.select(
+        "customer_unique_id",
+        "first_purchase_at",
+        "last_purchase_at",
+        "orders",
+        round_cents(F.col("_paid")).alias("paid_total"),
+        months.alias("months_active"),
+        round_cents(F.col("_paid") / months * F.lit(horizon_months)).alias("projected_value"),
+    )

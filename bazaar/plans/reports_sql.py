@@ -355,3 +355,13 @@ JOIN silver_reviews r ON r.order_id = c.order_id
 WHERE r.score IS NOT NULL
 GROUP BY 1, 2
 """)
+
+CUSTOMER_LIFETIME_VALUE_SQL = over_warehouse(f"""
+SELECT customer_unique_id, first_purchase_at, last_purchase_at, orders, {cents_sql('paid')} AS paid_total,
+       months_active, {cents_sql('paid / months_active * 12')} AS projected_value
+FROM (SELECT customer_unique_id, min(purchased_at) AS first_purchase_at, max(purchased_at) AS last_purchase_at,
+             count(DISTINCT order_id) AS orders, sum(total_payment_value) AS paid,
+             ((year(max(purchased_at)) - year(min(purchased_at))) * 12 + month(max(purchased_at))
+               - month(min(purchased_at)) + 1)::INT AS months_active
+      FROM order_facts WHERE customer_unique_id IS NOT NULL AND purchased_at IS NOT NULL GROUP BY 1)
+""")

@@ -4,7 +4,8 @@
 bronze rows arrive in batches (any split, any order). Each batch is appended
 to accumulated bronze folders (one sub folder per batch, written in
 overwrite mode, so replaying a batch never duplicates it; orders are further
-partitioned by purchase month, so a rebuild reads only the months it needs). The batch then
+partitioned by purchase month and the other tables by a hash bucket of their
+key, so a rebuild reads only the months and buckets it needs). The batch then
 *touches* purchase days: the days of its own orders, of orders whose lines or
 payments it brings, and of orders whose customer records it brings. Facts of
 exactly those days are recomputed from the accumulated rows and written with
@@ -23,7 +24,7 @@ from __future__ import annotations
 import json
 from typing import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -35,6 +36,17 @@ from bazaar.sources.schemas import bronze_schema
 
 FACT_TABLES = ("orders", "customers", "order_items", "order_payments")
 
+# Accumulated lines, payments and customer records are partitioned by a hash
+# bucket of their key, so a rebuild reads only the buckets of the orders (or
+# customers) it recomputes. More buckets prune finer but write more files per
+# batch.
+KEY_BUCKETS = 16
+_BUCKET_KEY = {"order_items": "order_id", "order_payments": "order_id", "customers": "customer_id"}
+
+
+def key_bucket(column: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(KEY_BUCKETS)).cast("int")
+
 
 class IncrementalFacts:
     """A stored order fact kept equal to a full rebuild, batch by batch."""
@@ -63,6 +75,20 @@ class IncrementalFacts:
             return self.spark.createDataFrame([], bronze_schema(table))
         return conform(self.spark.read.parquet(path), table)
 
+    def accumulated_for(self, table: str, keys: DataFrame) -> DataFrame:
+        """Accumulated rows of ``table`` whose key is one of ``keys`` (one key column).
+
+        Only the hash buckets of those keys are read.
+        """
+        key = _BUCKET_KEY[table]
+        path = self._acc(table)
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], bronze_schema(table))
+        rows = self.spark.read.parquet(path)
+        buckets = keys.select(key_bucket(key).alias("bucket")).distinct()
+        picked = rows.join(buckets, "bucket", "left_semi").join(keys, key, "left_semi")
+        return conform(picked, table)
+
     def accumulated_orders(self) -> DataFrame:
         """Accumulated orders with their purchase ``month`` (partition column) and ``day``."""
         path = self._acc("orders")
@@ -92,7 +118,10 @@ class IncrementalFacts:
                     "month"
                 ).parquet(target)
             else:
-                conform(rows, table).write.mode("overwrite").parquet(target)
+                key = _BUCKET_KEY[table]
+                conform(rows, table).withColumn("bucket", key_bucket(key)).write.mode("overwrite").partitionBy(
+                    "bucket"
+                ).parquet(target)
 
         orders = self.accumulated_orders()
         touched_ids = None
@@ -131,9 +160,12 @@ class IncrementalFacts:
         day_orders = day_orders.drop("day", "month")
         ids = day_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
         cust = day_orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        customers = self.accumulated("customers").join(cust, "customer_id", "left_semi")
-        items = self.accumulated("order_items").join(ids, "order_id", "left_semi")
-        payments = self.accumulated("order_payments").join(ids, "order_id", "left_semi")
+        bsession.checkpoint_dir(self.spark)
+        ids = ids.checkpoint(eager=True)
+        cust = cust.checkpoint(eager=True)
+        customers = self.accumulated_for("customers", cust)
+        items = self.accumulated_for("order_items", ids)
+        payments = self.accumulated_for("order_payments", ids)
         facts = marts.order_facts(
             silver.clean_orders(day_orders),
             silver.clean_customers(customers),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaar.llm.mixing import mix_sources
 from bazaar.llm.near_copies import near_copies
+from bazaar.llm.shards import assign_shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +16,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 80 % alike."""
     return near_copies(_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents dealt to eight shards, with the places they take if a ninth is added."""
+    return assign_shards(_table(spark, folder, "documents"), shards=8)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies per document for a mix half as large again, sources weighted 3, 1, 2 in turn."""
+    mixed = mix_sources(_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
+    return mixed.drop("text_hash")

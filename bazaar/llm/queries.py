@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaar.llm.licenses import license_notices
 from bazaar.llm.mixing import mix_sources
 from bazaar.llm.near_copies import near_copies
 from bazaar.llm.shards import assign_shards
@@ -27,3 +28,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Copies per document for a mix half as large again, sources weighted 3, 1, 2 in turn."""
     mixed = mix_sources(_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
     return mixed.drop("text_hash")
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that carry a licence notice, with the licence."""
+    return license_notices(_table(spark, folder, "documents"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bazaar.llm.language import identify_languages, learn_languages
 from bazaar.llm.licenses import license_notices
 from bazaar.llm.mixing import mix_sources
 from bazaar.llm.near_copies import near_copies
+from bazaar.llm.quality import learn_quality, score_quality
 from bazaar.llm.shards import assign_shards
 
 
@@ -33,3 +36,24 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that carry a licence notice, with the licence."""
     return license_notices(_table(spark, folder, "documents"))
+
+
+def _remainder(column: str, divisor: int) -> Column:
+    """Deals ids to folds: the CRC-32 of the id as text, modulo ``divisor``."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False)))
+    model = learn_languages(docs.where("not held_out"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False)))
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = learn_quality(docs.where("not held_out").join(labels, "doc_id"))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

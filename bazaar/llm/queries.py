@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.llm.decontaminate import benchmark_matches
 from bazaar.llm.language import identify_languages, learn_languages
 from bazaar.llm.licenses import license_notices
 from bazaar.llm.mixing import mix_sources
@@ -57,3 +58,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_quality(docs.where("not held_out").join(labels, "doc_id"))
     scored = score_quality(docs, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the words they share with benchmark items in runs of ten or more."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = benchmark_matches(docs, _table(spark, folder, "benchmark"), window=10)
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda match: match["item_id"])))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -10,6 +10,7 @@ from bazaar.llm.language import identify_languages, learn_languages
 from bazaar.llm.licenses import license_notices
 from bazaar.llm.mixing import mix_sources
 from bazaar.llm.near_copies import near_copies
+from bazaar.llm.neighbours import nearest_vectors
 from bazaar.llm.quality import learn_quality, score_quality
 from bazaar.llm.shards import assign_shards
 
@@ -73,3 +74,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)

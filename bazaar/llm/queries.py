@@ -12,6 +12,7 @@ from bazaar.llm.mixing import mix_sources
 from bazaar.llm.near_copies import near_copies
 from bazaar.llm.neighbours import nearest_vectors
 from bazaar.llm.quality import learn_quality, score_quality
+from bazaar.llm.repeats import remove_repeats
 from bazaar.llm.shards import assign_shards
 
 
@@ -79,3 +80,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur again anywhere."""
+    found = remove_repeats(_table(spark, folder, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -13,6 +13,7 @@ from bazaar.llm.near_copies import near_copies
 from bazaar.llm.neighbours import nearest_vectors
 from bazaar.llm.quality import learn_quality, score_quality
 from bazaar.llm.repeats import remove_repeats
+from bazaar.llm.scoring import score_documents
 from bazaar.llm.shards import assign_shards
 
 
@@ -86,3 +87,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur again anywhere."""
     found = remove_repeats(_table(spark, folder, "documents"), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document under a language model of six sevenths of them."""
+    docs = _table(spark, folder, "documents").withColumn("trains", F.coalesce(_remainder("doc_id", 7) != 2, F.lit(True)))
+    scored = score_documents(docs, "trains")
+    return scored.withColumn("held_out", ~F.col("trains")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

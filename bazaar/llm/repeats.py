@@ -2,16 +2,17 @@
 
 Repeats are found in three steps:
 
-1. Every text is cut at content-defined anchors: strings of half the wanted
-   length whose hash is the smallest among their neighbours. Equal strings of
-   the full length contain the same anchor at the same place, so only the
-   surroundings of anchors that occur more than once can hold a repeat.
+1. Every text has content-defined anchors: strings of three quarters of the wanted
+   length whose hash is the smallest in some window of the full length. Equal
+   windows have the same anchor at the same place, so only the windows of
+   anchors that occur more than once can be repeats.
 2. Equal surroundings are merged. Where they are the only ones of their anchor,
    they are repeats as a whole.
 3. For the rest, a task builds the Burrows-Wheeler transform of many surroundings
    at once, column by column: each round inserts one symbol of every string
    and updates the common prefixes of neighbouring suffixes. Suffixes that share
-   the full length with a neighbour are repeats.
+   the full length with a neighbour are repeats. The anchor itself, equal in all
+   its strings, is shortened to a few symbols.
 """
 
 from __future__ import annotations
@@ -27,46 +28,54 @@ from pyspark.sql import functions as F
 from bazaar.llm import text as tx
 from bazaar.llm.components import stored
 
-#: Strings that one transform holds; an anchor with more is resolved by the hashes of all its windows.
-STRINGS = 4096
+#: Strings that one transform holds, unless one anchor has more.
+STRINGS = 1024
+#: An anchor with more strings is resolved by the hashes of their windows, which takes memory in proportion.
+MOST_STRINGS = 4096
+
+
+def anchor_bytes(length: int) -> int:
+    """Longer anchors leave shorter surroundings to compare, but there are more of them."""
+    return max(3 * length // 4, 1)
 
 
 class CollectionTransform:
     """Burrows-Wheeler transform and common prefixes of strings, grown by one column a round.
 
     In the order of the suffixes, ``symbols`` holds the symbol before each suffix
-    (0 where there is none yet), ``common`` the length of the prefix it shares with the suffix
-    before it, and ``suffix`` the number of its string times ``width`` plus its start.
+    (0 where there is none), ``common`` the length of the prefix it shares with the suffix
+    before it, and ``string`` and ``start`` where it stands.
     """
 
     def __init__(self, strings: list[np.ndarray]) -> None:
-        n = len(strings)
-        lengths = np.array([len(string) for string in strings])
-        self.width = int(lengths.max(initial=0)) + 1
-        backwards = np.zeros((self.width - 1, n), np.uint8)
+        n = self._strings = len(strings)
+        lengths = np.array([len(string) for string in strings], np.int64)
+        backwards = np.zeros((lengths.max(initial=0), n), np.uint8)
         for k, string in enumerate(strings):
             # UTF-8 has no byte above 0xF4, so 0 can be kept for "none".
             backwards[: len(string), k] = string[::-1] + 1
         # The empty suffixes stay in front, in the order of their strings.
         self.symbols = np.zeros(n, np.uint8)
         self.common = np.zeros(n, np.int16)
-        self.suffix = (np.arange(n) * self.width + lengths).astype(np.int64)
-        places, open_strings = np.arange(n), np.arange(n)
+        places, growing = np.arange(n), np.arange(n)
         for column, symbols in enumerate(backwards):
-            still = lengths[open_strings] > column
-            open_strings, places = open_strings[still], places[still]
-            places = self._insert(places, symbols[open_strings], open_strings * self.width + lengths[open_strings] - column - 1, n)
-
-    def _insert(self, places: np.ndarray, symbols: np.ndarray, suffixes: np.ndarray, strings: int) -> np.ndarray:
-        """Put ``symbols`` before the suffixes at ``places``; where the longer suffixes have come to stand."""
+            still = lengths[growing] > column
+            growing, places = growing[still], places[still]
+            places = self._insert(places, symbols[growing])
+        self._locate(lengths)
+
+    def _ranks(self, order: np.ndarray) -> np.ndarray:
+        """Where the suffix longer by one symbol stands, for each suffix that has one."""
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order), dtype=np.int32)
+        return rank
+
+    def _insert(self, places: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Put ``symbols`` before the suffixes at ``places``; where the longer suffixes come to stand."""
         self.symbols[places] = symbols
         # Suffixes with the same first symbol are in the order of their rests.
         order = np.argsort(self.symbols, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        at = rank[places]
-        sequence = np.argsort(at)
-        at, places, symbols, suffixes = at[sequence], places[sequence], symbols[sequence], suffixes[sequence]
+        at = self._ranks(order)[places].astype(np.int64)
         before = order[at - 1]
         after = order[np.minimum(at + 1, len(order) - 1)]
         follows = (at > 0) & (self.symbols[before] == symbols)
@@ -74,15 +83,26 @@ class CollectionTransform:
         common = np.zeros(len(at), np.int16)
         common[follows] = 1 + self._lowest(before[follows], places[follows])
         next_common = 1 + self._lowest(places[leads], after[leads])
-        now = at - (len(order) - np.count_nonzero(self.symbols)) + strings
-        gaps = now - np.arange(len(now))
-        self.common = np.insert(self.common, gaps, common)
-        self.common[now[leads] + 1] = next_common
-        self.symbols = np.insert(self.symbols, gaps, 0)
-        self.suffix = np.insert(self.suffix, gaps, suffixes)
-        back = np.empty_like(sequence)
-        back[sequence] = np.arange(len(sequence))
-        return now[back]
+        now = at - (len(order) - np.count_nonzero(self.symbols)) + self._strings
+        size = len(self.symbols) + len(now)
+        old = np.ones(size, bool)
+        old[now] = False
+        grown, shared = np.zeros(size, np.uint8), np.empty(size, np.int16)
+        grown[old], shared[old] = self.symbols, self.common
+        shared[now] = common
+        shared[now[leads] + 1] = next_common
+        self.symbols, self.common = grown, shared
+        return now
+
+    def _locate(self, lengths: np.ndarray) -> None:
+        order = np.argsort(self.symbols, kind="stable")
+        longer = self._ranks(order) - (len(order) - np.count_nonzero(self.symbols)) + self._strings
+        self.string, self.start = np.empty(len(order), np.int32), np.empty(len(order), np.int32)
+        strings, places = np.arange(len(lengths)), np.arange(len(lengths))
+        for column in range(lengths.max(initial=0) + 1):
+            self.string[places], self.start[places] = strings, lengths[strings] - column
+            still = lengths[strings] > column
+            strings, places = strings[still], longer[places[still]]
 
     def _lowest(self, after: np.ndarray, to: np.ndarray) -> np.ndarray:
         """Smallest common prefix behind each place ``after`` up to ``to``: what the suffixes there share."""
@@ -96,13 +116,13 @@ class CollectionTransform:
         return found
 
 
-def repeated_windows(strings: list[np.ndarray], places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_starts(strings: list[np.ndarray], places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """String and start of every window of ``length`` bytes that occurs at two places.
 
     ``places`` tells where each string starts, as a number that equal places share.
     """
     transform = CollectionTransform(strings)
-    string, start = np.divmod(transform.suffix, transform.width)
+    string, start = transform.string, transform.start
     firsts = np.flatnonzero(transform.common < length)
     where = tx.mix(places[string] + start.astype(np.uint64))
     apart = np.minimum.reduceat(where, firsts) != np.maximum.reduceat(where, firsts)
@@ -130,40 +150,55 @@ def _repeated_hashes(strings: list[np.ndarray], offsets: np.ndarray, places: np.
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _sliding(values: np.ndarray, width: int, least: np.ufunc, fill: int) -> np.ndarray:
-    """Least (or greatest) value of every ``width`` values in a row."""
-    padded = np.full(-(-len(values) // width) * width, fill, values.dtype)
+def _lowest_of(values: np.ndarray, width: int) -> np.ndarray:
+    """Lowest of every ``width`` values in a row."""
+    padded = np.full(-(-len(values) // width) * width, (1 << 64) - 1, np.uint64)
     padded[: len(values)] = values
     parts = padded.reshape(-1, width)
-    forward = least.accumulate(parts, axis=1).ravel()
-    backward = least.accumulate(parts[:, ::-1], axis=1)[:, ::-1].ravel()
+    forward = np.minimum.accumulate(parts, axis=1).ravel()
+    backward = np.minimum.accumulate(parts[:, ::-1], axis=1)[:, ::-1].ravel()
     n = len(values) - width + 1
-    return least(backward[:n], forward[width - 1 : width - 1 + n])
-
-
-_TOP = (1 << 64) - 1
+    return np.minimum(backward[:n], forward[width - 1 : width - 1 + n])
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Anchors with their surroundings: all windows of ``length`` bytes that contain them."""
-    gram = length // 2
+    """Anchors with their surroundings: the windows of ``length`` bytes whose first lowest gram they are."""
+    gram = anchor_bytes(length)
     span = length - gram + 1
     for rows, data, offsets in tx.blocks(batches):
         if len(data) < length:
             continue
         hashes = tx.Hashes(data)
         hashed = hashes.windows(gram)
-        row_end = np.repeat(offsets[1:], np.diff(offsets))[: len(hashed)]
-        hashed[np.arange(len(hashed)) + gram > row_end] = _TOP
-        lowest = _sliding(hashed, span, np.minimum, _TOP)
-        edge = np.zeros(span - 1, np.uint64)
-        highest = _sliding(np.concatenate([edge, lowest, edge]), span, np.maximum, 0)
-        at = np.flatnonzero((hashed == highest) & (hashed != _TOP))
-        row = np.searchsorted(offsets, at, "right") - 1
-        start = np.maximum(at - (length - gram), offsets[row])
-        end = np.minimum(at + length, offsets[row + 1])
-        long = end - start >= length
-        at, row, start, end = at[long], row[long], start[long], end[long]
+        lowest = _lowest_of(hashed, span)
+        row_of = np.repeat(np.arange(rows.num_rows, dtype=np.int32), np.diff(offsets))[: len(lowest)]
+        # Runs of windows inside one text with the same lowest gram.
+        inside = np.arange(len(lowest)) + length <= offsets[1:][row_of]
+        new = inside.copy()
+        new[1:] &= (lowest[1:] != lowest[:-1]) | (row_of[1:] != row_of[:-1]) | ~inside[:-1]
+        last = inside.copy()
+        last[:-1] &= new[1:] | ~inside[1:]
+        first, last = np.flatnonzero(new), np.flatnonzero(last)
+        if not len(first):
+            continue
+        # A run may hold its lowest gram more than once: each window goes to the first one in it.
+        values, number = np.unique(lowest[first], return_inverse=True)
+        edge = np.full(span - 1, (1 << 64) - 1, np.uint64)
+        chosen = np.flatnonzero(hashed == ~_lowest_of(np.concatenate([edge, ~lowest, edge]), span))
+        place = np.searchsorted(values, hashed[chosen])
+        known = values[np.minimum(place, len(values) - 1)] == hashed[chosen]
+        wide = np.int64(len(data) + 1)
+        keys = np.sort(place[known] * wide + chosen[known])
+        low = np.searchsorted(keys, number * wide + first)
+        n = np.searchsorted(keys, number * wide + last + span) - low
+        run = np.repeat(np.arange(len(first)), n)
+        each = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+        at = keys[low[run] + each] % wide
+        start = np.where(each == 0, first[run], np.append(0, at[:-1]) + 1)
+        end = np.minimum(at, last[run]) + length
+        some = end - start >= length
+        at, start, end = at[some], start[some], end[some]
+        row = row_of[start]
         around = tx.mix(hashes(start, end) + (at - start).astype(np.uint64))
         yield pa.record_batch(
             {
@@ -198,6 +233,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+_NAME = b"\xfe"
+
+
 def _joined(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     """Ranges covered by windows of ``length`` from the sorted ``starts``."""
     firsts = np.flatnonzero(np.append(True, np.diff(starts) > length))
@@ -208,14 +246,24 @@ def _joined(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
 def _resolve(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated ranges of strings that come sorted by anchor."""
 
+    cut = anchor_bytes(length) - len(_NAME) - 5
+
+    def shortened(row: dict) -> np.ndarray:
+        """The string with a name of the anchor in its place: a byte that no text has, then five digits."""
+        string, number = row["string"], row["anchor"] % 245**5
+        name = bytes(number // 245**k % 245 for k in range(5))
+        return np.frombuffer(string[: row["offset"]] + _NAME + name + string[row["offset"] + anchor_bytes(length) :], np.uint8)
+
     def ranges(rows: list[dict]) -> pa.RecordBatch:
-        strings = [np.frombuffer(row["string"], np.uint8) for row in rows]
         texts = np.array([row["text_hash"] for row in rows], np.int64).view(np.uint64)
         places = tx.mix(texts) + np.array([row["start"] for row in rows], np.uint64)
-        if len(rows) > STRINGS and rows[0]["anchor"] == rows[-1]["anchor"]:
-            string, start = _repeated_hashes(strings, np.array([row["offset"] for row in rows]), places, length)
+        offsets = np.array([row["offset"] for row in rows])
+        if len(rows) > MOST_STRINGS:
+            string, start = _repeated_hashes([np.frombuffer(row["string"], np.uint8) for row in rows], offsets, places, length)
         else:
-            string, start = repeated_windows(strings, places, length)
+            string, start = repeated_starts([shortened(row) for row in rows], places, length - cut)
+            # Only windows around the anchor were shortened.
+            string, start = string[start <= offsets[string]], start[start <= offsets[string]]
         order = np.lexsort((start, string))
         string, start = string[order], start[order]
         firsts = np.flatnonzero(np.append(True, np.diff(string) != 0)) if len(string) else []

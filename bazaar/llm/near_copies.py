@@ -8,7 +8,7 @@ bands with a probability below 1e-7. Every link is confirmed on the full sets.
 
 Documents with equal sets are merged first. Within a bucket, all members are
 compared with its smallest member; if the rest still fall into several
-components, more members take that role, twice as many each time, until
+components, more members take that role, eight times as many each time, until
 every pair was compared or lies in one component. Large groups of copies thus
 cost one comparison a member, and no link between components is lost.
 """
@@ -145,8 +145,11 @@ def _links(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int)
     members = sets.select("id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
     members = stored(members.join(buckets, "bucket"))
+    # Whole sets of all documents that share a bucket, taken from the texts once.
+    met = members.select("id").distinct()
+    full = stored(texts.join(met, "id", "left_semi").mapInArrow(partial(_full_sets, width=shingle_words), "id long, shingles array<long>"))
     pairs = members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
-    links = stored(_confirmed(pairs, signatures, texts, shingle_words, percent))
+    links = stored(_confirmed(pairs, signatures, full, percent))
     members = members.where("n > 2 and id <> pivot").select("bucket", "id")
     pivots = 1
     while True:
@@ -156,23 +159,21 @@ def _links(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int)
         members = stored(members.join(open_buckets, "bucket", "left_semi"))
         if members.isEmpty():
             return links
-        pivots *= 2
+        pivots *= 8
         ranked = members.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("id")))
         chosen = ranked.where(F.col("place") <= pivots).select("bucket", F.col("id").alias("a"), F.col("component").alias("of"), F.col("place").alias("at"))
         pairs = ranked.join(chosen, "bucket").where("place > at and component <> of").select("a", F.col("id").alias("b"))
-        links = stored(links.unionAll(_confirmed(pairs, signatures, texts, shingle_words, percent)))
+        links = stored(links.unionAll(_confirmed(pairs, signatures, full, percent)))
         members = stored(ranked.where(F.col("place") > pivots).select("bucket", "id"))
 
 
-def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, signatures: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     # Six standard deviations below the threshold for a signature of this length.
     share = percent / 100
     least = share - 6 * (share * (1 - share) / (2 * FUNCTIONS)) ** 0.5
     left, right = (signatures.select(F.col("id").alias(c), F.col("signature").alias(f"sig_{c}")) for c in "ab")
     likely = stored(pairs.distinct().join(left, "a").join(right, "b").mapInArrow(partial(_likely, least=least), "a long, b long"))
-    needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = stored(texts.join(needed, "id", "left_semi").mapInArrow(partial(_full_sets, width=shingle_words), "id long, shingles array<long>"))
     left, right = (full.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared

@@ -66,10 +66,11 @@ def log_likelihood(weights: Weights, states: np.ndarray, targets: np.ndarray) ->
     return found
 
 
-def score_texts(weights: Weights, texts: np.ndarray, bounds: np.ndarray, window: int = 32) -> np.ndarray:
+def score_texts(weights: Weights, texts: np.ndarray, bounds: np.ndarray, window: int = 16_384) -> np.ndarray:
     """Log likelihood of every whole text: its symbols, each ending in :data:`END`.
 
-    Texts advance side by side, window by window; the state is carried from one window to the next.
+    Texts advance side by side, in windows of about ``window`` symbols; the state is carried
+    from one window to the next.
     """
     lengths = np.diff(bounds)
     order = np.argsort(-lengths, kind="stable")
@@ -77,15 +78,20 @@ def score_texts(weights: Weights, texts: np.ndarray, bounds: np.ndarray, window:
     state = np.zeros((len(order), weights["state"].shape[0]), np.float32)
     inputs = np.full(len(order), END)
     totals = np.zeros(len(order))
-    for begin in range(0, int(lengths.max(initial=0)), window):
-        states, targets, owners = [], [], []
-        for step in range(begin, min(begin + window, int(lengths[0]))):
-            going = int(np.searchsorted(-lengths, -step, "left"))
+    step, longest = 0, int(lengths.max(initial=0))
+    # How many texts are longer than each number of steps.
+    still = np.searchsorted(-lengths, -np.arange(longest), "left").tolist()
+    while step < longest:
+        states, targets, owners, size = [], [], [], 0
+        while step < longest and size < window:
+            going = still[step]
             state = advance(weights, inputs[:going], state[:going])[0]
             inputs = texts[starts[:going] + step]
             states.append(state)
             targets.append(inputs)
             owners.append(np.arange(going))
+            size += going
+            step += 1
         likelihood = log_likelihood(weights, np.concatenate(states), np.concatenate(targets))
         totals += np.bincount(np.concatenate(owners), likelihood, len(totals))
     found = np.empty(len(order))
@@ -123,7 +129,7 @@ def _gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray, counte
         grown["member"][own], grown["member_bias"][own] = states[rows].T @ wrong, wrong.sum(axis=0)
         back[rows] += wrong @ weights["member"][own].T
     back = back.reshape(steps, texts, h)
-    later = np.zeros((texts, h), np.float32)
+    later, read = np.zeros((texts, h), np.float32), []
     for t in reversed(range(steps)):
         before, keep, reset, fresh, carried, _ = trace[t]
         later = later + back[t]
@@ -132,13 +138,16 @@ def _gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray, counte
         d_reset = d_fresh * carried * reset * (1 - reset)
         given = np.concatenate([d_keep, d_reset, d_fresh], axis=1)
         through = np.concatenate([d_keep, d_reset, d_fresh * reset], axis=1)
-        np.add.at(grown["input"], inputs[t], given)
+        read.append(given)
         grown["state"] += before.T @ through
         later = (later * keep + through @ weights["state"].T) * (inputs[t] != END)[:, None]
+    order = np.argsort(inputs[::-1].ravel(), kind="stable")
+    found, firsts = np.unique(inputs[::-1].ravel()[order], return_index=True)
+    grown["input"][found] = np.add.reduceat(np.concatenate(read)[order], firsts)
     return grown, state
 
 
-def train(weights: Weights, symbols: np.ndarray, counted: np.ndarray, rate: float, texts: int = 32, window: int = 16) -> Weights:
+def train(weights: Weights, symbols: np.ndarray, counted: np.ndarray, rate: float, texts: int = 64, window: int = 16) -> Weights:
     """One pass over a stream of texts by truncated backpropagation; ``counted`` marks the symbols to predict.
 
     The stream is cut into ``texts`` rows that advance side by side, with Adam steps.

@@ -2,7 +2,7 @@
 
 Repeats are found in three steps:
 
-1. Every text has content-defined anchors: strings of three quarters of the wanted
+1. Every text has content-defined anchors: strings of two thirds of the wanted
    length whose hash is the smallest in some window of the full length. Equal
    windows have the same anchor at the same place, so only the windows of
    anchors that occur more than once can be repeats.
@@ -36,7 +36,7 @@ MOST_STRINGS = 4096
 
 def anchor_bytes(length: int) -> int:
     """Longer anchors leave shorter surroundings to compare, but there are more of them."""
-    return max(3 * length // 4, 1)
+    return max(2 * length // 3, 1)
 
 
 class CollectionTransform:
@@ -331,10 +331,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     """
     texts = docs.select(F.col(id_column), F.coalesce(text_column, F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     pieces = texts.select("text", "text_hash").where(F.octet_length("text") >= length).mapInArrow(partial(_anchors, length=length), _PIECES)
-    repeated = pieces.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differs"))
-    repeated = repeated.where("n > 1").select("anchor", "differs")
-    pieces = pieces.join(repeated, "anchor")
-    pieces = stored(pieces.groupBy("anchor", "around", "text_hash", "start", "offset", "size", "differs").agg(F.count("*").alias("times")))
+    repeated = pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    columns = ["anchor", "around", "text_hash", "start", "offset", "size"]
+    pieces = stored(pieces.join(repeated, "anchor").groupBy(*columns).agg(F.count("*").alias("times")))
+    kinds = pieces.groupBy("anchor").agg((F.min("around") != F.max("around")).alias("differs"))
+    pieces = pieces.join(kinds, "anchor")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("size").cast("long").alias("to")))
 
     mixed = pieces.where("differs")

@@ -28,7 +28,9 @@ MEMBERS = 32
 HIDDEN = 24
 OTHER = 1
 #: Words whose counts every task holds; the counts of rarer words are joined.
-HELD_WORDS = 1 << 19
+HELD_WORDS = 1 << 18
+#: Symbols of the texts that a task scores side by side, about.
+SIDE_BY_SIDE = 4 << 20
 _BLOCK = 4 << 20
 
 
@@ -119,8 +121,19 @@ def _average(parts: pd.DataFrame) -> pd.DataFrame:
 
 
 def _score(batches: Iterator[pa.RecordBatch], table: WordTable, weights: recurrent.Weights) -> Iterator[pa.RecordBatch]:
+    """Sums over the words of each text; many texts run through the network side by side."""
     logs = np.log10(np.append(table.counts, 0) + 1.0)
-    for rows, data, offsets in tx.blocks(batches, limit=_BLOCK):
+    held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]] = []
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        lengths = np.concatenate([np.diff(bounds) for _, _, bounds in held])
+        network = recurrent.score_texts(weights, np.concatenate([symbols for _, symbols, _ in held]), np.concatenate([[0], np.cumsum(lengths)])) / np.log(10)
+        first = 0
+        for rows, _, _ in held:
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(network[first : first + rows.num_rows])], names=[*rows.schema.names, "network"])
+            first += rows.num_rows
+
+    for rows, data, offsets in tx.blocks(batches):
         hashed, words = _tokens(data, offsets)
         at, known = table.find(hashed)
         symbols, bounds = _symbols(hashed, words, table)
@@ -135,17 +148,22 @@ def _score(batches: Iterator[pa.RecordBatch], table: WordTable, weights: recurre
             "held_logs": np.bincount(owner, own, rows.num_rows),
             "other_logs": np.bincount(owner[other], own[other], rows.num_rows),
             "n_other": np.bincount(np.repeat(np.arange(rows.num_rows), np.diff(bounds)), symbols == OTHER, rows.num_rows).astype(np.int64),
-            "network": recurrent.score_texts(weights, symbols, bounds) / np.log(10),
             "rare": pa.ListArray.from_arrays(lists, hashed[rare].view(np.int64)),
         }
         names = [name for name in rows.schema.names if name != "text"]
-        yield pa.RecordBatch.from_arrays([*(rows.column(name) for name in names), *map(pa.array, columns.values())], names=[*names, *columns])
+        summed = pa.RecordBatch.from_arrays([*(rows.column(name) for name in names), *map(pa.array, columns.values())], names=[*names, *columns])
+        held.append((summed, symbols.astype(np.int16), bounds))
+        if sum(len(symbols) for _, symbols, _ in held) >= SIDE_BY_SIDE:
+            yield from flush()
+            held = []
+    if held:
+        yield from flush()
 
 
-_SCORED = "n_tokens long, held_known long, held_logs double, other_logs double, n_other long, network double, rare array<bigint>"
+_SCORED = "n_tokens long, held_known long, held_logs double, other_logs double, n_other long, rare array<bigint>, network double"
 
 
-def score_documents(docs: DataFrame, trains: str, id_column: str = "doc_id", text_column: str = "text", share: int = 16, rounds: int = 3, rate: float = 0.01) -> DataFrame:
+def score_documents(docs: DataFrame, trains: str, id_column: str = "doc_id", text_column: str = "text", share: int = 16, rounds: int = 2, rate: float = 0.01) -> DataFrame:
     """Log likelihood of every document under a model of those for which the column ``trains`` is true.
 
     Returns ``id_column, trains, n_tokens, n_known, train_tokens, base_score, score``.
@@ -160,7 +178,10 @@ def score_documents(docs: DataFrame, trains: str, id_column: str = "doc_id", tex
     learning = texts.where("trains")
     counts = stored(learning.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     kinds, words, ends = *counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first(), learning.count()
-    held = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
+    # The commonest words: all that occur often enough to be among so many.
+    often = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    often = often[often["words"].cumsum() <= HELD_WORDS]["n"]
+    held = counts.where(F.col("n") >= int(often.min() if len(often) else 1 << 62)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     held["symbol"] = np.where(np.arange(len(held)) < CLASSES * MEMBERS - 2, np.arange(len(held)) + 2, OTHER)
     own = held[held["symbol"] != OTHER]
     other_words, other_kinds = int(words - own["n"].sum()), int(kinds - len(own))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.operators.dedupe import Order
+from bazaar.session import checkpoint_dir
 
 
 def _sort_column(df: DataFrame, o: Order) -> list[Column]:
@@ -56,7 +57,10 @@ def scan_in_order(
     for o in order:
         sort_cols.extend(_sort_column(df, o))
 
-    ranged = df.repartitionByRange(*sort_cols).withColumn("_pid", F.spark_partition_id())
+    # Rows and offsets must agree on the ranges, so these are fixed before the
+    # plan branches: two plans would sample different bounds.
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*sort_cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("_pid", *keys).orderBy(*sort_cols)
     local = ranged.withColumn("_lpos", F.row_number().over(local_w))
     if value is not None:

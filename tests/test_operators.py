@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -94,3 +96,21 @@ def test_text_and_time_helpers(spark):
         "a string, b string",
     ).select(elapsed_days(F.col("a").cast("timestamp"), F.col("b").cast("timestamp")).alias("d"))
     assert [r.d for r in t.collect()] == [0, -1]
+
+
+@pytest.mark.parametrize("keys", [50_000, 1])
+@pytest.mark.parametrize("merge", ["true", "false"])
+def test_scan_in_order_over_many_partitions(spark, keys, merge):
+    """A wide extra column makes the two branches of the plan read different columns."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, merge)
+    try:
+        rows = spark.range(1_000_000).select(
+            F.pmod(F.xxhash64("id"), F.lit(keys)).alias("k"), F.xxhash64("id", F.lit(1)).alias("o"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 2).alias("wide")
+        )
+        found = scan_in_order(rows, ["k"], [Order("o")]).select("k", "o", "position", F.length("wide").alias("n"))
+        plain = rows.select("k", "o", F.row_number().over(Window.partitionBy("k").orderBy("o")).cast("long").alias("position"), F.length("wide").alias("n"))
+        assert found.exceptAll(plain).isEmpty() and found.count() == 1_000_000
+    finally:
+        spark.conf.set(setting, before)

@@ -2,6 +2,7 @@
 
     spark-submit bazaar/cli.py order_facts /data/bronze --output /data/exports/order_facts
     spark-submit bazaar/cli.py ingest_all /data/landing
+    spark-submit bazaar/cli.py ingest_csv /data/exports --table order_items
 
 The job name is any public job of :mod:`bazaar.jobs` (warehouse, ingest,
 quality, reports, streams). Without ``--output`` the first rows are shown;
@@ -45,10 +46,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", help="folder with bronze_<table>.parquet / landing_lines.parquet")
     parser.add_argument("--output", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--table", help="table to load, for ingest_table and ingest_csv")
     args = parser.parse_args(argv)
+    options = {"table": args.table} if args.table else {}
+    if not set(options) <= set(inspect.signature(jobs[args.job]).parameters):
+        parser.error(f"{args.job} takes no --table")
 
     spark = SparkSession.builder.appName(f"bazaar-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

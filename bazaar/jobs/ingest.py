@@ -6,7 +6,7 @@ lines to ``quarantine/<table>``, registers the bronze folder as a catalog
 table, and finally writes a small commit marker with the counts. A run has a
 ``run_id``; calling :func:`load_all` again with the same id resumes it: tables
 whose marker carries that id are skipped, every other table is rewritten in
-full (overwriting any partial output of the interrupted run).
+full, to a new folder, whatever the interrupted run left.
 
 Counts come from :class:`pyspark.sql.Observation` on the writes themselves,
 so no table is scanned twice just to count it.
@@ -18,13 +18,13 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from bazaar import session as bsession
 from bazaar.sources import landing
-from bazaar.sources.catalog import Lake, read_text, register_table, write_text
+from bazaar.sources.catalog import Lake, path_exists, read_text, write_text
 from bazaar.sources.schemas import TABLE_NAMES, bronze_schema
 
 COUNT_SCHEMA = StructType(
@@ -45,32 +45,28 @@ def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(landing_path(data_dir))
 
 
+def landing_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    """The landing tables with lines of ``table``: the shared one, and ``landing_<table>`` where there is one."""
+    own = f"{data_dir.rstrip('/')}/landing_{table}.parquet"
+    return [landing_path(data_dir), *([own] if path_exists(spark, own) else [])]
+
+
 def _marker_path(lake: Lake, table: str) -> str:
     return f"{lake.root}/bronze/_commits/{table}.json"
 
 
 def load_table(lines: DataFrame, lake: Lake, table: str, run_id: str) -> tuple[int, int]:
     """Write bronze and quarantine output of one table; return (kept, rejected)."""
-    spark = lines.sparkSession
     columns = [f.name for f in bronze_schema(table).fields]
     parsed = landing.parse_table_lines(lines, table)
 
-    kept_obs = Observation(f"kept_{table}_{uuid.uuid4().hex[:8]}")
-    kept = parsed.where(F.col("reason").isNull()).select(*columns).observe(kept_obs, F.count(F.lit(1)).alias("n"))
-    kept.write.mode("overwrite").parquet(lake.path("bronze", table))
-
-    rej_obs = Observation(f"rejected_{table}_{uuid.uuid4().hex[:8]}")
-    rejected = (
-        parsed.where(F.col("reason").isNotNull())
-        .select(*landing.LINE_COLUMNS, F.lit(table).alias("table_name"), "reason", F.col("line").alias("record"))
-        .observe(rej_obs, F.count(F.lit(1)).alias("n"))
+    _, n_kept = lake.store_counted(parsed.where(F.col("reason").isNull()).select(*columns), "bronze", table)
+    rejected = parsed.where(F.col("reason").isNotNull()).select(
+        *landing.LINE_COLUMNS, F.lit(table).alias("table_name"), "reason", F.col("line").alias("record")
     )
-    rejected.write.mode("overwrite").parquet(lake.path("quarantine", table))
-
-    register_table(spark, lake.table_name("bronze", table), lake.path("bronze", table))
-    n_kept, n_rej = int(kept_obs.get["n"]), int(rej_obs.get["n"])
+    _, n_rej = lake.store_counted(rejected, "quarantine", table)
     marker = {"run_id": run_id, "table": table, "rows_kept": n_kept, "rows_rejected": n_rej}
-    write_text(spark, _marker_path(lake, table), json.dumps(marker))
+    write_text(lake.spark, _marker_path(lake, table), json.dumps(marker))
     return n_kept, n_rej
 
 
@@ -126,11 +122,10 @@ def ingest_table(spark: SparkSession, data_dir: str, table: str = "orders") -> D
     bronze_schema(table)
     bsession.prepare(spark)
     lake = Lake.for_input(spark, data_dir)
-    lines = read_landing(spark, data_dir)
+    lines = spark.read.parquet(*landing_paths(spark, data_dir, table))
     rows = landing.ingest_table(lines, table)
     columns = [f.name for f in bronze_schema(table).fields]
-    rows.select(*columns).write.mode("overwrite").parquet(lake.path("bronze", table))
-    register_table(spark, lake.table_name("bronze", table), lake.path("bronze", table))
+    lake.store(rows.select(*columns), "bronze", table)
     return rows
 
 
@@ -142,6 +137,16 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.store(landing.rejected_rows(lines), "quarantine", "rejected_rows")
 
 
+def ingest_csv(spark: SparkSession, data_dir: str, table: str = "orders") -> DataFrame:
+    """Load the CSV export files of one table, ``<data_dir>/<table>/*.csv``, and store kept rows and rejects."""
+    bronze_schema(table)
+    bsession.prepare(spark)
+    lake = Lake.for_input(spark, data_dir)
+    kept, rejected = landing.read_csv_exports(spark, f"{data_dir.rstrip('/')}/{table}", table)
+    lake.store(rejected, "quarantine", table)
+    return lake.store(kept, "bronze", table)
+
+
 def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all eight tables to bronze, register them, and report row counts."""
     bsession.prepare(spark)

@@ -278,7 +278,7 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     bsession.checkpoint_dir(spark)
     # One row per category and day: small, and read several times by the forecast.
-    daily = models.daily_category_items(ctx.items_with_products, ctx.orders).checkpoint(eager=True)
+    daily = models.daily_category_items(ctx.items, ctx.products, ctx.orders).checkpoint(eager=True)
     return models.category_demand_forecast(daily)
 
 
@@ -297,6 +297,18 @@ def seller_shipping_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.seller_shipping_sla(ctx.items, ctx.orders)
 
 
+def seller_review_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: reviews of its orders, the share answered within two days and the median answer time."""
+    ctx = JobContext(spark, data_dir)
+    return sellers.seller_review_response(ctx.items, ctx.reviews)
+
+
+def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders bought but not delivered at the end of each day, with lateness and age."""
+    ctx = JobContext(spark, data_dir)
+    return reports.open_orders_daily(ctx.orders)
+
+
 def category_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and month: reviewed orders, mean score and low-score share."""
     ctx = JobContext(spark, data_dir)

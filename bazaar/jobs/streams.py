@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar import session as bsession
+from bazaar.jobs.ingest import landing_paths
 from bazaar.sources.bronze import bronze_path
 from bazaar.sources.catalog import Lake
 from bazaar.streaming import jobs as streaming
@@ -22,8 +23,8 @@ def _out(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed orders rows from the landing lines, ingested as a stream."""
-    out = _out(spark, data_dir, "ingest_orders")
-    streaming.ingest_orders_stream(spark, f"{data_dir.rstrip('/')}/landing_lines.parquet", out).awaitTermination()
+    out = _out(spark, data_dir, "ingest_order_lines")
+    streaming.ingest_orders_stream(spark, landing_paths(spark, data_dir, "orders"), out).awaitTermination()
     return streaming.read_ingested_orders(spark, out)[0]
 
 

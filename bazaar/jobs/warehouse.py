@@ -204,5 +204,5 @@ def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
         merged = merged.checkpoint(eager=True)
     write_parquet(merged, path)
     table = ctx.lake.table_name("gold", "customer_address_history")
-    register_table(spark, table, path, columns=merged.columns)
+    register_table(spark, table, path)
     return spark.table(table)

@@ -73,11 +73,11 @@ def clean_orders(orders: DataFrame) -> DataFrame:
         "order_id",
         "customer_id",
         F.col("order_status").alias("status"),
-        F.col("order_purchase_timestamp").cast("timestamp").alias("purchased_at"),
-        F.col("order_approved_at").cast("timestamp").alias("approved_at"),
-        F.col("order_delivered_carrier_date").cast("timestamp").alias("transferred_to_carrier_at"),
-        F.col("order_delivered_customer_date").cast("timestamp").alias("delivered_at"),
-        F.col("order_estimated_delivery_date").cast("timestamp").alias("estimated_delivery_at"),
+        F.col("order_purchase_timestamp").try_cast("timestamp").alias("purchased_at"),
+        F.col("order_approved_at").try_cast("timestamp").alias("approved_at"),
+        F.col("order_delivered_carrier_date").try_cast("timestamp").alias("transferred_to_carrier_at"),
+        F.col("order_delivered_customer_date").try_cast("timestamp").alias("delivered_at"),
+        F.col("order_estimated_delivery_date").try_cast("timestamp").alias("estimated_delivery_at"),
     )
 
 
@@ -88,7 +88,7 @@ def clean_order_items(items: DataFrame) -> DataFrame:
         F.col("order_item_id").alias("item_sequence"),
         "product_id",
         "seller_id",
-        F.col("shipping_limit_date").cast("timestamp").alias("shipping_limit_at"),
+        F.col("shipping_limit_date").try_cast("timestamp").alias("shipping_limit_at"),
         "price",
         "freight_value",
         round_cents(F.col("price") + F.col("freight_value")).alias("total_item_value"),
@@ -114,8 +114,8 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
         F.col("review_score").alias("score"),
         trim_unicode(F.col("review_comment_title")).alias("comment_title"),
         trim_unicode(F.col("review_comment_message")).alias("comment_message"),
-        F.col("review_creation_date").cast("timestamp").alias("created_at"),
-        F.col("review_answer_timestamp").cast("timestamp").alias("answered_at"),
+        F.col("review_creation_date").try_cast("timestamp").alias("created_at"),
+        F.col("review_answer_timestamp").try_cast("timestamp").alias("answered_at"),
     )
 
 

@@ -22,7 +22,7 @@ def bronze_path(folder: str, name: str) -> str:
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Project a frame onto the declared schema of ``name``, casting types."""
     schema = bronze_schema(name)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_bronze(spark: SparkSession, folder: str, name: str) -> DataFrame:

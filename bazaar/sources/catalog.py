@@ -4,20 +4,26 @@ A :class:`Lake` is a root folder with one sub folder per layer (``bronze``,
 ``silver``, ``gold``, ``quarantine``). Tables are plain Parquet folders,
 registered in the session catalog as external tables named
 ``<prefix><layer>.<name>``; views are session views named
-``<prefix><name>``. Writes replace the folder in full, so a rerun is
-idempotent, and the catalog entry is refreshed rather than recreated.
+``<prefix><name>``. Every write goes to a new folder, and the catalog entry
+then moves to it: jobs that store the same table side by side don't disturb
+each other, and a frame returned earlier can still be read. Folders of earlier
+writes stay until the lake's owner removes them.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bazaar import session as bsession
 
+_catalog_changes = threading.Lock()
+
 
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -59,30 +65,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def register_table(
-    spark: SparkSession, table: str, path: str, columns: Sequence[str] | None = None, partitioned: bool = False
-) -> None:
-    """Expose a Parquet folder as a catalog table, refreshing an existing entry.
+def register_table(spark: SparkSession, table: str, path: str, partitioned: bool = False) -> None:
+    """Expose a Parquet folder as a catalog table, in place of an existing entry.
 
-    ``columns`` are the stored columns in order (partition columns last); when
-    an existing entry has other columns, the entry is dropped and created
-    again (it is external, so the files stay). Partitioned tables have their
+    The tables are external, so the files of a replaced entry stay. Partitioned tables have their
     partitions recovered into the catalog, so later reads use the catalog's
     partition list instead of listing the folders.
     """
     database = table.split(".")[0] if "." in table else None
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    if spark.catalog.tableExists(table):
-        current = [f.name for f in spark.table(table).schema.fields]
-        if columns is not None and list(columns) != current:
-            spark.sql(f"DROP TABLE {table}")
-            spark.catalog.createTable(table, path=path, source="parquet")
-    else:
+    with _catalog_changes:
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, path=path, source="parquet")
-    if partitioned:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(table)
+        if partitioned:
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def count_rows(df: DataFrame) -> int:
@@ -157,13 +154,12 @@ class Lake:
         sort_within: Sequence[str] = (),
         observation: Observation | None = None,
     ) -> DataFrame:
-        """Replace table ``layer.name`` with ``df`` and return the stored table."""
-        path = self.path(layer, name)
+        """Replace table ``layer.name`` with ``df`` and return the rows as stored."""
+        path = f"{self.path(layer, name)}/{uuid.uuid4().hex}"
         write_parquet(df, path, partition_by=partition_by, sort_within=sort_within, observation=observation)
-        table = self.table_name(layer, name)
+        register_table(self.spark, self.table_name(layer, name), path, partitioned=bool(partition_by))
         columns = [c for c in df.columns if c not in partition_by] + list(partition_by)
-        register_table(self.spark, table, path, columns=columns, partitioned=bool(partition_by))
-        return self.spark.table(table)
+        return self.spark.read.schema(StructType([df.schema[c] for c in columns])).parquet(path)
 
     def store_counted(
         self,
@@ -189,4 +185,5 @@ class Lake:
         return self.spark.table(view)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The latest stored version of a table."""
+        return self.spark.table(self.table_name(layer, name))

@@ -117,7 +117,8 @@ def parse_double(text: Column) -> Column:
 def parse_long(text: Column) -> Column:
     """Number text truncated toward zero; NULL for non-finite or out-of-range values."""
     d = parse_double(text)
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d.try_cast("long"))
+    # Casting saturates at 2^63 - 1, so the range is tested on the double.
+    return F.when((d >= F.lit(-(2.0**63))) & (d < F.lit(2.0**63)), d.try_cast("long"))
 
 
 def parse_timestamp(text: Column) -> Column:

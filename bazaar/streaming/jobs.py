@@ -6,7 +6,7 @@
   overwrite mode, so a replayed batch replaces its output.
 * :func:`hourly_orders_stream` -- order count and distinct customer records
   per purchase hour. No watermark: late rows are never dropped; the state
-  holds one entry per hour (bounded by the calendar).
+  holds one small row per hour and customer record.
 * :func:`seller_totals_stream` -- running item count, revenue, freight and
   latest shipping limit per seller.
 
@@ -18,6 +18,8 @@ stops).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,16 +48,20 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool)
 
 def ingest_orders_stream(
     spark: SparkSession,
-    landing_path: str,
+    landing_path: str | list[str],
     out_dir: str,
     *,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Parse orders landing lines as they arrive into ``out_dir/typed`` and ``out_dir/quarantine``."""
+    """Parse orders landing lines as they arrive into ``out_dir/typed`` and ``out_dir/quarantine``.
+
+    ``landing_path`` is one folder of lines or a list of them.
+    """
     table = "orders"
     columns = [f.name for f in bronze_schema(table).fields]
-    lines = parquet_stream(spark, landing_path, LANDING_SCHEMA, max_files_per_trigger)
+    paths = [landing_path] if isinstance(landing_path, str) else landing_path
+    lines = reduce(DataFrame.unionByName, [parquet_stream(spark, p, LANDING_SCHEMA, max_files_per_trigger) for p in paths])
     parsed = landing.parse_table_lines(lines, table)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -106,10 +112,15 @@ def hourly_orders_stream(
     orders = parquet_stream(spark, orders_path, bronze_schema("orders"), max_files_per_trigger)
     hourly = (
         orders.where(F.col("order_purchase_timestamp").isNotNull())
-        .groupBy(F.date_trunc("hour", F.col("order_purchase_timestamp").cast("timestamp")).alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("orders"), F.size(F.collect_set("customer_id")).cast("long").alias("customers"))
+        .groupBy(F.date_trunc("hour", F.col("order_purchase_timestamp").cast("timestamp")).alias("hour_start"), "customer_id")
+        .agg(F.count(F.lit(1)).alias("orders"))
     )
-    return _start(hourly, _replace_table(out_dir), f"{out_dir}/_checkpoint", "complete", available_now)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        per_hour = batch.groupBy("hour_start").agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"))
+        _replace_table(out_dir)(per_hour, batch_id)
+
+    return _start(hourly, sink, f"{out_dir}/_checkpoint", "complete", available_now)
 
 
 def seller_totals_stream(

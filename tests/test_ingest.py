@@ -11,6 +11,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from bazaar import cli
 from bazaar.jobs import ingest as ingest_jobs
 from bazaar.sources import landing
 from bazaar.sources.catalog import Lake
@@ -191,3 +192,21 @@ def test_csv_export_files_keep_and_reject_under_any_projection(spark, tmp_path):
     assert kept.select("seller_id").count() == 3
     assert rejected.select("reason").count() == 2
     assert {r.reason for r in rejected.collect()} == {"arity"}
+
+
+def test_integers_stay_within_64_bits(spark):
+    texts = ["9223372036854775808", "-9223372036854775808", "9e18", "-1e19", "nan", "12.9"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(landing.parse_long(F.col("t"))).collect()]
+    assert got == [None, -(2**63), 9 * 10**18, None, None, 12]
+
+
+def test_csv_folder_loads_from_the_command_line(spark, tmp_path):
+    # Made-up export files.
+    folder = tmp_path / "exports" / "order_payments"
+    folder.mkdir(parents=True)
+    header = ",".join(f.name for f in bronze_schema("order_payments").fields)
+    (folder / "a.csv").write_text(f"{header}\no1,1,credit_card,3,10.5\no2,1,voucher,x,1\no3,1\n")
+    out = str(tmp_path / "out")
+    assert cli.main(["ingest_csv", str(tmp_path / "exports"), "--table", "order_payments", "--output", out]) == 0
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("o1", 1, "credit_card", 3, 10.5)]

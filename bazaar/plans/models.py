@@ -9,11 +9,12 @@ parameters and a handful of summary numbers.
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import uuid4
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.time import elapsed_days
 from bazaar.operators.geo import haversine_km
+from bazaar.session import checkpoint_dir
 
 # Examples purchased (or reviews created) before this instant train the
 # models; the later ones are scored.
@@ -54,6 +56,10 @@ def _standardised_features(rfm: DataFrame) -> tuple[DataFrame, list[str]]:
     return feats, cols
 
 
+#: Centres that moved less than this have settled.
+SETTLED = 1e-8
+
+
 def _distance(cols: list[str], center: list[float]) -> Column:
     return F.sqrt(sum((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(cols, center)))
 
@@ -70,15 +76,13 @@ def _assign(df: DataFrame, cols: list[str], centers: list[list[float]]) -> DataF
     return df.withColumn("segment", best).withColumn("distance", best_d)
 
 
-def customer_segments(rfm: DataFrame, k: int = 5, max_iter: int = 100, seed: int = 7) -> DataFrame:
+def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Five segments of persons by Lloyd's k-means on standardised log RFM values.
 
-    Centres start from Spark ML's k-means|| and are refined until the
-    assignment no longer changes, so every person is nearest to the mean of
-    its own segment. Segments are numbered by ascending mean monetary value.
+    Centres start from Spark ML's k-means|| and are refined until they stay in
+    place, so every person is nearest to the mean of its own segment. Every step
+    lowers the total squared distance, so the refinement ends. Segments are numbered by ascending mean monetary value.
     """
-    from bazaar.session import checkpoint_dir
-
     feats, cols = _standardised_features(rfm)
     checkpoint_dir(rfm.sparkSession)
     feats = feats.checkpoint(eager=True)
@@ -88,7 +92,7 @@ def customer_segments(rfm: DataFrame, k: int = 5, max_iter: int = 100, seed: int
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features", initMode="k-means||").fit(assembled)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
 
-    for _ in range(max_iter):
+    while True:
         assigned = _assign(feats, cols, centers)
         means = {
             r["segment"]: [r[c] for c in cols]
@@ -104,7 +108,8 @@ def customer_segments(rfm: DataFrame, k: int = 5, max_iter: int = 100, seed: int
                 new_centers.append([float(x) for x in far])
         moved = max(abs(a - b) for c0, c1 in zip(centers, new_centers) for a, b in zip(c0, c1))
         centers = new_centers
-        if moved == 0.0:
+        # Sums of doubles differ by their last digits from run to run.
+        if moved < SETTLED:
             break
 
     assigned = _assign(feats, cols, centers)
@@ -213,6 +218,30 @@ def _tabular_stages(numeric: list[str], categorical: list[str]):
     return stages
 
 
+def _boosted(kind, train: DataFrame, **settings) -> PipelineModel:
+    """Boosted trees over the purchase features.
+
+    Every tenth order is left out of the fit, and trees are added as long as
+    they lower the error on those. Bins follow the longest category list.
+    """
+    encoder = Pipeline(stages=_tabular_stages(NUMERIC_FEATURES, CATEGORICAL_FEATURES)).fit(train)
+    categories = max(len(stage.labels) for stage in encoder.stages if isinstance(stage, StringIndexerModel))
+    encoded = encoder.transform(train).select(
+        "features", "label", (F.pmod(F.xxhash64("order_id"), F.lit(10)) == 0).alias("left_out")
+    )
+    trees = kind(
+        labelCol="label",
+        featuresCol="features",
+        validationIndicatorCol="left_out",
+        maxIter=60,
+        maxDepth=5,
+        maxBins=max(128, categories + 2),
+        seed=11,
+        **settings,
+    )
+    return PipelineModel(stages=[encoder, trees.fit(encoded)])
+
+
 def _prepare(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
     out = df
     for c in numeric:
@@ -234,8 +263,7 @@ def late_delivery_model(features: DataFrame) -> DataFrame:
     ex = _prepare(ex, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
     train = ex.where(F.col("purchased_at") < _cutoff())
     score = ex.where(F.col("purchased_at") >= _cutoff())
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, maxBins=128, seed=11)
-    model = Pipeline(stages=[*_tabular_stages(NUMERIC_FEATURES, CATEGORICAL_FEATURES), gbt]).fit(train)
+    model = _boosted(GBTClassifier, train)
     return model.transform(score).select(
         "order_id", vector_to_array("probability")[1].alias("late_probability")
     )
@@ -249,10 +277,7 @@ def delivery_days_model(features: DataFrame) -> DataFrame:
     ex = _prepare(ex, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
     train = ex.where(F.col("purchased_at") < _cutoff())
     score = ex.where(F.col("purchased_at") >= _cutoff())
-    gbt = GBTRegressor(
-        labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, maxBins=128, lossType="absolute", seed=11
-    )
-    model = Pipeline(stages=[*_tabular_stages(NUMERIC_FEATURES, CATEGORICAL_FEATURES), gbt]).fit(train)
+    model = _boosted(GBTRegressor, train, lossType="absolute")
     return model.transform(score).select("order_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"))
 
 
@@ -302,10 +327,13 @@ def low_review_model(clean_reviews: DataFrame, facts: DataFrame) -> DataFrame:
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 15),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         VectorAssembler(inputCols=["tfidf", *[f"{c}_n" for c in numeric]], outputCol="features", handleInvalid="keep"),
-        LogisticRegression(labelCol="label", featuresCol="features", maxIter=30, regParam=0.01, elasticNetParam=0.0),
+        LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.01, elasticNetParam=0.0),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    return model.transform(score).select(
+    # The fitted model keeps its training summary, and with it the session, which
+    # can't be sent to tasks once a job has observed row counts. A saved model has none.
+    path = f"{checkpoint_dir(train.sparkSession)}/low-review-model-{uuid4().hex}"
+    Pipeline(stages=stages).fit(train).save(path)
+    return PipelineModel.load(path).transform(score).select(
         "review_id", "order_id", vector_to_array("probability")[1].alias("low_score_probability")
     )
 
@@ -314,44 +342,54 @@ def low_review_model(clean_reviews: DataFrame, facts: DataFrame) -> DataFrame:
 # Demand forecast per category
 
 
-def daily_category_items(items_with_products: DataFrame, clean_orders: DataFrame) -> DataFrame:
-    """Items sold per category and UTC purchase date (earliest purchase of the order)."""
+def daily_category_items(clean_order_items: DataFrame, clean_products: DataFrame, clean_orders: DataFrame) -> DataFrame:
+    """Items sold per category and UTC purchase date (earliest purchase of the order).
+
+    A product listed several times counts under its first category by name.
+    """
+    categories = (
+        clean_products.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.min("category_name").alias("category_name"))
+    )
     days = (
         clean_orders.where(F.col("order_id").isNotNull() & F.col("purchased_at").isNotNull())
         .groupBy("order_id")
         .agg(F.to_date(F.min("purchased_at")).alias("day"))
     )
     return (
-        items_with_products.join(days, "order_id", "inner")
+        clean_order_items.join(days, "order_id", "inner")
+        .join(categories, "product_id", "left")
         .groupBy(F.coalesce("category_name", F.lit("(none)")).alias("category_name"), "day")
         .agg(F.count(F.lit(1)).alias("items"))
     )
 
 
-def category_demand_forecast(daily: DataFrame, horizon_days: int = 28, history_days: int = 56) -> DataFrame:
+def category_demand_forecast(daily: DataFrame, horizon_days: int = 28, half_life_days: float = 28.0) -> DataFrame:
     """Daily items per category for ``horizon_days`` after the last sales day.
 
-    Each forecast is the category's mean daily items over the last
-    ``history_days`` (days without sales count as 0) times its weekday
-    profile over the same window. The profile (the weekday's mean over the
-    overall mean) is shrunk half-way toward 1, since a weekday has only a few
-    observations in the window. The table has one row per category and day,
+    Each forecast is the category's mean daily items over the whole history
+    (days without sales count as 0) times its weekday profile. A day weighs half
+    as much as one ``half_life_days`` later. The profile (the weekday's mean over the
+    overall mean) is shrunk half-way toward 1, since recent weeks hold only a few
+    days of each weekday. The table has one row per category and day,
     bounded by the calendar.
     """
-    last_day = daily.agg(F.max("day")).first()[0]
+    first_day, last_day = daily.agg(F.min("day"), F.max("day")).first()
     if last_day is None:
         return daily.select(
             "category_name", F.col("day").alias("forecast_date"), F.col("items").cast("double").alias("predicted_items")
         ).limit(0)
     cats = daily.select("category_name").distinct()
-    start = F.date_sub(F.lit(last_day), history_days - 1)
     grid = (
-        cats.select("category_name", F.explode(F.sequence(start, F.lit(last_day))).alias("day"))
+        cats.select("category_name", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
         .join(daily, ["category_name", "day"], "left")
         .select("category_name", "day", F.coalesce(F.col("items"), F.lit(0)).cast("double").alias("items"))
     )
-    level = grid.groupBy("category_name").agg(F.avg("items").alias("level"))
-    by_dow = grid.groupBy("category_name", F.dayofweek("day").alias("dow")).agg(F.avg("items").alias("dow_mean"))
+    weight = F.pow(F.lit(0.5), F.date_diff(F.lit(last_day), "day") / F.lit(half_life_days))
+    mean = F.sum(weight * F.col("items")) / F.sum(weight)
+    level = grid.groupBy("category_name").agg(mean.alias("level"))
+    by_dow = grid.groupBy("category_name", F.dayofweek("day").alias("dow")).agg(mean.alias("dow_mean"))
     profile = by_dow.join(level, "category_name").select(
         "category_name",
         "dow",
@@ -415,12 +453,17 @@ def category_recommendations(person_cats: DataFrame, top: int = 5) -> DataFrame:
         .groupBy("customer_unique_id", "candidate")
         .agg(F.sum("rate").alias("co_score"))
     )
-    # The most popular categories (a short, bounded list) are candidates for everyone.
-    popular = [
-        r[0] for r in popularity.orderBy(F.col("popularity").desc(), "category_name").limit(top * 4).collect()
-    ]
-    fallback = a.select("customer_unique_id").distinct().select(
-        "customer_unique_id", F.explode(F.array(*[F.lit(c) for c in popular])).alias("candidate")
+    # Among the ``top`` + n most popular categories, a person who owns n lacks at least ``top``.
+    popular = popularity.select(
+        F.col("category_name").alias("candidate"),
+        F.row_number().over(Window.orderBy(F.col("popularity").desc(), "category_name")).alias("place"),
+    )
+    fallback = (
+        a.groupBy("customer_unique_id")
+        .agg(F.count(F.lit(1)).cast("int").alias("owned"))
+        .select("customer_unique_id", F.explode(F.sequence(F.lit(1), F.col("owned") + top)).alias("place"))
+        .join(popular, "place")
+        .select("customer_unique_id", "candidate")
     )
     candidates = (
         scored.unionByName(fallback.withColumn("co_score", F.lit(0.0)))

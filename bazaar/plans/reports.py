@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.money import round_cents
 from bazaar.functions.text import trim_unicode
 from bazaar.functions.time import elapsed_days, elapsed_hours, month_start, utc_date
+from bazaar.operators.median import exact_median
 
 
 def _finite(c):
@@ -211,6 +212,66 @@ def cancellation_rates(clean_orders: DataFrame) -> DataFrame:
     return per.withColumn("cancel_rate", (F.col("canceled") + F.col("unavailable")) / F.col("orders"))
 
 
+def open_orders_daily(clean_orders: DataFrame) -> DataFrame:
+    """Open orders at the end of every UTC day, from the first to the last purchase.
+
+    An order is open from its purchase to its delivery. ``overdue_orders`` are past
+    their estimated delivery; ``avg_age_days`` is the mean time since the purchase.
+    Cancelled and unavailable orders, and delivered ones without a delivery
+    time, are left out. Each order adds to a day's totals when it
+    opens and takes away when it closes, so the work does not grow with the days it stays open.
+    """
+    status = F.lower(trim_unicode(F.col("status")))
+    orders = (
+        clean_orders.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.min("purchased_at").alias("bought"),
+            F.min("delivered_at").alias("delivered"),
+            F.min("estimated_delivery_at").alias("due"),
+            F.coalesce(F.bool_or(status.isin("canceled", "unavailable")), F.lit(False)).alias("dropped"),
+            F.coalesce(F.bool_or(status == "delivered"), F.lit(False)).alias("closed"),
+        )
+        .where("bought is not null and not dropped and not (closed and delivered is null)")
+        .select("bought", F.to_date("bought").alias("opens"), F.to_date("delivered").alias("closes"), F.to_date("due").alias("late"))
+    )
+    span = orders.agg(F.min("opens").alias("first"), F.max("opens").alias("last")).where("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    stays = orders.where("closes is null or closes > opens")
+    bought = F.unix_micros("bought").cast("decimal(20,0)")
+    late = F.greatest("opens", "late")
+
+    def change(day, opened, overdue, since):
+        return F.struct(day.alias("day"), F.lit(opened).alias("opened"), F.lit(overdue).alias("overdue"), since.alias("since"))
+
+    none = F.lit(0).cast("decimal(20,0)")
+    overdue = F.col("late").isNotNull() & (F.col("closes").isNull() | (late < F.col("closes")))
+    changes = stays.select(
+        F.inline(
+            F.array(
+                change(F.col("opens"), 1, 0, bought),
+                change(F.col("closes"), -1, 0, (-bought).cast("decimal(20,0)")),
+                change(F.when(overdue, late), 0, 1, none),
+                change(F.when(overdue, F.col("closes")), 0, -1, none),
+            )
+        )
+    ).where("day is not null")
+    daily = changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("opened", "overdue", "since")])
+    # One row per calendar day.
+    so_far = Window.orderBy("day")
+    totals = calendar.join(daily, "day", "left").select(
+        "day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("opened", "overdue", "since")]
+    )
+    end = F.unix_micros(F.date_add("day", 1).cast("timestamp")).cast("decimal(20,0)")
+    age = (end * F.col("opened") - F.col("since")).cast("double") / F.col("opened") / 86_400e6
+    return totals.select(
+        "day",
+        F.col("opened").cast("long").alias("open_orders"),
+        F.col("overdue").cast("long").alias("overdue_orders"),
+        F.when(F.col("opened") > 0, age).alias("avg_age_days"),
+    )
+
+
 def price_outliers(clean_order_items: DataFrame, min_rows: int = 5) -> DataFrame:
     """Lines priced above 3x or below 1/3 of their product's median price.
 
@@ -220,12 +281,7 @@ def price_outliers(clean_order_items: DataFrame, min_rows: int = 5) -> DataFrame
     priced = clean_order_items.where(
         F.col("product_id").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price")
     )
-    medians = (
-        priced.groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.median("price").alias("product_median"))
-        .where(F.col("_n") >= min_rows)
-        .drop("_n")
-    )
+    medians = exact_median(priced, "product_id", "price", "product_median").where(F.col("rows") >= min_rows).drop("rows")
     rows = priced.join(medians, "product_id", "inner")
     return rows.where(
         (F.col("price") > 3 * F.col("product_median")) | (F.col("price") < F.col("product_median") / 3)

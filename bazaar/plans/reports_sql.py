@@ -365,3 +365,25 @@ FROM (SELECT customer_unique_id, min(purchased_at) AS first_purchase_at, max(pur
                - month(min(purchased_at)) + 1)::INT AS months_active
       FROM order_facts WHERE customer_unique_id IS NOT NULL AND purchased_at IS NOT NULL GROUP BY 1)
 """)
+
+SELLER_REVIEW_RESPONSE_SQL = over_warehouse("""
+WITH s AS (SELECT DISTINCT seller_id, order_id FROM silver_items WHERE seller_id IS NOT NULL),
+a AS (SELECT s.seller_id, CASE WHEN r.answered_at >= r.created_at THEN epoch_us(r.answered_at) - epoch_us(r.created_at) END / 3.6e9 AS h
+      FROM s JOIN silver_reviews r ON s.order_id = r.order_id WHERE r.created_at IS NOT NULL)
+SELECT k.seller_id, count(a.seller_id) AS reviews, count(*) FILTER (WHERE h <= 48) AS answered_within_two_days,
+       CASE WHEN count(a.seller_id) > 0 THEN count(*) FILTER (WHERE h <= 48) / count(a.seller_id) END AS share_within_two_days,
+       median(h) AS median_answer_hours
+FROM (SELECT DISTINCT seller_id FROM s) k LEFT JOIN a ON k.seller_id = a.seller_id GROUP BY 1
+""")
+
+OPEN_ORDERS_DAILY_SQL = over_warehouse("""
+WITH o AS (SELECT min(purchased_at) AS p, min(delivered_at) AS d, min(estimated_delivery_at) AS e
+    FROM silver_orders WHERE order_id IS NOT NULL GROUP BY order_id
+    HAVING min(purchased_at) IS NOT NULL
+       AND NOT coalesce(bool_or(lower(trim(status)) IN ('canceled', 'unavailable')), false)
+       AND NOT (coalesce(bool_or(lower(trim(status)) = 'delivered'), false) AND min(delivered_at) IS NULL)),
+days AS (SELECT unnest(generate_series(min(p)::DATE, max(p)::DATE, INTERVAL 1 DAY))::DATE AS day FROM o)
+SELECT day, count(p) AS open_orders, count(*) FILTER (WHERE e < day + INTERVAL 1 DAY) AS overdue_orders,
+       avg(epoch_us(day + INTERVAL 1 DAY) - epoch_us(p)) / 86400e6 AS avg_age_days
+FROM days LEFT JOIN o ON p < day + INTERVAL 1 DAY AND (d IS NULL OR d >= day + INTERVAL 1 DAY) GROUP BY 1
+""")

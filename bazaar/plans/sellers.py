@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.money import round_cents
 from bazaar.operators.dedupe import Order
 from bazaar.operators.geo import haversine_km
+from bazaar.operators.median import exact_median
 from bazaar.operators.ordered import scan_in_order
 from bazaar.plans.reports import order_month
 
@@ -191,3 +192,37 @@ def seller_shipping_sla(clean_order_items: DataFrame, clean_orders: DataFrame) -
         .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(late, True)).alias("late_lines"))
         .withColumn("late_share", F.col("late_lines") / F.col("lines"))
     )
+
+
+def seller_review_response(clean_order_items: DataFrame, clean_reviews: DataFrame, quick_hours: int = 48) -> DataFrame:
+    """Per seller: reviews of its orders, those answered within two days, and the median answer time.
+
+    A review counts once for every seller of its order. One without an answer,
+    or answered before it was written, has no answer time and lowers the share.
+    """
+    items = clean_order_items.where(F.col("seller_id").isNotNull())
+    orders = items.where(F.col("order_id").isNotNull()).select("seller_id", "order_id").distinct()
+    waited = F.unix_micros("answered_at") - F.unix_micros("created_at")
+    reviews = clean_reviews.where(F.col("created_at").isNotNull() & F.col("order_id").isNotNull()).select(
+        "order_id", F.when(waited >= 0, waited).alias("waited")
+    )
+    answers = orders.join(reviews, "order_id")
+    counts = answers.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(F.when(F.col("waited") <= quick_hours * 3_600_000_000, True)).alias("quick"),
+    )
+    medians = exact_median(answers.where("waited is not null"), "seller_id", "waited", "median")
+    share = F.when(F.col("reviews") > 0, F.col("quick") / F.col("reviews"))
+    return (
+        items.select("seller_id")
+        .distinct()
+        .join(counts, "seller_id", "left")
+        .join(medians, "seller_id", "left")
+        .select(
+            "seller_id",
+            F.coalesce("reviews", F.lit(0)).alias("reviews"),
+            F.coalesce("quick", F.lit(0)).alias("answered_within_two_days"),
+            share.alias("share_within_two_days"),
+            (F.col("median") / 3.6e9).alias("median_answer_hours"),
+        )
+    )

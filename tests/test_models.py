@@ -56,7 +56,7 @@ def test_late_delivery_model_ranks_held_out_orders(spark, mid_dir):
 
 def test_forecast_beats_no_sales_guess_on_held_out_weeks(spark, mid_dir):
     ctx = JobContext(spark, mid_dir)
-    daily = models.daily_category_items(ctx.items_with_products, ctx.orders)
+    daily = models.daily_category_items(ctx.items, ctx.products, ctx.orders)
     last = daily.agg(F.max("day")).first()[0]
     cut = F.date_sub(F.lit(last), 28)
     history = daily.where(F.col("day") <= cut)
@@ -67,3 +67,20 @@ def test_forecast_beats_no_sales_guess_on_held_out_weeks(spark, mid_dir):
     zero_err = joined.agg(F.avg(F.col("items") ** 2)).first()[0]
     assert forecast.select("category_name").distinct().count() == history.select("category_name").distinct().count()
     assert err < zero_err
+
+
+def test_person_owning_many_categories_gets_all_recommendations(spark):
+    owned = [("wide", f"c{i:02}") for i in range(22)] + [(f"p{i}", f"c{i % 30:02}") for i in range(60)]
+    found = models.category_recommendations(spark.createDataFrame(owned, "customer_unique_id string, category_name string"))
+    wide = [r.category_name for r in found.where("customer_unique_id = 'wide'").orderBy("rank").collect()]
+    assert wide == ["c22", "c23", "c24", "c25", "c26"]
+    assert found.groupBy("customer_unique_id").count().where("count <> 5").isEmpty()
+
+
+def test_quiet_category_keeps_a_forecast(spark):
+    days = spark.sql("select explode(sequence(date'2024-01-01', date'2024-06-30')) as day")
+    busy = days.selectExpr("'busy' as category_name", "day", "2L as items")
+    quiet = days.where("day < '2024-03-01'").selectExpr("'quiet' as category_name", "day", "1L as items")
+    forecast = models.category_demand_forecast(busy.unionAll(quiet))
+    low = {r[0]: r[1] for r in forecast.groupBy("category_name").agg(F.min("predicted_items")).collect()}
+    assert abs(low["busy"] - 2) < 1e-9 and 0 < low["quiet"] < 0.2

@@ -44,6 +44,8 @@ REPORTS = {
     "duplicate_rows_report": sql.DUPLICATE_ROWS_REPORT_SQL,
     "seller_shipping_sla": sql.SELLER_SHIPPING_SLA_SQL,
     "category_review_scores": sql.CATEGORY_REVIEW_SCORES_SQL,
+    "seller_review_response": sql.SELLER_REVIEW_RESPONSE_SQL,
+    "open_orders_daily": sql.OPEN_ORDERS_DAILY_SQL,
     "customer_lifetime_value": sql.CUSTOMER_LIFETIME_VALUE_SQL,
 }
 

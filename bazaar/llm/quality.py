@@ -68,6 +68,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"gram": some.astype(np.int32), "bad": counts[0][some], "good": counts[1][some]})
 
 
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, data, offsets in tx.blocks(batches):
+        grams, bounds = gram_sets(data, offsets)
+        sets = pa.ListArray.from_arrays(bounds.astype(np.int32), grams.astype(np.int32))
+        yield pa.record_batch({"place": rows.column("place"), "label": rows.column("label"), "grams": sets})
+
+
 def dual_descent(rows: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray, size: int, cost: float, passes: int, seed: int = 1) -> np.ndarray:
     """Weights of the L2-regularised hinge-loss model over sparse rows of unit length."""
     weights = np.zeros(size)
@@ -106,9 +113,8 @@ def learn_quality(labelled: DataFrame, text_column: str = "text", label_column:
 
     def fit(sample: pd.DataFrame) -> pd.DataFrame:
         sample = sample.sort_values(["place", "label"])
-        grams, bounds = gram_sets(*tx.text_bytes(pa.array(sample["text"], pa.large_string())))
-        grams = [grams[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        values = [_unit(ratio[own]) for own in grams]
+        grams = list(sample["grams"])
+        values = [_unit(ratio[own]).astype(np.float32) for own in grams]
         signs = np.where(sample["label"] == 1, 1.0, -1.0)
         spared = np.arange(len(signs)) % 4 == 3
         fitted = np.flatnonzero(~spared)
@@ -119,6 +125,8 @@ def learn_quality(labelled: DataFrame, text_column: str = "text", label_column:
 
     place = F.xxhash64("id")
     sample = rows.select(place.alias("place"), "label", "text").orderBy("place", "label").limit(fit_rows)
+    # Texts become gram sets block by block, so that the fit never holds their bytes.
+    sample = sample.mapInArrow(_grams, "place long, label int, grams array<int>")
     fitted = sample.groupBy().applyInPandas(fit, "weights binary, slope double, offset double").first()
     if fitted is None:
         return QualityModel(np.ones((2, 1 << BITS)), 0.0, 0.0)

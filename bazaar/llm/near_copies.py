@@ -7,10 +7,11 @@ documents together. A pair at the similarity threshold of 0.8 misses all
 bands with a probability below 1e-7. Every link is confirmed on the full sets.
 
 Documents with equal sets are merged first. Within a bucket, all members are
-compared with its smallest member; if the rest still fall into several
-components, more members take that role, eight times as many each time, until
-every pair was compared or lies in one component. Large groups of copies thus
-cost one comparison a member, and no link between components is lost.
+compared with its smallest member. Buckets whose members still fall into several
+components are cut into cells of bounded size: each pair of members meets in one
+cell, which compares signatures, confirms likely pairs on their full sets and
+returns only the links that join components. Rows thus grow with the members of a
+bucket, not with their pairs, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm import text as tx
@@ -28,6 +30,9 @@ from bazaar.llm.components import connected_components, stored
 
 FUNCTIONS = 64
 BAND = 4
+#: Documents and shingles that one half of a cell holds, about.
+CELL_ROWS = 1024
+CELL_SHINGLES = 1 << 20
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MASKS = _random.integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64)
@@ -128,7 +133,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     groups = filled.groupBy("set_a", "set_b").agg(F.min("id").alias("rep"))
     copies = filled.join(groups, ["set_a", "set_b"]).where("id <> rep").select(F.col("id").alias("a"), F.col("rep").alias("b"))
     distinct = filled.join(groups.withColumnRenamed("rep", "id"), ["set_a", "set_b", "id"])
-    links = _links(texts, distinct.select("id", "bands", "signature"), shingle_words, percent)
+    links = _links(texts, distinct.select("id", "n_shingles", "bands", "signature"), shingle_words, percent)
     components = connected_components(links.unionAll(copies)).withColumnRenamed("node", "id")
     component = F.coalesce("component", "id")
     return profiles.join(components, "id", "left").select(
@@ -142,7 +147,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 def _links(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Confirmed links ``(a, b)`` that connect the same documents as all links together."""
     signatures = sets.select("id", "signature")
-    members = sets.select("id", F.explode("bands").alias("bucket"))
+    members = sets.select("id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
     members = stored(members.join(buckets, "bucket"))
     # Whole sets of all documents that share a bucket, taken from the texts once.
@@ -150,30 +155,75 @@ def _links(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int)
     full = stored(texts.join(met, "id", "left_semi").mapInArrow(partial(_full_sets, width=shingle_words), "id long, shingles array<long>"))
     pairs = members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
     links = stored(_confirmed(pairs, signatures, full, percent))
-    members = members.where("n > 2 and id <> pivot").select("bucket", "id")
-    pivots = 1
-    while True:
-        component = connected_components(links).withColumnRenamed("node", "id")
-        members = members.join(component, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        open_buckets = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = stored(members.join(open_buckets, "bucket", "left_semi"))
-        if members.isEmpty():
-            return links
-        pivots *= 8
-        ranked = members.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("id")))
-        chosen = ranked.where(F.col("place") <= pivots).select("bucket", F.col("id").alias("a"), F.col("component").alias("of"), F.col("place").alias("at"))
-        pairs = ranked.join(chosen, "bucket").where("place > at and component <> of").select("a", F.col("id").alias("b"))
-        links = stored(links.unionAll(_confirmed(pairs, signatures, full, percent)))
-        members = stored(ranked.where(F.col("place") > pivots).select("bucket", "id"))
+    component = connected_components(links).withColumnRenamed("node", "id")
+    rest = members.where("n > 2 and id <> pivot").join(component, "id", "left")
+    rest = rest.select("bucket", "band", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+
+    def linked(cell: pa.Table) -> pa.Table:
+        return _cell_links(cell, percent)
+
+    cells = _cells(rest).join(signatures, "id").join(full, "id").groupBy("bucket", "low", "high")
+    return links.unionAll(stored(cells.applyInArrow(linked, "a long, b long")))
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """Members of buckets with several components, once for every cell ``(bucket, low, high)`` they belong to.
+
+    A bucket is dealt into parts of bounded size; a cell holds one part, or two
+    parts whose members are compared across.
+    """
+    parts = F.ceil(F.greatest(F.count("*") / CELL_ROWS, F.sum("n_shingles") / CELL_SHINGLES)).cast("int")
+    several = members.groupBy("bucket").agg(parts.alias("parts"), (F.min("component") < F.max("component")).alias("several")).where("several")
+    dealt = members.join(several.drop("several"), "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return met.select("bucket", "band", "id", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+
+def _cell_links(cell: pa.Table, percent: int) -> pa.Table:
+    """Links between different components of one cell, enough to join all that are linked in it."""
+    ids, parts, components = (cell.column(c).to_numpy() for c in ("id", "part", "component"))
+    across = cell.column("low")[0] != cell.column("high")[0]
+    earlier = cell.column("band")[0].as_py()
+    signatures = np.frombuffer(b"".join(cell.column("signature").to_pylist()), np.uint16).reshape(len(ids), -1)
+    values = pc.list_flatten(cell.column("shingles")).to_numpy().view(np.uint64)
+    sizes = pc.list_value_length(cell.column("shingles")).to_numpy().astype(np.int64)
+    firsts = np.cumsum(sizes) - sizes
+    components = components.copy()
+    links = []
+    for k in range(len(ids) - 1):
+        others = np.flatnonzero(components[k + 1 :] != components[k]) + k + 1
+        if across:
+            others = others[parts[others] != parts[k]]
+        others = others[100 * np.minimum(sizes[others], sizes[k]) >= percent * np.maximum(sizes[others], sizes[k])]
+        same = signatures[others] == signatures[k]
+        # Pairs that share an earlier band meet in that band's bucket.
+        before = same[:, : earlier * BAND].reshape(len(others), earlier, BAND).all(axis=2).any(axis=1)
+        others = others[(same.mean(axis=1) >= _least_agreement(percent)) & ~before]
+        if not len(others):
+            continue
+        own, n = values[firsts[k] : firsts[k] + sizes[k]], sizes[others]
+        starts = np.cumsum(n) - n
+        theirs = values[np.arange(n.sum()) + np.repeat(firsts[others] - starts, n)]
+        found = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        shared = np.add.reduceat(found, starts, dtype=np.int64)
+        for other in others[100 * shared >= percent * (sizes[k] + n - shared)]:
+            if components[other] != components[k]:
+                links.append((ids[k], ids[other]))
+                components[components == components[other]] = components[k]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _least_agreement(percent: int) -> float:
+    """Share of equal signature values six standard deviations below the threshold."""
+    share = percent / 100
+    return share - 6 * (share * (1 - share) / (2 * FUNCTIONS)) ** 0.5
 
 
 def _confirmed(pairs: DataFrame, signatures: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    # Six standard deviations below the threshold for a signature of this length.
-    share = percent / 100
-    least = share - 6 * (share * (1 - share) / (2 * FUNCTIONS)) ** 0.5
     left, right = (signatures.select(F.col("id").alias(c), F.col("signature").alias(f"sig_{c}")) for c in "ab")
-    likely = stored(pairs.distinct().join(left, "a").join(right, "b").mapInArrow(partial(_likely, least=least), "a long, b long"))
+    likely = stored(pairs.distinct().join(left, "a").join(right, "b").mapInArrow(partial(_likely, least=_least_agreement(percent)), "a long, b long"))
     left, right = (full.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared

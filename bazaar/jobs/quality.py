@@ -42,6 +42,17 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.order_value_violations(ctx.facts)
 
 
+def trusted_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store fact rows that pass every row rule as the trusted table; return the quarantined rest with their rules."""
+    ctx = JobContext(spark, data_dir)
+    bsession.checkpoint_dir(spark)
+    tested = quality.failed_rules(ctx.facts_checkpoint, ctx.customer_dimension).checkpoint()
+    ctx.lake.store(tested.where("failed_rules = ''").drop("failed_rules"), "gold", "trusted_order_facts")
+    failing = tested.where("failed_rules <> ''")
+    columns = ["order_id", "customer_unique_id", "status", "total_order_value", "failed_rules"]
+    return ctx.lake.store(failing.select(*columns), "quarantine", "order_facts")
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten rules over the fact, customer and product dimensions.
 

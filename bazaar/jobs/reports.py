@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar import session as bsession
 from bazaar.jobs.context import JobContext
-from bazaar.plans import customers, profiling, reports, sellers
+from bazaar.plans import customers, profiling, reports, seller_history, sellers
 from bazaar.sources.schemas import TABLE_NAMES
 
 
@@ -303,6 +303,12 @@ def seller_review_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.seller_review_response(ctx.items, ctx.reviews)
 
 
+def seller_history_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and order: earlier orders, deliveries and review scores as known when the order was placed."""
+    ctx = JobContext(spark, data_dir)
+    return seller_history.seller_history_at_purchase(ctx.orders, ctx.items, ctx.reviews)
+
+
 def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders bought but not delivered at the end of each day, with lateness and age."""
     ctx = JobContext(spark, data_dir)

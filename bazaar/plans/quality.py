@@ -30,6 +30,24 @@ def order_value_violations(facts: DataFrame) -> DataFrame:
     )
 
 
+def failed_rules(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """``facts`` with ``failed_rules``: the names of the row rules each row breaks, empty if none."""
+    repeated = checks.check_unique(facts, "order_id").select(F.col("value").alias("_repeated"))
+    known = customers.select(F.col("customer_unique_id").alias("_known")).where("_known is not null").distinct()
+    tested = facts.join(repeated, F.col("order_id") == F.col("_repeated"), "left")
+    tested = tested.join(known, F.col("customer_unique_id") == F.col("_known"), "left")
+    rules = {
+        "order_id_unique": F.col("_repeated").isNotNull(),
+        "order_id_not_null": F.col("order_id").isNull(),
+        "customer_not_null": F.col("customer_unique_id").isNull(),
+        "customer_known": F.col("customer_unique_id").isNotNull() & F.col("_known").isNull(),
+        "status_accepted": ~F.col("status").isin(ACCEPTED_STATUSES),
+        "order_value_not_negative": ~checks.non_negative(F.col("total_order_value")),
+    }
+    names = F.concat_ws(",", *(F.when(broken, F.lit(name)) for name, broken in rules.items()))
+    return tested.select(*facts.columns, names.alias("failed_rules"))
+
+
 def _count_rows(df: DataFrame, model: str, column: str, rule: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
         F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), "failures"

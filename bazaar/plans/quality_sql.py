@@ -54,3 +54,16 @@ SELECT model, column_name, rule, failures, failures = 0 AS passed FROM (
          (SELECT count(*) FROM product_dimension WHERE product_id IS NULL)
 )
 """)
+
+TRUSTED_ORDER_FACTS_SQL = over_warehouse(f"""
+SELECT * FROM (SELECT order_id, customer_unique_id, status, total_order_value, concat_ws(',',
+    CASE WHEN order_id IN (SELECT order_id FROM order_facts WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+         THEN 'order_id_unique' END,
+    CASE WHEN order_id IS NULL THEN 'order_id_not_null' END,
+    CASE WHEN customer_unique_id IS NULL THEN 'customer_not_null' END,
+    CASE WHEN customer_unique_id IS NOT NULL AND NOT EXISTS
+         (SELECT 1 FROM customer_dimension d WHERE d.customer_unique_id = f.customer_unique_id) THEN 'customer_known' END,
+    CASE WHEN status NOT IN ({_ACCEPTED}) THEN 'status_accepted' END,
+    CASE WHEN total_order_value < 0 OR isnan(total_order_value) THEN 'order_value_not_negative' END) AS failed_rules
+FROM order_facts f) WHERE failed_rules <> ''
+""")

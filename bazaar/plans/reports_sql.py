@@ -387,3 +387,18 @@ SELECT day, count(p) AS open_orders, count(*) FILTER (WHERE e < day + INTERVAL 1
        avg(epoch_us(day + INTERVAL 1 DAY) - epoch_us(p)) / 86400e6 AS avg_age_days
 FROM days LEFT JOIN o ON p < day + INTERVAL 1 DAY AND (d IS NULL OR d >= day + INTERVAL 1 DAY) GROUP BY 1
 """)
+
+SELLER_HISTORY_AT_PURCHASE_SQL = over_warehouse("""
+WITH o AS (SELECT order_id, min(purchased_at) AS p, min(delivered_at) AS d, min(estimated_delivery_at) AS e
+    FROM silver_orders WHERE order_id IS NOT NULL GROUP BY 1 HAVING min(purchased_at) IS NOT NULL),
+s AS (SELECT DISTINCT seller_id, order_id, p, d, e FROM silver_items JOIN o USING (order_id) WHERE seller_id IS NOT NULL),
+r AS (SELECT a.seller_id, a.order_id, count(*) AS n, avg(v.score) AS score
+    FROM s a JOIN s b ON a.seller_id = b.seller_id AND b.p < a.p JOIN silver_reviews v ON v.order_id = b.order_id
+    WHERE v.created_at < a.p AND v.score IS NOT NULL GROUP BY 1, 2)
+SELECT a.seller_id, a.order_id, a.p AS purchased_at, count(b.order_id) AS prior_orders,
+       count(*) FILTER (WHERE b.d < a.p) AS prior_delivered,
+       count(*) FILTER (WHERE b.d < a.p AND b.d > b.e) AS prior_late,
+       coalesce(any_value(r.n), 0) AS prior_reviews, any_value(r.score) AS prior_avg_score
+FROM s a LEFT JOIN s b ON a.seller_id = b.seller_id AND b.p < a.p
+LEFT JOIN r ON r.seller_id = a.seller_id AND r.order_id = a.order_id GROUP BY 1, 2, 3
+""")

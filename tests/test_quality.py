@@ -16,6 +16,7 @@ CHECKS = {
     "check_relationship": sql.CHECK_RELATIONSHIP_SQL,
     "check_accepted_values": sql.CHECK_ACCEPTED_VALUES_SQL,
     "check_expression": sql.CHECK_EXPRESSION_SQL,
+    "trusted_order_facts": sql.TRUSTED_ORDER_FACTS_SQL,
     "quality_report": sql.QUALITY_REPORT_SQL,
 }
 

@@ -45,6 +45,7 @@ REPORTS = {
     "seller_shipping_sla": sql.SELLER_SHIPPING_SLA_SQL,
     "category_review_scores": sql.CATEGORY_REVIEW_SCORES_SQL,
     "seller_review_response": sql.SELLER_REVIEW_RESPONSE_SQL,
+    "seller_history_at_purchase": sql.SELLER_HISTORY_AT_PURCHASE_SQL,
     "open_orders_daily": sql.OPEN_ORDERS_DAILY_SQL,
     "customer_lifetime_value": sql.CUSTOMER_LIFETIME_VALUE_SQL,
 }

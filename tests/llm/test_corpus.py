@@ -28,6 +28,25 @@ def test_near_copies_link_and_odd_rows(spark):
     assert found == {5: 2, 2: 2, 9: 3, 3: 3, 7: 7, 8: 8, None: None, 4: 4}
 
 
+def test_large_families_keep_every_link(spark, monkeypatch):
+    """Edited copies of one text, some linked only through others, in cells of a few rows."""
+    monkeypatch.setattr("bazaar.llm.near_copies.CELL_ROWS", 16)
+    random = np.random.default_rng(3)
+    sets, rows = [], []
+    for k in range(90):
+        words = [f"x{k}_{i}" if random.random() < random.choice([0.01, 0.03, 0.08]) else f"w{i}" for i in range(100)]
+        rows.append((k, " ".join(words)))
+        sets.append({tuple(words[i : i + 4]) for i in range(97)})
+    expected = list(range(90))
+    for a in range(90):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if x == high else x for x in expected]
+    assert 1 < len(set(expected)) < 90
+    assert {r.doc_id: r.component_id for r in near_copies(docs(spark, rows)).collect()} == dict(enumerate(expected))
+
+
 def test_benchmark_words(spark):
     bench = spark.createDataFrame([(1, " ".join(WORDS[:12])), (2, "Only three words"), (3, None)], "item_id long, text string")
     rows = [(1, "x " + " ".join(WORDS[:12]) + " y"), (2, "has only three WORDS, yes"), (3, None), (4, " ".join(WORDS[:9]))]

@@ -12,6 +12,7 @@ import numpy as np
 END = 0
 
 Weights = dict[str, np.ndarray]
+Gradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
 
 
 def new_weights(counts: np.ndarray, members: int, hidden: int, seed: int = 3) -> Weights:
@@ -49,6 +50,13 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    logits -= logits.max(axis=1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=1, keepdims=True)
+    return logits
+
+
 def _by_class(targets: np.ndarray, members: int) -> list[tuple[int, np.ndarray]]:
     classes = targets // members
     order = np.argsort(classes, kind="stable")
@@ -99,10 +107,11 @@ def score_texts(weights: Weights, texts: np.ndarray, bounds: np.ndarray, window:
     return found
 
 
-def _gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray, state: np.ndarray) -> tuple[Weights, np.ndarray]:
+def _gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray, state: np.ndarray) -> tuple[Gradients, np.ndarray]:
     """Gradients of the mean loss over one window of steps x texts, and the state behind it.
 
-    A state is cleared before each text; the gradient ends at the window's edge.
+    A state is cleared before each text; the gradient ends at the window's edge. Each gradient
+    comes with the places of its array that it belongs to: those of the symbols that occur.
     """
     steps, texts = inputs.shape
     h = state.shape[1]
@@ -114,22 +123,27 @@ def _gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray, counte
         trace.append((state, *after[1:]))
         trace[-1] += (after[0],)
         state = after[0]
-    grown = {name: np.zeros_like(array) for name, array in weights.items()}
     states, flat = np.concatenate([x[-1] for x in trace]), targets.ravel()
     scale = (counted.ravel() / max(counted.sum(), 1)).astype(np.float32)[:, None]
-    wrong = np.exp(_log_softmax(states @ weights["class"] + weights["class_bias"]))
+    wrong = _softmax(states @ weights["class"] + weights["class_bias"])
     wrong[np.arange(len(flat)), flat // members] -= 1
     wrong *= scale
-    grown["class"], grown["class_bias"] = states.T @ wrong, wrong.sum(axis=0)
+    everywhere = slice(None)
+    grown = {"class": (everywhere, states.T @ wrong), "class_bias": (everywhere, wrong.sum(axis=0))}
     back = wrong @ weights["class"].T
-    for own, rows in _by_class(flat, members):
-        wrong = np.exp(_log_softmax(states[rows] @ weights["member"][own] + weights["member_bias"][own]))
+    by_class = _by_class(flat, members)
+    met = np.array([own for own, _ in by_class])
+    member, member_bias = np.empty((len(met), h, members), np.float32), np.empty((len(met), members), np.float32)
+    for k, (own, rows) in enumerate(by_class):
+        before = states[rows]
+        wrong = _softmax(before @ weights["member"][own] + weights["member_bias"][own])
         wrong[np.arange(len(rows)), flat[rows] % members] -= 1
         wrong *= scale[rows]
-        grown["member"][own], grown["member_bias"][own] = states[rows].T @ wrong, wrong.sum(axis=0)
+        member[k], member_bias[k] = before.T @ wrong, wrong.sum(axis=0)
         back[rows] += wrong @ weights["member"][own].T
+    grown |= {"member": (met, member), "member_bias": (met, member_bias)}
     back = back.reshape(steps, texts, h)
-    later, read = np.zeros((texts, h), np.float32), []
+    later, read, carrying = np.zeros((texts, h), np.float32), [], np.zeros_like(weights["state"])
     for t in reversed(range(steps)):
         before, keep, reset, fresh, carried, _ = trace[t]
         later = later + back[t]
@@ -139,37 +153,48 @@ def _gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray, counte
         given = np.concatenate([d_keep, d_reset, d_fresh], axis=1)
         through = np.concatenate([d_keep, d_reset, d_fresh * reset], axis=1)
         read.append(given)
-        grown["state"] += before.T @ through
+        carrying += before.T @ through
         later = (later * keep + through @ weights["state"].T) * (inputs[t] != END)[:, None]
     order = np.argsort(inputs[::-1].ravel(), kind="stable")
     found, firsts = np.unique(inputs[::-1].ravel()[order], return_index=True)
-    grown["input"][found] = np.add.reduceat(np.concatenate(read)[order], firsts)
+    grown |= {"state": (everywhere, carrying), "input": (found, np.add.reduceat(np.concatenate(read)[order], firsts))}
     return grown, state
 
 
-def train(weights: Weights, symbols: np.ndarray, counted: np.ndarray, rate: float, texts: int = 64, window: int = 16) -> Weights:
-    """One pass over a stream of texts by truncated backpropagation; ``counted`` marks the symbols to predict.
-
-    The stream is cut into ``texts`` rows that advance side by side, with Adam steps.
-    """
-    columns = max(-(-len(symbols) // texts), 1)
-    padded = np.full(texts * columns, END)
-    padded[: len(symbols)] = symbols
-    marks = np.zeros(texts * columns)
-    marks[: len(symbols)] = counted
-    targets, marks = padded.reshape(texts, columns).T, marks.reshape(texts, columns).T
-    inputs = np.vstack([np.full((1, texts), END), targets[:-1]])
-    state = np.zeros((texts, weights["state"].shape[0]), np.float32)
-    mean = {name: np.zeros_like(array) for name, array in weights.items()}
-    square = {name: np.zeros_like(array) for name, array in weights.items()}
-    for turn, begin in enumerate(range(0, columns, window), 1):
-        part = slice(begin, begin + window)
-        grown, state = _gradients(weights, inputs[part], targets[part], marks[part], state)
-        norm = np.sqrt(sum(float((g**2).sum()) for g in grown.values()))
-        for name, gradient in grown.items():
-            gradient *= min(1.0, 1.0 / max(norm, 1e-9))
-            mean[name] += 0.1 * (gradient - mean[name])
-            square[name] += 0.01 * (gradient**2 - square[name])
-            step = (mean[name] / (1 - 0.9**turn)) / (np.sqrt(square[name] / (1 - 0.99**turn)) + 1e-6)
-            weights[name] = weights[name] - np.float32(rate) * step
-    return weights
+class Learner:
+    """Weights that learn from streams of texts by truncated backpropagation with Adam steps."""
+
+    def __init__(self, weights: Weights, rate: float) -> None:
+        self.weights = {name: array.copy() for name, array in weights.items()}
+        self._mean = {name: np.zeros_like(array) for name, array in weights.items()}
+        self._square = {name: np.zeros_like(array) for name, array in weights.items()}
+        self._rate, self._turn = rate, 0
+
+    def read(self, symbols: np.ndarray, window: int = 16) -> None:
+        """One pass over a stream of whole texts, cut into rows that advance side by side."""
+        texts = min(max(len(symbols) // 256, 64), 512)
+        columns = max(-(-len(symbols) // texts), 1)
+        padded = np.full(texts * columns, END, np.int32)
+        padded[: len(symbols)] = symbols
+        counted = np.arange(texts * columns) < len(symbols)
+        # A row may begin inside a text: its first symbol is only read.
+        counted[columns::columns] &= padded[columns - 1 : -1 : columns] == END
+        targets, counted = padded.reshape(texts, columns).T, counted.reshape(texts, columns).T
+        inputs = np.vstack([np.full((1, texts), END, np.int32), targets[:-1]])
+        state = np.zeros((texts, self.weights["state"].shape[0]), np.float32)
+        for begin in range(0, columns, window):
+            part = slice(begin, begin + window)
+            grown, state = _gradients(self.weights, inputs[part], targets[part], counted[part], state)
+            self._step(grown)
+
+    def _step(self, grown: Gradients) -> None:
+        self._turn += 1
+        norm = np.sqrt(sum(float(np.vdot(g, g)) for _, g in grown.values()))
+        late, steady = 1 - 0.9**self._turn, 1 - 0.99**self._turn
+        for name, (at, gradient) in grown.items():
+            gradient *= np.float32(min(1.0, 1.0 / max(norm, 1e-9)))
+            mean, square = self._mean[name][at], self._square[name][at]
+            mean += np.float32(0.1) * (gradient - mean)
+            square += np.float32(0.01) * (gradient * gradient - square)
+            self._mean[name][at], self._square[name][at] = mean, square
+            self.weights[name][at] -= np.float32(self._rate / late) * mean / (np.sqrt(square * np.float32(1 / steady)) + np.float32(1e-6))

@@ -2,14 +2,13 @@
 
 The commonest words have symbols of their own in the network; it predicts all
 others as one symbol, and their counts share out its probability. Word counts cover all
-training documents. The network learns from a stretch of every training document
-that holds a fixed share of its words: tasks train side by side from the same weights on
-the documents they hold, and their weights are averaged after each round.
+training documents, and the network reads each of them once, from beginning to end. The
+documents are dealt to a few rounds: in each, tasks train side by side from the same
+weights on the documents they hold, and their weights are averaged afterwards.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,6 +30,10 @@ OTHER = 1
 HELD_WORDS = 1 << 18
 #: Symbols of the texts that a task scores side by side, about.
 SIDE_BY_SIDE = 4 << 20
+#: Symbols that a task learns from at once, about.
+STREAM = 1 << 20
+#: Weights are averaged in slices of so many numbers.
+SLICE = 1 << 16
 _BLOCK = 4 << 20
 
 
@@ -83,41 +86,40 @@ def _symbols(hashed: np.ndarray, rows: np.ndarray, table: WordTable) -> tuple[np
     return found, bounds
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], table: WordTable, share: int) -> Iterator[pa.RecordBatch]:
-    """One of ``share`` equal parts of every document, as symbols; the first of a later part is only read."""
-    for rows, data, offsets in tx.blocks(batches, limit=_BLOCK):
-        symbols, bounds = _symbols(*_tokens(data, offsets), table)
-        part = rows.column("part").to_numpy()
-        n = np.diff(bounds)
-        size = np.maximum(-(-n // share), np.minimum(n, 32))
-        start = np.minimum(part * size, n - size)
-        stretches = [symbols[a : a + m].astype(np.int32) for a, m in zip((bounds[:-1] + start).tolist(), size.tolist())]
-        yield pa.record_batch({"symbols": pa.array(stretches, pa.list_(pa.int32())), "whole": pa.array(start == 0)})
-
-
-def _train(batches: Iterator[pa.RecordBatch], weights: recurrent.Weights, rate: float) -> Iterator[pa.RecordBatch]:
-    symbols, counted = [], []
-    for batch in batches:
-        lists = batch.column("symbols")
-        own = lists.flatten().to_numpy()
-        marks = np.ones(len(own))
-        firsts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
-        marks[firsts[~batch.column("whole").to_numpy(zero_copy_only=False)]] = 0
-        symbols.append(own)
-        counted.append(marks)
-    if symbols:
-        stream = np.concatenate(symbols).astype(np.int64)
-        trained = recurrent.train(weights, stream, np.concatenate(counted), rate)
-        yield pa.record_batch({"place": pa.array([len(stream) % 64], pa.int32()), "tokens": pa.array([len(stream)], pa.int64()), "weights": pa.array([pickle.dumps(trained)], pa.binary())})
+def _streams(batches: Iterator[pa.RecordBatch], table: WordTable) -> Iterator[np.ndarray]:
+    """Symbols of all texts, each whole, in streams of bounded size; a longer text is not cut."""
+    held: list[np.ndarray] = []
+    for _, data, offsets in tx.blocks(batches, limit=_BLOCK):
+        held.append(_symbols(*_tokens(data, offsets), table)[0].astype(np.int32))
+        if sum(map(len, held)) >= STREAM:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
+
+
+def _train(batches: Iterator[pa.RecordBatch], table: WordTable, weights: recurrent.Weights, rate: float) -> Iterator[pa.RecordBatch]:
+    """The weights after all texts of a task, in slices."""
+    learner, tokens = recurrent.Learner(weights, rate), 0
+    for stream in _streams(batches, table):
+        learner.read(stream)
+        tokens += len(stream)
+    if tokens:
+        flat = np.concatenate([array.ravel() for array in learner.weights.values()])
+        slices = [flat[a : a + SLICE].tobytes() for a in range(0, len(flat), SLICE)]
+        yield pa.record_batch({"slice": pa.array(range(len(slices)), pa.int32()), "tokens": pa.array([tokens] * len(slices), pa.int64()), "numbers": pa.array(slices, pa.binary())})
 
 
 def _average(parts: pd.DataFrame) -> pd.DataFrame:
-    total = parts["tokens"].sum()
-    mean: recurrent.Weights = {}
-    for tokens, weights in zip(parts["tokens"], parts["weights"]):
-        for name, array in pickle.loads(weights).items():
-            mean[name] = mean.get(name, 0) + array * np.float32(tokens / total)
-    return pd.DataFrame({"tokens": [total], "weights": [pickle.dumps(mean)]})
+    shares = parts["tokens"] / parts["tokens"].sum()
+    mean = sum(np.frombuffer(numbers, np.float32) * np.float32(share) for share, numbers in zip(shares, parts["numbers"]))
+    return pd.DataFrame({"slice": parts["slice"].iloc[:1], "numbers": [mean.tobytes()]})
+
+
+def _joined(slices: pd.DataFrame, like: recurrent.Weights) -> recurrent.Weights:
+    flat = np.frombuffer(b"".join(slices.sort_values("slice")["numbers"]), np.float32)
+    ends = np.cumsum([array.size for array in like.values()])
+    return {name: part.reshape(array.shape) for (name, array), part in zip(like.items(), np.split(flat, ends[:-1]))}
 
 
 def _score(batches: Iterator[pa.RecordBatch], table: WordTable, weights: recurrent.Weights) -> Iterator[pa.RecordBatch]:
@@ -145,8 +147,8 @@ def _score(batches: Iterator[pa.RecordBatch], table: WordTable, weights: recurre
         columns = {
             "n_tokens": np.diff(bounds),
             "held_known": np.bincount(owner, known, rows.num_rows).astype(np.int64),
-            "held_logs": np.bincount(owner, own, rows.num_rows),
-            "other_logs": np.bincount(owner[other], own[other], rows.num_rows),
+            "held_logs": np.bincount(owner, own, rows.num_rows).astype(np.float64),
+            "other_logs": np.bincount(owner[other], own[other], rows.num_rows).astype(np.float64),
             "n_other": np.bincount(np.repeat(np.arange(rows.num_rows), np.diff(bounds)), symbols == OTHER, rows.num_rows).astype(np.int64),
             "rare": pa.ListArray.from_arrays(lists, hashed[rare].view(np.int64)),
         }
@@ -163,14 +165,14 @@ def _score(batches: Iterator[pa.RecordBatch], table: WordTable, weights: recurre
 _SCORED = "n_tokens long, held_known long, held_logs double, other_logs double, n_other long, rare array<bigint>, network double"
 
 
-def score_documents(docs: DataFrame, trains: str, id_column: str = "doc_id", text_column: str = "text", share: int = 16, rounds: int = 2, rate: float = 0.01) -> DataFrame:
+def score_documents(docs: DataFrame, trains: str, id_column: str = "doc_id", text_column: str = "text", rounds: int = 3, rate: float = 0.01) -> DataFrame:
     """Log likelihood of every document under a model of those for which the column ``trains`` is true.
 
     Returns ``id_column, trains, n_tokens, n_known, train_tokens, base_score, score``.
     Tokens are words between blanks with A to Z in lower case, and one end for each text; a null text
     is empty. ``n_known`` counts tokens seen in training, ``base_score`` is the
     log10 likelihood by word counts with one added, ``score`` that of the network.
-    ``share`` sets how much of each document the network learns from. Repeated rows
+    Training documents are dealt to ``rounds`` by their text. Repeated rows
     count as often as they occur; without any training document all words are unknown.
     """
     context = docs.sparkSession.sparkContext
@@ -193,13 +195,13 @@ def score_documents(docs: DataFrame, trains: str, id_column: str = "doc_id", tex
     table = context.broadcast(WordTable(held["hash"].to_numpy(), held["n"].to_numpy(np.int64), held["symbol"].to_numpy(np.int64)))
 
     weights = recurrent.new_weights(frequency, MEMBERS, HIDDEN)
-    part = F.pmod(F.xxhash64("text"), F.lit(share)).alias("part")
-    stretches = stored(learning.select("text", part).mapInArrow(lambda batches: _stretches(batches, table.value, share), "symbols array<int>, whole boolean"))
     for turn in range(rounds):
-        trained = stretches.mapInArrow(lambda batches, start=weights, rate=rate / (turn + 1): _train(batches, start, rate), "place int, tokens long, weights binary")
-        means = trained.groupBy("place").applyInPandas(_average, "tokens long, weights binary").toPandas()
-        if len(means):
-            weights = pickle.loads(_average(means)["weights"][0])
+        own = learning.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn).select("text")
+        start = context.broadcast(weights)
+        trained = own.mapInArrow(lambda batches, start=start, rate=rate / (turn + 1): _train(batches, table.value, start.value, rate), "slice int, tokens long, numbers binary")
+        slices = trained.groupBy("slice").applyInPandas(_average, "slice int, numbers binary").toPandas()
+        if len(slices):
+            weights = _joined(slices, weights)
 
     network = context.broadcast(weights)
     scored = texts.mapInArrow(lambda batches: _score(batches, table.value, network.value), f"id {dict(texts.dtypes)['id']}, trains boolean, {_SCORED}")

@@ -12,6 +12,7 @@ from bazaar.llm.mixing import mix_sources
 from bazaar.llm.near_copies import near_copies
 from bazaar.llm.neighbours import nearest_vectors
 from bazaar.llm.repeats import CollectionTransform, remove_repeats
+from bazaar.llm.scoring import score_documents
 from bazaar.llm.shards import assign_shards, jump_hash
 
 WORDS = [f"w{k}" for k in range(60)]
@@ -99,3 +100,11 @@ def test_nearest_vectors(spark):
     found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 7, k=3).orderBy("rank").collect()
     distances = np.sqrt(((points - points[7]) ** 2).sum(axis=1))
     assert [r.vec_id for r in found] == np.argsort(distances)[1:4].tolist()
+
+
+def test_network_learns_every_part_of_a_text(spark):
+    """Sixteen parts, each with its own words in a fixed order: the network foretells the order in all of them."""
+    parts = [" ".join([f"p{k}w{i}" for i in range(6)] * 10) for k in range(16)]
+    rows = [(k, " ".join(parts), True) for k in range(400)] + [(1000 + k, part, False) for k, part in enumerate(parts)]
+    scored = score_documents(spark.createDataFrame(rows, "doc_id long, text string, trains boolean"), "trains").where("not trains").collect()
+    assert len(scored) == 16 and all(r.score > 0.8 * r.base_score for r in scored), sorted(r.score / r.base_score for r in scored)

@@ -45,9 +45,11 @@ def advance(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> tuple[np
     return fresh + keep * (state - fresh), keep, reset, fresh, carried[:, 2 * h :]
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of the softmax at one chosen place of each row."""
+    logits -= logits.max(axis=1, keepdims=True)
+    own = logits[np.arange(len(chosen)), chosen]
+    return own - np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -67,10 +69,9 @@ def _by_class(targets: np.ndarray, members: int) -> list[tuple[int, np.ndarray]]
 def log_likelihood(weights: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log probability of each target after its state."""
     members = weights["member"].shape[2]
-    found = _log_softmax(states @ weights["class"] + weights["class_bias"])[np.arange(len(targets)), targets // members]
+    found = _log_share(states @ weights["class"] + weights["class_bias"], targets // members)
     for own, rows in _by_class(targets, members):
-        logits = _log_softmax(states[rows] @ weights["member"][own] + weights["member_bias"][own])
-        found[rows] += logits[np.arange(len(rows)), targets[rows] % members]
+        found[rows] += _log_share(states[rows] @ weights["member"][own] + weights["member_bias"][own], targets[rows] % members)
     return found
 
 

@@ -1,7 +1,8 @@
 """Log likelihood of whole documents under a recurrent language model.
 
-The commonest words have symbols of their own in the network; it predicts all
-others as one symbol, and their counts share out its probability. Word counts cover all
+The commonest words, which make up a fixed share of the training text, have symbols
+of their own in the network; it predicts all others as one symbol, and their
+counts share out its probability. Word counts cover all
 training documents, and the network reads each of them once, from beginning to end. The
 documents are dealt to a few rounds: in each, tasks train side by side from the same
 weights on the documents they hold, and their weights are averaged afterwards.
@@ -9,6 +10,7 @@ weights on the documents they hold, and their weights are averaged afterwards.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,11 +24,13 @@ from bazaar.llm import recurrent
 from bazaar.llm import text as tx
 from bazaar.llm.components import stored
 
-CLASSES = 32
-MEMBERS = 32
+#: Share of all training words that the network tells apart; how many words that takes grows with the corpus.
+COVERED = 0.8
+#: Words that the network tells apart in any case.
+LEAST_WORDS = 1022
 HIDDEN = 24
 OTHER = 1
-#: Words whose counts every task holds; the counts of rarer words are joined.
+#: Words whose counts every task holds, unless the network has more; the counts of rarer words are joined.
 HELD_WORDS = 1 << 18
 #: Symbols of the texts that a task scores side by side, about.
 SIDE_BY_SIDE = 4 << 20
@@ -76,6 +80,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
+def network_words(n: np.ndarray, words: np.ndarray) -> tuple[int, int]:
+    """How many of the commonest words the network tells apart, and the lowest count among them.
+
+    ``words`` words occur ``n`` times each; the highest ``n`` comes first.
+    """
+    if not len(n):
+        return 0, 1
+    wanted, before, kinds = COVERED * (n * words).sum(), np.cumsum(n * words) - n * words, np.cumsum(words)
+    last = np.flatnonzero(before < wanted)[-1]
+    covering = kinds[last] - words[last] + int(np.ceil((wanted - before[last]) / n[last]))
+    size = min(max(int(covering), LEAST_WORDS), int(kinds[-1]))
+    return size, int(n[np.searchsorted(kinds, size)])
+
+
 def _symbols(hashed: np.ndarray, rows: np.ndarray, table: WordTable) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of all words with an end after each text, and the n + 1 offsets of the texts."""
     at, known = table.find(hashed)
@@ -99,27 +117,27 @@ def _streams(batches: Iterator[pa.RecordBatch], table: WordTable) -> Iterator[np
 
 
 def _train(batches: Iterator[pa.RecordBatch], table: WordTable, weights: recurrent.Weights, rate: float) -> Iterator[pa.RecordBatch]:
-    """The weights after all texts of a task, in slices."""
+    """What all texts of a task change in the weights, in slices; half precision is enough for a change."""
     learner, tokens = recurrent.Learner(weights, rate), 0
     for stream in _streams(batches, table):
         learner.read(stream)
         tokens += len(stream)
     if tokens:
-        flat = np.concatenate([array.ravel() for array in learner.weights.values()])
+        flat = np.concatenate([(array - weights[name]).ravel() for name, array in learner.weights.items()]).astype(np.float16)
         slices = [flat[a : a + SLICE].tobytes() for a in range(0, len(flat), SLICE)]
         yield pa.record_batch({"slice": pa.array(range(len(slices)), pa.int32()), "tokens": pa.array([tokens] * len(slices), pa.int64()), "numbers": pa.array(slices, pa.binary())})
 
 
 def _average(parts: pd.DataFrame) -> pd.DataFrame:
     shares = parts["tokens"] / parts["tokens"].sum()
-    mean = sum(np.frombuffer(numbers, np.float32) * np.float32(share) for share, numbers in zip(shares, parts["numbers"]))
+    mean = sum(np.frombuffer(numbers, np.float16) * np.float32(share) for share, numbers in zip(shares, parts["numbers"]))
     return pd.DataFrame({"slice": parts["slice"].iloc[:1], "numbers": [mean.tobytes()]})
 
 
-def _joined(slices: pd.DataFrame, like: recurrent.Weights) -> recurrent.Weights:
+def _changed(weights: recurrent.Weights, slices: pd.DataFrame) -> recurrent.Weights:
     flat = np.frombuffer(b"".join(slices.sort_values("slice")["numbers"]), np.float32)
-    ends = np.cumsum([array.size for array in like.values()])
-    return {name: part.reshape(array.shape) for (name, array), part in zip(like.items(), np.split(flat, ends[:-1]))}
+    ends = np.cumsum([array.size for array in weights.values()])
+    return {name: array + part.reshape(array.shape) for (name, array), part in zip(weights.items(), np.split(flat, ends[:-1]))}
 
 
 def _score(batches: Iterator[pa.RecordBatch], table: WordTable, weights: recurrent.Weights) -> Iterator[pa.RecordBatch]:
@@ -154,7 +172,7 @@ def _score(batches: Iterator[pa.RecordBatch], table: WordTable, weights: recurre
         }
         names = [name for name in rows.schema.names if name != "text"]
         summed = pa.RecordBatch.from_arrays([*(rows.column(name) for name in names), *map(pa.array, columns.values())], names=[*names, *columns])
-        held.append((summed, symbols.astype(np.int16), bounds))
+        held.append((summed, symbols.astype(np.int32), bounds))
         if sum(len(symbols) for _, symbols, _ in held) >= SIDE_BY_SIDE:
             yield from flush()
             held = []
@@ -180,28 +198,32 @@ def score_documents(docs: DataFrame, trains: str, id_column: str = "doc_id", tex
     learning = texts.where("trains")
     counts = stored(learning.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     kinds, words, ends = *counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first(), learning.count()
-    # The commonest words: all that occur often enough to be among so many.
     often = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    size, least = network_words(often["n"].to_numpy(np.int64), often["words"].to_numpy(np.int64))
+    # The commonest words: all that occur often enough to be among so many.
     often = often[often["words"].cumsum() <= HELD_WORDS]["n"]
-    held = counts.where(F.col("n") >= int(often.min() if len(often) else 1 << 62)).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    held["symbol"] = np.where(np.arange(len(held)) < CLASSES * MEMBERS - 2, np.arange(len(held)) + 2, OTHER)
+    least = min(least, int(often.min()) if len(often) else least)
+    held = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    held["symbol"] = np.where(np.arange(len(held)) < size, np.arange(len(held)) + 2, OTHER)
     own = held[held["symbol"] != OTHER]
     other_words, other_kinds = int(words - own["n"].sum()), int(kinds - len(own))
-    frequency = np.zeros(CLASSES * MEMBERS)
+    classes = math.ceil(math.sqrt((size + 2) / 2))
+    members = -(-(size + 2) // classes)
+    frequency = np.zeros(classes * members)
     frequency[own["symbol"]] = own["n"]
     frequency[[recurrent.END, OTHER]] = ends, other_words
     held["hash"] = held["word"].to_numpy(np.int64).view(np.uint64)
     held = held.sort_values("hash")
     table = context.broadcast(WordTable(held["hash"].to_numpy(), held["n"].to_numpy(np.int64), held["symbol"].to_numpy(np.int64)))
 
-    weights = recurrent.new_weights(frequency, MEMBERS, HIDDEN)
+    weights = recurrent.new_weights(frequency, members, HIDDEN)
     for turn in range(rounds):
         own = learning.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn).select("text")
         start = context.broadcast(weights)
         trained = own.mapInArrow(lambda batches, start=start, rate=rate / (turn + 1): _train(batches, table.value, start.value, rate), "slice int, tokens long, numbers binary")
         slices = trained.groupBy("slice").applyInPandas(_average, "slice int, numbers binary").toPandas()
         if len(slices):
-            weights = _joined(slices, weights)
+            weights = _changed(weights, slices)
 
     network = context.broadcast(weights)
     scored = texts.mapInArrow(lambda batches: _score(batches, table.value, network.value), f"id {dict(texts.dtypes)['id']}, trains boolean, {_SCORED}")

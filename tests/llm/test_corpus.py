@@ -108,3 +108,12 @@ def test_network_learns_every_part_of_a_text(spark):
     rows = [(k, " ".join(parts), True) for k in range(400)] + [(1000 + k, part, False) for k, part in enumerate(parts)]
     scored = score_documents(spark.createDataFrame(rows, "doc_id long, text string, trains boolean"), "trains").where("not trains").collect()
     assert len(scored) == 16 and all(r.score > 0.8 * r.base_score for r in scored), sorted(r.score / r.base_score for r in scored)
+
+
+def test_network_tells_most_words_apart(spark):
+    """Four subjects with 800 equally common words each: a text keeps to its subject, which makes its words four times as likely."""
+    random = np.random.default_rng(4)
+    rows = [(k, " ".join(f"s{k % 4}w{i}" for i in random.integers(0, 800, 300)), k % 10 > 0) for k in range(2000)]
+    scored = score_documents(spark.createDataFrame(rows, "doc_id long, text string, trains boolean"), "trains").where("not trains")
+    # With a third of the words known to the network, the gain could not exceed 0.2.
+    assert scored.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0] > 0.25

@@ -112,7 +112,7 @@ def _likely(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Reco
         yield pairs.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= least))
 
 
-def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 4, percent: int = 80) -> DataFrame:
+def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Component of every document under "shingle sets share at least ``percent`` % of their union".
 
     Returns ``id_column, n_shingles, component_id, kept``: one row per input

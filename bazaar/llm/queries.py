@@ -23,7 +23,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 80 % alike."""
-    return near_copies(_table(spark, folder, "documents"))
+    return near_copies(_table(spark, folder, "documents"), shingle_words=4)
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

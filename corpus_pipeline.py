@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates; documents without id all stay."""
-    kept = stored(near_copies(docs).where("kept").groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows")))
+    kept = stored(near_copies(docs, shingle_words=5).where("kept").groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows")))
     same_id = F.col("doc_id").eqNullSafe(F.col("_id"))
     repeated = kept.where("_rows > 1 and _id is not null")
     if repeated.isEmpty():

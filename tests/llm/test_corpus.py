@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bazaar.llm.decontaminate import benchmark_matches
 from bazaar.llm.language import identify_languages, learn_languages
 from bazaar.llm.licenses import license_notices
@@ -45,7 +46,14 @@ def test_large_families_keep_every_link(spark, monkeypatch):
                 low, high = sorted((expected[a], expected[b]))
                 expected = [low if x == high else x for x in expected]
     assert 1 < len(set(expected)) < 90
-    assert {r.doc_id: r.component_id for r in near_copies(docs(spark, rows)).collect()} == dict(enumerate(expected))
+    assert {r.doc_id: r.component_id for r in near_copies(docs(spark, rows), shingle_words=4).collect()} == dict(enumerate(expected))
+
+
+def test_pipeline_compares_five_words(spark):
+    """One changed word in 44 leaves 82 % of the four-word shingles, but 78 % of the five-word ones."""
+    rows = [(1, " ".join(WORDS[:44])), (2, " ".join([*WORDS[:20], "other", *WORDS[21:44]])), (3, " ".join(WORDS[:0:-1])), (4, " ".join([*WORDS[:30:-1], "other", *WORDS[29:0:-1]]))]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs(spark, rows), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
 
 
 def test_benchmark_words(spark):

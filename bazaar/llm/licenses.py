@@ -1,7 +1,9 @@
 """Licence notices in documents, by word-pair overlap with licence templates.
 
 A document is compared as a whole, by paragraph and by line, since notices stand
-in files of their own as well as inside other text. Passages and templates are
+in files of their own as well as inside other text. Notices that are only part of a line,
+or run over several, are found in windows of a template's length, laid where a rare
+word pair of the template occurs. Passages and templates are
 lower-cased and stripped of punctuation; their likeness is the Dice coefficient
 of their distinct word pairs. A template can only reach the threshold on
 passages of similar length, and only where some of its longer words occur; texts
@@ -19,7 +21,12 @@ from pyspark.sql import functions as F
 
 from bazaar.llm.components import stored
 
-#: Common notices and short licences: name and text.
+_GNU = 'This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.'
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+_BSD_NAMES = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+_BSD_END = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."
+
+#: Notices, file headers, short licences and the headings of long ones: name and text.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
@@ -39,6 +46,20 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC0-1.0", "Released under CC0 1.0 Universal Public Domain Dedication."),
+    ("BSD-2-Clause", _BSD + _BSD_END),
+    ("BSD-3-Clause", _BSD + _BSD_NAMES + _BSD_END),
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
+    ("GPL-3.0", _GNU.format("General Public License", "3")),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
 ]
 
 
@@ -72,9 +93,41 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def _pairs(words: Column) -> Column:
+def _all_pairs(words: Column) -> Column:
     following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(following)), following, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.zip_with(F.slice(words, 1, F.size(following)), following, lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _pairs(words: Column) -> Column:
+    return F.array_distinct(_all_pairs(words))
+
+
+def _windows(docs: DataFrame, templates: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """Word pairs of every window that has a telling pair where a template has it: ``id, passage, start, pairs``.
+
+    All windows around one place of the document are one passage.
+    """
+    laid = set()
+    for _, text in templates:
+        words = re.findall(r"[^\W_]+", text.lower())
+        pairs = list(zip(words, words[1:]))
+        laid |= {(" ".join(pair), pairs.index(pair), len(pairs)) for pair in telling_pairs(text, threshold)}
+    if not laid:
+        return docs.select("id", F.lit(0).cast("long").alias("passage"), F.lit(0).alias("start"), F.array(F.lit("")).alias("pairs")).limit(0)
+    reach = max(length for _, _, length in laid)
+    known = F.broadcast(docs.sparkSession.createDataFrame(sorted(laid), "pair string, before int, length int"))
+    telling = F.array(*(F.lit(pair) for pair in sorted({pair for pair, _, _ in laid})))
+    places = docs.select("id", F.explode(F.array(_all_pairs(_words(F.col("text"))))).alias("all"))
+    numbered = F.filter(F.transform("all", lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))), lambda place: F.array_contains(telling, place["pair"]))
+
+    # Only what a window can reach goes on with each place.
+    def surroundings(place: Column) -> Column:
+        first = F.greatest(place["at"] - reach, F.lit(0))
+        return F.struct(place["pair"].alias("pair"), place["at"].alias("at"), first.alias("first"), F.slice("all", first + 1, F.lit(2 * reach)).alias("near"))
+
+    places = places.select("id", F.explode(F.transform(numbered, surroundings)).alias("place")).select("id", "place.*").join(known, "pair")
+    start = F.greatest(F.col("at") - F.col("before"), F.lit(0))
+    return places.select("id", F.col("at").cast("long").alias("passage"), (start * (reach + 1) + F.col("length")).alias("start"), F.array_distinct(F.slice("near", start - F.col("first") + 1, F.col("length"))).alias("pairs")).distinct()
 
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -83,7 +136,7 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     ``templates`` lists licence names and texts; several texts may stand for one
     licence. ``score`` is the best Dice coefficient of the licence in the
     document, ``passages`` the number of distinct passages whose best template
-    belongs to it. Texts that are null or have fewer than two words match nothing;
+    belongs to it; a licence found only inside longer passages counts one. Texts that are null or have fewer than two words match nothing;
     rows that share an id count as one document. A passage that is equally
     close to several licences counts for the first of them by name.
     """
@@ -96,15 +149,16 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(_tells(F.col("text"), telling))
     parts = F.array_distinct(F.concat(F.array("text"), F.split("text", r"\n\s*\n"), F.split("text", r"\n")))
     passages = docs.select("id", F.explode(parts).alias("passage")).where(_tells(F.col("passage"), telling))
-    passages = passages.select("id", F.xxhash64("passage").alias("passage"), F.explode(F.array(_pairs(_words(F.col("passage"))))).alias("pairs"))
-    passages = passages.select("id", "passage", "pairs", F.size("pairs").alias("size")).where(F.col("size").between(low, high))
+    passages = passages.select("id", F.xxhash64("passage").alias("passage"), F.lit(-1).alias("start"), F.explode(F.array(_pairs(_words(F.col("passage"))))).alias("pairs"))
+    passages = passages.unionAll(_windows(docs, templates, threshold))
+    passages = passages.select("id", "passage", "start", "pairs", F.size("pairs").alias("size")).where(F.col("size").between(low, high))
     shared = (
-        passages.select("id", "passage", "size", F.explode("pairs").alias("pair"))
+        passages.select("id", "passage", "start", "size", F.explode("pairs").alias("pair"))
         .join(known.select("license", "template", "template_size", F.explode("pairs").alias("pair")), "pair")
         .where(F.least("size", "template_size") * 2 >= threshold * (F.col("size") + F.col("template_size")))
-        .groupBy("id", "passage", "size", "license", "template", "template_size")
+        .groupBy("id", "passage", "start", "size", "license", "template", "template_size")
         .agg(F.countDistinct("pair").alias("shared"))
     )
     scored = shared.withColumn("score", 2 * F.col("shared") / (F.col("size") + F.col("template_size"))).where(F.col("score") >= threshold)
-    best = scored.groupBy("id", "passage").agg(F.min(F.struct((-F.col("score")).alias("less"), "license")).alias("best"))
-    return best.groupBy(F.col("id").alias(id_column), F.col("best.license").alias("license")).agg(F.max(-F.col("best.less")).alias("score"), F.count("*").alias("passages"))
+    best = scored.groupBy("id", "passage", (F.col("start") < 0).alias("whole")).agg(F.min(F.struct((-F.col("score")).alias("less"), "license")).alias("best"))
+    return best.groupBy(F.col("id").alias(id_column), F.col("best.license").alias("license")).agg(F.max(-F.col("best.less")).alias("score"), F.greatest(F.count_if("whole"), F.lit(1)).alias("passages"))

@@ -102,6 +102,20 @@ def test_languages_and_licences(spark):
     assert [(r.doc_id, r.license) for r in found.collect()] == [(1, "MIT")]
 
 
+def test_licence_notices_inside_other_text(spark):
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    rows = [
+        (1, "import os\n" + header + "\nprint(os.name)"),
+        (2, "Copyright (c) 2024 Jane Doe. Released under the MIT License."),
+        (3, "This project is licensed under the MIT License - see the LICENSE file for details."),
+        (4, "The driver was licensed under the age of twenty, and the public licence office was released from blame."),
+    ]
+    assert sorted((r.doc_id, r.license, r.passages) for r in license_notices(docs(spark, rows)).collect()) == [(1, "GPL-3.0", 1), (2, "MIT", 1), (3, "MIT", 1)]
+
+
 def test_nearest_vectors(spark):
     points = np.random.default_rng(2).normal(size=(200, 6))
     rows = [(k, p.tolist()) for k, p in enumerate(points)] + [(900, None), (901, [0.0] * 6), (902, [float("nan")] * 6)]

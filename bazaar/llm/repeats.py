@@ -30,7 +30,7 @@ from bazaar.llm.components import stored
 
 #: Strings that one transform holds, unless one anchor has more.
 STRINGS = 1024
-#: An anchor with more strings is resolved by the hashes of their windows, which takes memory in proportion.
+#: The windows of an anchor with more strings are grouped by their hashes across tasks: no task holds all its strings.
 MOST_STRINGS = 4096
 
 
@@ -130,24 +130,34 @@ def repeated_starts(strings: list[np.ndarray], places: np.ndarray, length: int)
     return string[found], start[found]
 
 
-def _repeated_hashes(strings: list[np.ndarray], offsets: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The same for any number of strings around one anchor at ``offsets``: equal windows start equally far from it."""
-    lengths = np.array([len(string) for string in strings])
-    bounds = np.concatenate([[0], np.cumsum(lengths)])
-    hashes = tx.Hashes(np.concatenate(strings))
-    found = []
-    for start in range(-int(offsets.max()), 1):
-        own = np.flatnonzero((offsets + start >= 0) & (offsets + start + length <= lengths))
-        begin = bounds[own] + offsets[own] + start
-        hashed = hashes(begin, begin + length)
-        order = np.argsort(hashed, kind="stable")
-        firsts = np.flatnonzero(np.append(True, np.diff(hashed[order]) != 0)) if len(own) else np.zeros(0, np.int64)
-        if len(own):
-            where = tx.mix(places[own] + (offsets[own] + start).astype(np.uint64))[order]
-            apart = np.minimum.reduceat(where, firsts) != np.maximum.reduceat(where, firsts)
-            own = own[order][np.repeat(apart, np.diff(np.append(firsts, len(own))))]
-        found.append((own, offsets[own] + start))
-    return tuple(np.concatenate(x) for x in zip(*found))
+def _window_hashes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Every window of ``length`` bytes: its start from the anchor, its hash and its place in the texts."""
+    for rows, data, offsets in tx.blocks(batches, "string", 1 << 18):
+        sizes = np.diff(offsets) - length + 1
+        string = np.repeat(np.arange(rows.num_rows), sizes)
+        start = np.arange(len(string)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        begin = offsets[string] + start
+        texts, starts, anchored = (rows.column(name).to_numpy() for name in ("text_hash", "start", "offset"))
+        places = tx.mix(tx.mix(texts.view(np.uint64))[string] + (starts[string] + start).astype(np.uint64))
+        yield pa.record_batch(
+            {
+                "anchor": rows.column("anchor").take(pa.array(string)),
+                "around": rows.column("around").take(pa.array(string)),
+                "from": start,
+                "apart": start - anchored[string],
+                "window": tx.Hashes(data)(begin, begin + length).view(np.int64),
+                "place": places.view(np.int64),
+            }
+        )
+
+
+def _resolve_crowded(strings: DataFrame, length: int) -> DataFrame:
+    """Repeated ranges of strings whose anchors have very many: equal windows start equally far from the anchor."""
+    windows = strings.mapInArrow(partial(_window_hashes, length=length), "anchor long, around long, from long, apart long, window long, place long")
+    keys = ["anchor", "apart", "window"]
+    repeated = windows.groupBy(*keys).agg((F.min("place") != F.max("place")).alias("repeated")).where("repeated").select(*keys)
+    span = F.struct("from", (F.col("from") + length).alias("to"))
+    return windows.join(repeated, keys).groupBy("anchor", "around").agg(F.collect_list(span).alias("ranges"))
 
 
 def _lowest_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -258,12 +268,9 @@ def _resolve(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         texts = np.array([row["text_hash"] for row in rows], np.int64).view(np.uint64)
         places = tx.mix(texts) + np.array([row["start"] for row in rows], np.uint64)
         offsets = np.array([row["offset"] for row in rows])
-        if len(rows) > MOST_STRINGS:
-            string, start = _repeated_hashes([np.frombuffer(row["string"], np.uint8) for row in rows], offsets, places, length)
-        else:
-            string, start = repeated_starts([shortened(row) for row in rows], places, length - cut)
-            # Only windows around the anchor were shortened.
-            string, start = string[start <= offsets[string]], start[start <= offsets[string]]
+        string, start = repeated_starts([shortened(row) for row in rows], places, length - cut)
+        # Only windows around the anchor were shortened.
+        string, start = string[start <= offsets[string]], start[start <= offsets[string]]
         order = np.lexsort((start, string))
         string, start = string[order], start[order]
         firsts = np.flatnonzero(np.append(True, np.diff(string) != 0)) if len(string) else []
@@ -345,7 +352,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     strings = texts.select("text_hash", "text").join(wanted, "text_hash").mapInArrow(_cut, "anchor long, around long, text_hash long, start long, offset int, string binary")
     strings = strings.dropDuplicates(["anchor", "around"])
     tasks = max(int(kinds.count() // STRINGS) + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    crowded = stored(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > MOST_STRINGS).select("anchor"))
+    many = None if crowded.isEmpty() else _resolve_crowded(strings.join(crowded, "anchor", "left_semi"), length)
+    if many is not None:
+        strings = strings.join(crowded, "anchor", "left_anti")
     resolved = strings.repartition(tasks, "anchor").sortWithinPartitions("anchor", "around").mapInArrow(partial(_resolve, length=length), f"anchor long, around long, ranges {_RANGES}")
+    resolved = resolved if many is None else resolved.unionAll(many)
     partly = mixed.join(kinds.where("times = 1").join(resolved, ["anchor", "around"]).select("anchor", "around", "ranges"), ["anchor", "around"])
     fully = pieces.join(kinds.where("times > 1").select("anchor", "around"), ["anchor", "around"], "left_semi").withColumn("ranges", whole)
     alike = pieces.where("not differs").withColumn("ranges", whole)

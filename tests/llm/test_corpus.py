@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from bazaar.llm import repeats
 from bazaar.llm.decontaminate import benchmark_matches
 from bazaar.llm.language import identify_languages, learn_languages
 from bazaar.llm.licenses import license_notices
@@ -78,6 +79,24 @@ def test_repeats_are_removed(spark):
     assert found == {1: "AB", 2: "C" + letters[1], 3: letters[2], 4: ""}
 
 
+def test_crowded_anchors_are_resolved_across_tasks(spark, monkeypatch):
+    """One footer behind sixty different texts, a few of which share more than the footer."""
+    random = np.random.default_rng(5)
+
+    def letters(n: int) -> str:
+        return "".join(map(chr, random.integers(97, 123, n)))
+
+    footer, shared = letters(90), letters(7)
+    rows = [(k, letters(50) + (shared if k % 9 == 0 else letters(7)) + footer + letters(30)) for k in range(60)]
+    expected = {r.doc_id: r.kept for r in remove_repeats(docs(spark, rows), length=40).collect()}
+    taken = []
+    resolve = repeats._resolve_crowded
+    monkeypatch.setattr(repeats, "_resolve_crowded", lambda *given: taken.append(1) or resolve(*given))
+    monkeypatch.setattr(repeats, "MOST_STRINGS", 8)
+    assert {r.doc_id: r.kept for r in remove_repeats(docs(spark, rows), length=40).collect()} == expected
+    assert taken and all(footer.encode() not in kept for kept in expected.values())
+
+
 def test_shards_move_only_into_the_new_one(spark):
     keys = np.arange(5000, dtype=np.uint64)
     before, after = jump_hash(keys, 8), jump_hash(keys, 9)

@@ -147,7 +147,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 def _links(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Confirmed links ``(a, b)`` that connect the same documents as all links together."""
     signatures = sets.select("id", "signature")
-    members = sets.select("id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
+    members = sets.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
     members = stored(members.join(buckets, "bucket"))
     # Whole sets of all documents that share a bucket, taken from the texts once.
@@ -157,7 +157,7 @@ def _links(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int)
     links = stored(_confirmed(pairs, signatures, full, percent))
     component = connected_components(links).withColumnRenamed("node", "id")
     rest = members.where("n > 2 and id <> pivot").join(component, "id", "left")
-    rest = rest.select("bucket", "band", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    rest = rest.select("bucket", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
     def linked(cell: pa.Table) -> pa.Table:
         return _cell_links(cell, percent)
@@ -176,14 +176,13 @@ def _cells(members: DataFrame) -> DataFrame:
     several = members.groupBy("bucket").agg(parts.alias("parts"), (F.min("component") < F.max("component")).alias("several")).where("several")
     dealt = members.join(several.drop("several"), "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return met.select("bucket", "band", "id", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return met.select("bucket", "id", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
 
 def _cell_links(cell: pa.Table, percent: int) -> pa.Table:
     """Links between different components of one cell, enough to join all that are linked in it."""
     ids, parts, components = (cell.column(c).to_numpy() for c in ("id", "part", "component"))
     across = cell.column("low")[0] != cell.column("high")[0]
-    earlier = cell.column("band")[0].as_py()
     signatures = np.frombuffer(b"".join(cell.column("signature").to_pylist()), np.uint16).reshape(len(ids), -1)
     values = pc.list_flatten(cell.column("shingles")).to_numpy().view(np.uint64)
     sizes = pc.list_value_length(cell.column("shingles")).to_numpy().astype(np.int64)
@@ -195,10 +194,7 @@ def _cell_links(cell: pa.Table, percent: int) -> pa.Table:
         if across:
             others = others[parts[others] != parts[k]]
         others = others[100 * np.minimum(sizes[others], sizes[k]) >= percent * np.maximum(sizes[others], sizes[k])]
-        same = signatures[others] == signatures[k]
-        # Pairs that share an earlier band meet in that band's bucket.
-        before = same[:, : earlier * BAND].reshape(len(others), earlier, BAND).all(axis=2).any(axis=1)
-        others = others[(same.mean(axis=1) >= _least_agreement(percent)) & ~before]
+        others = others[(signatures[others] == signatures[k]).mean(axis=1) >= _least_agreement(percent)]
         if not len(others):
             continue
         own, n = values[firsts[k] : firsts[k] + sizes[k]], sizes[others]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -11,7 +12,7 @@ from bazaar.llm.decontaminate import benchmark_matches
 from bazaar.llm.language import identify_languages, learn_languages
 from bazaar.llm.licenses import license_notices
 from bazaar.llm.mixing import mix_sources
-from bazaar.llm.near_copies import near_copies
+from bazaar.llm.near_copies import _cell_links, near_copies
 from bazaar.llm.neighbours import nearest_vectors
 from bazaar.llm.repeats import CollectionTransform, remove_repeats
 from bazaar.llm.scoring import score_documents
@@ -50,6 +51,13 @@ def test_large_families_keep_every_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_copies(docs(spark, rows), shingle_words=4).collect()} == dict(enumerate(expected))
 
 
+def test_links_do_not_rest_on_shortened_signatures():
+    """Smallest values of long texts can look equal once shortened; the pair is still compared where it meets."""
+    cell = {"id": [1, 2], "component": [1, 2], "part": [0, 0], "low": [0, 0], "high": [0, 0]}
+    cell |= {"signature": [np.zeros(128, np.uint16).tobytes()] * 2, "shingles": [list(range(100)), list(range(5, 105))]}
+    assert _cell_links(pa.table(cell), 80).to_pylist() == [{"a": 1, "b": 2}]
+
+
 def test_pipeline_compares_five_words(spark):
     """One changed word in 44 leaves 82 % of the four-word shingles, but 78 % of the five-word ones."""
     rows = [(1, " ".join(WORDS[:44])), (2, " ".join([*WORDS[:20], "other", *WORDS[21:44]])), (3, " ".join(WORDS[:0:-1])), (4, " ".join([*WORDS[:30:-1], "other", *WORDS[29:0:-1]]))]

@@ -114,12 +114,14 @@ def nearest_vectors(
     Euclidean distance, ties go to the smaller id, and rows with the query's own
     id are left out. ``sure`` is the probability with which each true neighbour is
     found. Rows whose id or vector is null, whose vector is zero or has a component that
-    is null or not finite, or that is shorter than the longest vector, take no part.
+    is null or not finite, or whose length is not the commonest one, take no part.
     """
     column = F.col(vector_column)
-    size = vectors.agg(F.max(F.size(column))).first()[0] or 0
     whole = F.forall(column, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(column, lambda x: x != 0)
-    rows = vectors.where(F.col(id_column).isNotNull() & (F.size(column) == size) & whole)
+    valid = vectors.where(F.col(id_column).isNotNull() & whole)
+    lengths = valid.groupBy(F.size(column).alias("size")).agg(F.count("*").alias("n"))
+    size = lengths.agg(F.max(F.struct("n", "size"))["size"]).first()[0] or 0
+    rows = valid.where(F.size(column) == size)
     rows = rows.select(F.col(id_column).cast("long").alias("id"), column.alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
     asking = rows.where("asks").select("id", "vector")
     parts = asking.count() // QUERY_ROWS + 1

@@ -145,7 +145,7 @@ def test_licence_notices_inside_other_text(spark):
 
 def test_nearest_vectors(spark):
     points = np.random.default_rng(2).normal(size=(200, 6))
-    rows = [(k, p.tolist()) for k, p in enumerate(points)] + [(900, None), (901, [0.0] * 6), (902, [float("nan")] * 6)]
+    rows = [(k, p.tolist()) for k, p in enumerate(points)] + [(900, None), (901, [0.0] * 6), (902, [float("nan")] * 6), (903, [1.0] * 7)]
     found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 7, k=3).orderBy("rank").collect()
     distances = np.sqrt(((points - points[7]) ** 2).sum(axis=1))
     assert [r.vec_id for r in found] == np.argsort(distances)[1:4].tolist()

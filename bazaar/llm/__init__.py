@@ -12,6 +12,9 @@ Each module holds one operator that takes DataFrames and column names:
 ``shards``         stable shard numbers
 ``mixing``         copies per document that meet source targets
 ``quality``        text quality classifier
+``divergence``     how far the word use of sources differs
+``infilling``      texts rearranged for fill-in-the-middle training
+``passages``       long runs of words that an earlier document has too
 
 ``queries`` applies them to a folder of tables.
 """

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.decontaminate import benchmark_matches
+from bazaar.llm.divergence import source_divergence
+from bazaar.llm.infilling import fill_in_middle, restored
 from bazaar.llm.language import identify_languages, learn_languages
 from bazaar.llm.licenses import license_notices
 from bazaar.llm.mixing import mix_sources
 from bazaar.llm.near_copies import near_copies
 from bazaar.llm.neighbours import nearest_vectors
+from bazaar.llm.passages import remove_repeated_passages
 from bazaar.llm.quality import learn_quality, score_quality
 from bazaar.llm.repeats import remove_repeats
 from bazaar.llm.scoring import score_documents
@@ -94,3 +97,21 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").withColumn("trains", F.coalesce(_remainder("doc_id", 7) != 2, F.lit(True)))
     scored = score_documents(docs, "trains")
     return scored.withColumn("held_out", ~F.col("trains")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document arranged for fill-in-the-middle training, and the text rebuilt from it."""
+    made = fill_in_middle(_table(spark, folder, "documents"), percent=90, suffix_first_percent=20, seed=1)
+    rebuilt = restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return source_divergence(_table(spark, folder, "documents"), least_docs=3, top_terms=200)
+
+
+def repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 50 words that an earlier document has."""
+    found = remove_repeated_passages(_table(spark, folder, "documents"), window=50)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -101,6 +101,16 @@ class Hashes:
         return mix((self._sums[width:] - self._sums[:-width]) * self._inverse[: len(self._sums) - width])
 
 
+class SequenceHashes(Hashes):
+    """Hashes of any run of a sequence of 64-bit values, such as hashed words."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        n = len(values) + 1
+        self._inverse = _power(_INVERSE, n)
+        self._sums = np.zeros(n, dtype=np.uint64)
+        np.cumsum(values * _power(_BASE, n)[:-1], out=self._sums[1:])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly."""
     values = values ^ (values >> np.uint64(32))

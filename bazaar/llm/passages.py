@@ -99,8 +99,15 @@ _SUFFIX = "prefix long, around long, number long, before int, words array<long>"
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The words of the suffixes listed with each text."""
+    """The words of the suffixes listed with each text; a row that repeats the one before adds nothing."""
+    before = None
     for rows, data, offsets in tx.blocks(batches):
+        document = np.stack([rows.column(name).to_numpy() for name in ("number", "text_hash")], axis=1)
+        new = np.append(before is None or (document[0] != before).any(), (document[1:] != document[:-1]).any(axis=1))
+        before = document[-1]
+        if not new.all():
+            rows = rows.filter(pa.array(new))
+            data, offsets = tx.text_bytes(rows.column("text"))
         words = _Words(data, offsets)
         wanted = rows.column("suffixes")
         row = np.repeat(np.arange(rows.num_rows), wanted.value_lengths().to_numpy())
@@ -273,21 +280,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_column: str =
     columns = [F.coalesce(F.col(id_column).cast("long"), F.lit(last)).alias("number"), F.col(id_column).isNotNull().alias("has_id")]
     texts = docs.select(*columns, F.coalesce(text_column, F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     document = ["number", "text_hash"]
-    marked = texts.select(*document, "text").mapInArrow(partial(_marked, window=window), _MARKED)
-    again = stored(marked.groupBy("prefix").agg(F.min("number").alias("a"), F.max("number").alias("b"), (F.min("around") != F.max("around")).alias("differs")).where("a < b").select("prefix", "differs"))
-    marked = stored(marked.join(again, "prefix"))
+    prefixes = texts.select(*document, "text").mapInArrow(partial(_marked, window=window), _MARKED).select("prefix")
+    again = stored(prefixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix"))
+    marked = stored(texts.select(*document, "text").mapInArrow(partial(_marked, window=window), _MARKED).join(again, "prefix"))
 
     # Suffixes that are equal with all their windows: the earliest document stands for them.
-    alike = stored(marked.groupBy("prefix", "around").agg(F.min(F.struct("number", "text_hash", "start", "before", "windows")).alias("first"), F.max("differs").alias("differs")).select("prefix", "around", "differs", "first.*"))
-    wanted = alike.where("differs").groupBy(*document).agg(F.collect_list(F.struct("prefix", "around", "start", "before", "windows")).alias("suffixes"))
-    one_each = texts.select(*document, "text").join(wanted, document)
-    suffixes = stored(one_each.mapInArrow(partial(_cut, window=window), _SUFFIX).dropDuplicates(["prefix", "around"]))
-    crowded = stored(suffixes.groupBy("prefix").agg(F.count("*").alias("n")).where(F.col("n") > SUFFIXES).select("prefix"))
-    # Dealt by a value of its own: Spark would take over the order of the join, which it may give up while it runs.
-    sparse = suffixes.join(crowded, "prefix", "left_anti").repartition(F.hash("prefix")).sortWithinPartitions("prefix")
+    alike = stored(marked.groupBy("prefix", "around").agg(F.min(F.struct("number", "text_hash", "start", "before", "windows")).alias("first")).select("prefix", "around", "first.*"))
+    branches = stored(alike.groupBy("prefix").agg(F.count("*").alias("suffixes")).where("suffixes > 1"))
+
+    def words_below(prefixes: DataFrame) -> DataFrame:
+        wanted = alike.join(prefixes.select("prefix"), "prefix").groupBy(*document).agg(F.collect_list(F.struct("prefix", "around", "start", "before", "windows")).alias("suffixes"))
+        # All columns of the texts, as in the last join: Spark then moves the texts once for both.
+        return texts.join(wanted, document).mapInArrow(partial(_cut, window=window), _SUFFIX)
+
+    # Dealt by a value of its own: Spark would take over the order of a join, which it may give up while it runs.
+    sparse = words_below(branches.where(F.col("suffixes") <= SUFFIXES)).repartition(F.hash("prefix")).sortWithinPartitions("prefix")
     found = sparse.mapInArrow(partial(_grow, window=window), _FOUND)
+    crowded = branches.where(F.col("suffixes") > SUFFIXES)
     if not crowded.isEmpty():
-        found = found.unionAll(_split_crowded(suffixes.join(crowded, "prefix", "left_semi"), window))
+        found = found.unionAll(_split_crowded(words_below(crowded), window))
 
     # The earliest document loses what the trees found, all later ones the whole suffix.
     found = found.join(marked.select("prefix", "around", *document, "start"), ["prefix", "around", "number"])
@@ -295,6 +306,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_column: str =
     later = marked.join(alike.select("prefix", "around", F.col("number").alias("earliest")), ["prefix", "around"]).where("number > earliest")
     found = found.unionAll(later.select(*document, "start", F.col("start") + F.col("windows") + F.lit(window - 1)))
     ranges = found.groupBy(*document).agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
-    removed = texts.join(ranges, document, "left").select("number", "has_id", "text", "ranges").mapInArrow(_remove, "number long, has_id boolean, n_words long, n_removed long, spans array<struct<from:bigint,to:bigint>>, kept string")
+    removed = texts.join(ranges, document, "left").mapInArrow(_remove, "number long, has_id boolean, n_words long, n_removed long, spans array<struct<from:bigint,to:bigint>>, kept string")
     own_id = F.when(F.col("has_id"), F.col("number")).cast(docs.schema[id_column].dataType).alias(id_column)
     return removed.select(own_id, "n_words", "n_removed", "spans", "kept")

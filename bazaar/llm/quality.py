@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.llm import text as tx
+from bazaar.llm.components import stored
 
 BITS = 18
 _SAME_WORD, _SAME_LINE, _EMPTY = 0, 1, 2
@@ -97,16 +98,28 @@ def _unit(values: np.ndarray) -> np.ndarray:
     return values / max(np.sqrt(values @ values), 1e-12)
 
 
-def learn_quality(labelled: DataFrame, text_column: str = "text", label_column: str = "label", id_column: str = "doc_id", fit_rows: int = 16_384, cost: float = 1.0, passes: int = 8) -> QualityModel:
-    """A model of ``label_column`` (1 good, 0 bad).
+def _chosen(labelled: DataFrame, rows: int) -> DataFrame:
+    """The ``rows`` ids with the smallest hashes, from ``(id, label)`` alone."""
+    labelled = stored(labelled.withColumn("place", F.xxhash64("id")))
+    # Twice as many as wanted lie below this bound, whatever the size of the table: few rows meet in one task.
+    share = min((2 * rows + 1000) / max(labelled.count(), 1), 1.0)
+    below = labelled.where(F.col("place") <= int(share * ((1 << 64) - 2048)) - (1 << 63))
+    return below.distinct().orderBy("place", "label").limit(rows)
 
-    Gram counts cover all labelled rows. The linear model is fitted on at most
-    ``fit_rows`` of them, those with the smallest hash of their id; a quarter of these
-    is left out of the fit and turns margins into probabilities. Rows with a
-    null label are passed over; a null text is an empty one.
+
+def learn_quality(docs: DataFrame, labels: DataFrame, text_column: str = "text", label_column: str = "label", id_column: str = "doc_id", fit_rows: int = 16_384, cost: float = 1.0, passes: int = 8) -> QualityModel:
+    """A model of ``label_column`` (1 good, 0 bad) in ``labels``, from the texts of the same ids in ``docs``.
+
+    Gram counts cover all labelled rows, each as often as it occurs. The linear model is fitted on
+    at most ``fit_rows`` ids, those with the smallest hashes; a quarter of these is left out of the fit
+    and turns margins into probabilities. Rows with a null id or label are passed over;
+    a null text is an empty one. An id with both labels counts as good and as bad.
     """
-    rows = labelled.where(F.col(label_column).isin(0, 1)).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-    counts = rows.select("text", "label").mapInArrow(_count, "gram int, bad long, good long").groupBy("gram").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    labels = labels.where(F.col(label_column).isin(0, 1)).select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+    # The one join that moves texts, done alike at every size.
+    counted = texts.join(labels.hint("merge"), "id").select("text", "label")
+    counts = counted.mapInArrow(_count, "gram int, bad long, good long").groupBy("gram").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()
     smooth = np.ones((2, 1 << BITS))
     smooth[:, counts["gram"]] += counts[["bad", "good"]].to_numpy().T
     ratio = np.log(smooth[1] / smooth[1].sum()) - np.log(smooth[0] / smooth[0].sum())
@@ -123,10 +136,9 @@ def learn_quality(labelled: DataFrame, text_column: str = "text", label_column:
         slope, offset = _calibrate(margins[spared], signs[spared] > 0)
         return pd.DataFrame({"weights": [weights.tobytes()], "slope": [slope], "offset": [offset]})
 
-    place = F.xxhash64("id")
-    sample = rows.select(place.alias("place"), "label", "text").orderBy("place", "label").limit(fit_rows)
+    sample = texts.join(F.broadcast(_chosen(texts.select("id").join(labels, "id"), fit_rows)), "id").select("place", "label", "text")
     # Texts become gram sets block by block, so that the fit never holds their bytes.
-    sample = sample.mapInArrow(_grams, "place long, label int, grams array<int>")
+    sample = sample.mapInArrow(_grams, "place long, label int, grams array<int>").dropDuplicates(["place", "label"])
     fitted = sample.groupBy().applyInPandas(fit, "weights binary, slope double, offset double").first()
     if fitted is None:
         return QualityModel(np.ones((2, 1 << BITS)), 0.0, 0.0)

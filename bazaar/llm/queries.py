@@ -61,7 +61,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from three quarters of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False)))
     labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = learn_quality(docs.where("not held_out").join(labels, "doc_id"))
+    model = learn_quality(docs.where("not held_out"), labels)
     scored = score_quality(docs, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -22,6 +22,8 @@ from bazaar.llm.components import stored
 
 #: About how many groups and terms a block has.
 GROUPS, TERMS = 32, 8192
+#: Text whose words are counted together before Spark adds the counts up.
+COUNTED_BYTES = 4 << 20
 #: Shares of the words are counted in units of one to so many.
 UNITS = 1_000_000_000
 
@@ -31,7 +33,7 @@ _SEPARATORS[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of every term of each group in a block of texts, and the texts that have it."""
-    for rows, data, offsets in tx.blocks(batches):
+    for rows, data, offsets in tx.blocks(batches, limit=COUNTED_BYTES):
         data = tx.lower(data)
         starts, ends, bounds = tx.words(data, offsets, _SEPARATORS)
         names = [rows.column(name).dictionary_encode() for name in ("lang", "source")]

@@ -23,7 +23,7 @@ from bazaar.llm.components import stored
 #: About how many groups and terms a block has.
 GROUPS, TERMS = 32, 8192
 #: Text whose words are counted together before Spark adds the counts up.
-COUNTED_BYTES = 4 << 20
+COUNTED_BYTES = 2 << 20
 #: Shares of the words are counted in units of one to so many.
 UNITS = 1_000_000_000
 
@@ -111,11 +111,12 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top_terms: int = 200
     """
     rows = docs.select(*(F.coalesce(F.col(column).cast("string"), F.lit("")).alias(name) for name, column in (("lang", lang_column), ("source", source_column), ("text", text_column))))
     counts = rows.mapInArrow(_count, "lang string, source string, term string, count long, docs long")
-    counts = stored(counts.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
-    kept = stored(counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).drop("docs"))
-    counts = stored(counts.drop("docs").join(kept, ["lang", "term"]))
+    counts = counts.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    kept = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("docs").alias("lang_docs"), F.min("source").alias("first"))
+    # Both sides of the join come from the same counts, which Spark makes once.
+    counts = stored(counts.join(kept.where(F.col("lang_docs") >= least_docs), ["lang", "term"]))
 
-    languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
+    languages = counts.groupBy("lang").agg(F.count_if(F.col("source") == F.col("first")).alias("terms"), F.sum("count").alias("lang_total"))
     groups = rows.select("lang", "source").distinct().join(counts.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left")
     sizes = groups.groupBy("lang").agg(F.ceil(F.count("*") / GROUPS).alias("group_blocks"))
     groups = groups.join(languages, "lang", "left").join(sizes, "lang").na.fill(0, ["total", "terms", "lang_total"])

@@ -7,6 +7,8 @@ result of every stage as Parquet and reads it again for the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +23,30 @@ from bazaar.llm.shards import assign_shards
 from bazaar.session import checkpoint_dir
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Columns that the stages read. A stage never sees the others under their own names.
+READ = ("doc_id", "text", "lang", "source")
+
+
+def returning_columns(stage: Stage) -> Stage:
+    """The stage with every column handed back as it came, even one named like a result of an operator."""
+
+    @wraps(stage)
+    def apart(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        names = [name if name in READ else f"_column_{k}" for k, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), folder).toDF(*docs.columns)
+
+    return apart
+
+
+@returning_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled documents teach; texts without letters go."""
     found = identify_languages(docs, learn_languages(docs))
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
+@returning_columns
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates; documents without id all stay."""
     kept = stored(near_copies(docs, shingle_words=5).where("kept").groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows")))
@@ -39,21 +59,26 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     return single.unionAll(docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id"]))
 
 
+@returning_columns
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that share no run of ten words with a benchmark item."""
+    """Documents that share no run of ten words with a benchmark item; null and wordless texts share none."""
     found = benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return found.where("n_hit = 0").select(*docs.columns)
 
 
+@returning_columns
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document as often as its source's share of the mix asks for, up to twice."""
+    """Every document as often as its source's share of the mix asks for, up to twice.
+
+    Rows without source form a source of their own, and equal rows get equal copies.
+    """
     copies = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).agg(F.max("copies").alias("_copies"))
     chosen = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text")))
     return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Shard and place of every document of the mix."""
+    """Shard and place of every document of the mix; copies of one id share a shard, rows without id go by their text."""
     return assign_shards(docs)
 
 

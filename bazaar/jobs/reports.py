@@ -155,6 +155,12 @@ def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.seller_customer_distance(ctx.items, ctx.seller_dimension, ctx.orders, ctx.locations)
 
 
+def nearest_sellers_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three sellers nearest to each customer zip prefix, for delivery options and seller recruitment."""
+    ctx = JobContext(spark, data_dir)
+    return sellers.nearest_sellers_by_zip(ctx.customers, ctx.geolocation, ctx.seller_dimension)
+
+
 def freight_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     return sellers.freight_by_distance_band(

@@ -235,6 +235,19 @@ _DIST = """(SELECT order_id, item_sequence, seller_id, customer_id, price, freig
 
 SELLER_CUSTOMER_DISTANCE_SQL = over_warehouse("SELECT * FROM " + _DIST)
 
+NEAREST_SELLERS_BY_ZIP_SQL = over_warehouse("""
+WITH z AS (SELECT zip_code, radians(latitude) AS lat, radians(longitude) AS lng FROM silver_geolocation
+           WHERE zip_code IN (SELECT zip_code FROM silver_customers)
+             AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+s AS (SELECT seller_id, radians(latitude) AS lat, radians(longitude) AS lng FROM seller_dimension
+      WHERE seller_id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+d AS (SELECT zip_code, seller_id, min(2 * 6371.0 * asin(sqrt(least(1.0,
+        pow(sin((s.lat - z.lat) / 2), 2) + cos(z.lat) * cos(s.lat) * pow(sin((s.lng - z.lng) / 2), 2))))) AS distance_km
+      FROM z, s GROUP BY 1, 2)
+SELECT zip_code, (row_number() OVER (PARTITION BY zip_code ORDER BY distance_km, seller_id))::INT AS place, seller_id, distance_km
+FROM d QUALIFY place <= 3
+""")
+
 FREIGHT_BY_DISTANCE_BAND_SQL = over_warehouse(f"""
 SELECT least(3000, floor(distance_km / 100) * 100)::INT AS band_km, count(*) AS items,
        avg(CASE WHEN NOT isnan(freight_value) THEN freight_value END) AS avg_freight,

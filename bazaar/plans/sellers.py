@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.money import round_cents
 from bazaar.operators.dedupe import Order
 from bazaar.operators.geo import haversine_km
+from bazaar.operators.nearest import nearest_places
 from bazaar.operators.median import exact_median
 from bazaar.operators.ordered import scan_in_order
 from bazaar.plans.reports import order_month
@@ -226,3 +227,12 @@ def seller_review_response(clean_order_items: DataFrame, clean_reviews: DataFram
             (F.col("median") / 3.6e9).alias("median_answer_hours"),
         )
     )
+
+
+def nearest_sellers_by_zip(clean_customers: DataFrame, clean_geolocation: DataFrame, seller_dimension: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` sellers nearest to each zip prefix that customers live in.
+
+    Zips and sellers need a point; a seller listed at several places counts at the nearest.
+    """
+    zips = clean_customers.select("zip_code").distinct().join(clean_geolocation.select("zip_code", "latitude", "longitude"), "zip_code")
+    return nearest_places(zips, seller_dimension, k, "zip_code", "seller_id")

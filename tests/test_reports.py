@@ -34,6 +34,7 @@ REPORTS = {
     "seller_monthly_growth": sql.SELLER_MONTHLY_GROWTH_SQL,
     "seller_revenue_concentration": sql.SELLER_REVENUE_CONCENTRATION_SQL,
     "seller_customer_distance": sql.SELLER_CUSTOMER_DISTANCE_SQL,
+    "nearest_sellers_by_zip": sql.NEAREST_SELLERS_BY_ZIP_SQL,
     "freight_by_distance_band": sql.FREIGHT_BY_DISTANCE_BAND_SQL,
     "seller_state_flows": sql.SELLER_STATE_FLOWS_SQL,
     "customer_rfm": sql.CUSTOMER_RFM_SQL,

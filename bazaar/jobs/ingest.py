@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from bazaar import session as bsession
+from bazaar.plans import order_exports
 from bazaar.sources import landing
 from bazaar.sources.catalog import Lake, path_exists, read_text, write_text
 from bazaar.sources.schemas import TABLE_NAMES, bronze_schema
@@ -129,6 +130,27 @@ def ingest_table(spark: SparkSession, data_dir: str, table: str = "orders") -> D
     return rows
 
 
+def _order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    bsession.prepare(spark)
+    return landing.ingest_table(spark.read.parquet(*landing_paths(spark, data_dir, "orders")), "orders")
+
+
+def merge_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the order exports at hand into the stored current orders: one row per order, the latest export winning.
+
+    Exports may come late, again, or a few at a time: the table ends up the same.
+    """
+    rows = _order_exports(spark, data_dir)
+    lake = Lake.for_input(spark, data_dir)
+    state = order_exports.merge_exports(lake.latest("silver", "current_orders"), rows)
+    return order_exports.current_orders(lake.store(state, "silver", "current_orders"))
+
+
+def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in each order from one export to the next, for systems that follow the changes."""
+    return order_exports.order_changes(_order_exports(spark, data_dir))
+
+
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dropped landing line of all eight tables, stored as the quarantine table."""
     bsession.prepare(spark)

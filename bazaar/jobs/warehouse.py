@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.jobs.context import JobContext
-from bazaar.plans import marts
+from bazaar.plans import marts, views
+from bazaar.session import prepare
+from bazaar.sources.catalog import count_rows
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +145,6 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     partitioned by purchase day and sorted by status then person.
     """
     from bazaar.plans import silver
-    from bazaar.sources.catalog import count_rows
 
     ctx = JobContext(spark, data_dir)
     lake, b = ctx.lake, ctx.bronze
@@ -186,23 +187,28 @@ def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first run stores the history; later runs derive the versions again
     and merge them in (new versions appended, previous current versions
-    closed, unchanged persons untouched). The merged rows are checkpointed
-    before the table is replaced, since they are read from that table.
+    closed, unchanged persons untouched). The merged history becomes a new
+    version of the table: a run that stops half-way leaves the one before in place.
     """
-    from bazaar import session as bsession
     from bazaar.plans.customers import address_versions
     from bazaar.plans.incremental import merge_address_history
-    from bazaar.sources.catalog import path_exists, register_table, write_parquet
 
     ctx = JobContext(spark, data_dir)
     current = address_versions(ctx.customers, ctx.bronze.orders)
-    path = ctx.lake.path("gold", "customer_address_history")
-    stored = spark.read.parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else None
-    merged = merge_address_history(stored, current)
-    if stored is not None:
-        bsession.checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-    write_parquet(merged, path)
-    table = ctx.lake.table_name("gold", "customer_address_history")
-    register_table(spark, table, path)
-    return spark.table(table)
+    merged = merge_address_history(ctx.lake.latest("gold", "customer_address_history"), current)
+    return ctx.lake.store(merged, "gold", "customer_address_history")
+
+
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the four intermediate results as lasting catalog views, and count their rows in another session.
+
+    The cleaned tables that they read are stored first. Running it again replaces both.
+    """
+    ctx = JobContext(spark, data_dir)
+    tables = {"clean_customers": ctx.customers, "clean_geolocation": ctx.geolocation, "clean_orders": ctx.orders, "clean_order_items": ctx.items, "clean_payments": ctx.payments, "clean_products": ctx.products}
+    for name, table in tables.items():
+        ctx.lake.store(table, "silver", name)
+    published = {name: ctx.lake.publish(name, query) for name, query in views.VIEWS.items()}
+    reader = prepare(spark.newSession())
+    counts = [(name, count_rows(reader.table(view))) for name, view in published.items()]
+    return spark.createDataFrame(counts, "view_name string, row_count bigint")

@@ -13,6 +13,7 @@ writes stay until the lake's owner removes them.
 from __future__ import annotations
 
 import threading
+import time
 import uuid
 from typing import Sequence
 
@@ -37,6 +38,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in ``path`` that hold a finished write, by name."""
+    fs, jpath = _jvm_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    names = sorted(status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory())
+    return [f"{path}/{name}" for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file through the Hadoop file system (overwrites)."""
     fs, jpath = _jvm_path(spark, path)
@@ -155,7 +165,8 @@ class Lake:
         observation: Observation | None = None,
     ) -> DataFrame:
         """Replace table ``layer.name`` with ``df`` and return the rows as stored."""
-        path = f"{self.path(layer, name)}/{uuid.uuid4().hex}"
+        # Names in the order of time, so that the newest version can be told from the folder alone.
+        path = f"{self.path(layer, name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         write_parquet(df, path, partition_by=partition_by, sort_within=sort_within, observation=observation)
         register_table(self.spark, self.table_name(layer, name), path, partitioned=bool(partition_by))
         columns = [c for c in df.columns if c not in partition_by] + list(partition_by)
@@ -178,6 +189,24 @@ class Lake:
         stored = self.store(df, layer, name, partition_by=partition_by, sort_within=sort_within, observation=obs)
         return stored, int(obs.get["n"])
 
+    def latest(self, layer: str, name: str) -> DataFrame | None:
+        """The newest finished version in storage, whatever this session's catalog knows; None if there is none."""
+        versions = complete_folders(self.spark, self.path(layer, name))
+        return self.spark.read.parquet(versions[-1]) if versions else None
+
+    def publish(self, name: str, query: str) -> str:
+        """Define or redefine a lasting catalog view; returns its full name.
+
+        ``query`` names stored tables as ``{layer}.table``, for example ``{silver}.clean_orders``. The view
+        looks them up whenever it is read, so it follows tables that are replaced.
+        """
+        view = f"{self.prefix}views.{name}"
+        layers = {layer: f"{self.prefix}{layer}" for layer in ("bronze", "silver", "gold")}
+        with _catalog_changes:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}views")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query.format(**layers)}")
+        return view
+
     def view(self, df: DataFrame, name: str) -> DataFrame:
         """Name ``df`` as a session view without storing rows."""
         view = self.view_name(name)

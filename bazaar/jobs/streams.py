@@ -14,6 +14,7 @@ from bazaar.jobs.ingest import landing_paths
 from bazaar.sources.bronze import bronze_path
 from bazaar.sources.catalog import Lake
 from bazaar.streaming import jobs as streaming
+from bazaar.streaming import revenue
 
 
 def _out(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -40,3 +41,10 @@ def stream_seller_running_totals(spark: SparkSession, data_dir: str) -> DataFram
     out = _out(spark, data_dir, "seller_totals")
     streaming.seller_totals_stream(spark, bronze_path(data_dir, "order_items"), out).awaitTermination()
     return streaming.read_result(spark, out)
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders, lines, revenue and freight from the orders and order-lines streams."""
+    out = _out(spark, data_dir, "daily_revenue")
+    revenue.daily_revenue_stream(spark, bronze_path(data_dir, "orders"), bronze_path(data_dir, "order_items"), out).awaitTermination()
+    return revenue.read_daily_revenue(spark, out)

@@ -415,3 +415,12 @@ SELECT a.seller_id, a.order_id, a.p AS purchased_at, count(b.order_id) AS prior_
 FROM s a LEFT JOIN s b ON a.seller_id = b.seller_id AND b.p < a.p
 LEFT JOIN r ON r.seller_id = a.seller_id AND r.order_id = a.order_id GROUP BY 1, 2, 3
 """)
+
+DAILY_REVENUE_SQL = f"""
+WITH bought AS (SELECT order_id, min(order_purchase_timestamp)::DATE AS purchase_date FROM bronze_orders
+                WHERE order_purchase_timestamp IS NOT NULL GROUP BY order_id)
+SELECT purchase_date, count(DISTINCT order_id) AS orders, count(*) AS items,
+       {cents_sql('coalesce(sum(price) FILTER (WHERE NOT isnan(price)), 0.0)')} AS revenue,
+       {cents_sql('coalesce(sum(freight_value) FILTER (WHERE NOT isnan(freight_value)), 0.0)')} AS freight
+FROM bronze_order_items JOIN bought USING (order_id) GROUP BY purchase_date
+"""

@@ -6,9 +6,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from bazaar.plans.reports_sql import DAILY_REVENUE_SQL
 from bazaar.sources import landing
-from bazaar.sources.bronze import read_bronze
+from bazaar.sources.bronze import bronze_path, read_bronze
 from bazaar.streaming import jobs as streaming
+from bazaar.streaming import revenue
+from tests.oracle import assert_same
 
 
 def _write_parts(df, folder, parts, names):
@@ -92,3 +95,38 @@ def test_ingest_stream_equals_batch_ingest(spark, odd_dir, tmp_path):
     assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, want_typed.collect()))
     assert typed.count() == 2
     assert sorted(map(tuple, rejected.select(*want_rej.columns).collect())) == sorted(map(tuple, want_rej.collect()))
+
+
+def test_daily_revenue_in_any_order_of_arrival(spark, odd_dir, duck_odd, tmp_path):
+    """Lines before their orders, an earlier purchase time in a later file, and a stop in between."""
+    orders, items = (read_bronze(spark, odd_dir, name) for name in ("orders", "order_items"))
+    # Made up: a later row that moves every tenth order to the day before, and back again.
+    tenth = orders.where("pmod(xxhash64(order_id), 10) = 0")
+    moved = orders.unionByName(tenth.withColumn("order_purchase_timestamp", F.col("order_purchase_timestamp") - F.expr("INTERVAL 1 DAY")))
+    src_o, src_i, out = (str(tmp_path / name) for name in ("orders", "items", "out"))
+    os.makedirs(src_o)
+    os.makedirs(src_i)
+    _write_parts(items, src_i, 3, [0, 2])
+    _write_parts(moved, src_o, 4, [3])
+    revenue.daily_revenue_stream(spark, src_o, src_i, out, max_files_per_trigger=1).awaitTermination()
+    _write_parts(moved, src_o, 4, [0, 1, 2])
+    _write_parts(items, src_i, 3, [1])
+    revenue.daily_revenue_stream(spark, src_o, src_i, out, max_files_per_trigger=1).awaitTermination()
+    moved.write.parquet(str(tmp_path / "moved"))
+    duck_odd.execute(f"CREATE OR REPLACE TEMP VIEW bronze_orders AS SELECT * FROM read_parquet('{tmp_path}/moved/*.parquet')")
+    try:
+        assert_same(revenue.read_daily_revenue(spark, out), duck_odd, DAILY_REVENUE_SQL)
+    finally:
+        duck_odd.execute("DROP VIEW temp.bronze_orders")
+
+
+def test_daily_revenue_repeats_a_batch_without_counting_twice(spark, odd_dir, duck_odd, tmp_path):
+    """The record that the last batch ended is lost, so the batch runs again."""
+    paths = [bronze_path(odd_dir, name) for name in ("orders", "order_items")]
+    out = str(tmp_path / "out")
+    revenue.daily_revenue_stream(spark, *paths, out).awaitTermination()
+    commits = sorted(name for name in os.listdir(f"{out}/_checkpoint/commits") if name.isdigit())
+    for name in (commits[-1], f".{commits[-1]}.crc"):
+        os.remove(f"{out}/_checkpoint/commits/{name}")
+    revenue.daily_revenue_stream(spark, *paths, out).awaitTermination()
+    assert_same(revenue.read_daily_revenue(spark, out), duck_odd, DAILY_REVENUE_SQL)

@@ -3,10 +3,12 @@
     spark-submit bazaar/cli.py order_facts /data/bronze --output /data/exports/order_facts
     spark-submit bazaar/cli.py ingest_all /data/landing
     spark-submit bazaar/cli.py ingest_csv /data/exports --table order_items
+    spark-submit bazaar/cli.py load_csv_exports '/data/exports/items-*.csv' --table order_items --output /data/typed/order_items
 
 The job name is any public job of :mod:`bazaar.jobs` (warehouse, ingest,
 quality, reports, streams). Without ``--output`` the first rows are shown;
-with it, the result is written as Parquet to that folder (replacing it).
+with it, the result is written as Parquet to that folder, which must not exist yet.
+``load_csv_exports`` writes each load to a new folder inside its output.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ if __package__ in (None, ""):
 from pyspark.sql import SparkSession
 
 from bazaar.jobs import ingest, quality, reports, streams, warehouse
+from bazaar.sources.schemas import TABLE_NAMES
 
 JOB_MODULES = (warehouse, ingest, quality, reports, streams)
 
@@ -36,6 +39,7 @@ def available_jobs() -> dict:
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "data_dir"]:
                 jobs[name] = fn
+    jobs["load_csv_exports"] = ingest.load_csv_exports
     return jobs
 
 
@@ -51,11 +55,17 @@ def main(argv: list[str] | None = None) -> int:
     options = {"table": args.table} if args.table else {}
     if not set(options) <= set(inspect.signature(jobs[args.job]).parameters):
         parser.error(f"{args.job} takes no --table")
+    if args.job == "load_csv_exports":
+        if not (args.table and args.output):
+            parser.error("load_csv_exports needs --table and --output")
+        if args.table not in TABLE_NAMES:
+            parser.error(f"unknown table {args.table}")
+        options["output"] = args.output
 
     spark = SparkSession.builder.appName(f"bazaar-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.data_dir, **options)
-    if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+    if args.output and "output" not in options:
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

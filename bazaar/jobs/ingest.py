@@ -25,7 +25,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from bazaar import session as bsession
 from bazaar.plans import order_exports
 from bazaar.sources import landing
-from bazaar.sources.catalog import Lake, path_exists, read_text, write_text
+from bazaar.sources.catalog import Lake, complete_folders, path_exists, read_text, version_path, write_parquet, write_text
+from bazaar.sources.records import join_records
 from bazaar.sources.schemas import TABLE_NAMES, bronze_schema
 
 COUNT_SCHEMA = StructType(
@@ -130,6 +131,18 @@ def ingest_table(spark: SparkSession, data_dir: str, table: str = "orders") -> D
     return rows
 
 
+def ingest_multiline(spark: SparkSession, data_dir: str, table: str = "order_reviews") -> DataFrame:
+    """Typed rows of one table, with records whose quoted text runs over several lines; also stores the bronze table."""
+    bronze_schema(table)
+    bsession.prepare(spark)
+    lake = Lake.for_input(spark, data_dir)
+    columns = [f.name for f in bronze_schema(table).fields]
+    parsed = landing.parse_table_lines(join_records(read_landing(spark, data_dir), table), table, carry=("line_count",))
+    rows = parsed.where("reason is null").select(*landing.LINE_COLUMNS, "line_count", *columns)
+    lake.store(rows.select(*columns), "bronze", table)
+    return rows
+
+
 def _order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     bsession.prepare(spark)
     return landing.ingest_table(spark.read.parquet(*landing_paths(spark, data_dir, "orders")), "orders")
@@ -159,6 +172,24 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.store(landing.rejected_rows(lines), "quarantine", "rejected_rows")
 
 
+def load_csv_exports(spark: SparkSession, path: str, table: str, output: str) -> DataFrame:
+    """Load the CSV export files of one table into typed Parquet in ``output``, by the rules of :func:`ingest_table`.
+
+    ``path`` is a file, a folder or a pattern. Every load writes a folder of its own in ``output``; the
+    newest one holds the table, and :func:`read_loaded` finds it. An unknown table name fails before anything is read.
+    """
+    columns = [f.name for f in bronze_schema(table).fields]
+    bsession.prepare(spark)
+    rows = landing.ingest_table(landing.export_lines(spark, path, table), table).select(*columns)
+    write_parquet(rows, version_path(output))
+    return read_loaded(spark, table, output)
+
+
+def read_loaded(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """The rows of the latest finished load into ``output``."""
+    return spark.read.schema(bronze_schema(table)).parquet(complete_folders(spark, output)[-1])
+
+
 def ingest_csv(spark: SparkSession, data_dir: str, table: str = "orders") -> DataFrame:
     """Load the CSV export files of one table, ``<data_dir>/<table>/*.csv``, and store kept rows and rejects."""
     bronze_schema(table)

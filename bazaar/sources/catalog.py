@@ -38,6 +38,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def version_path(folder: str) -> str:
+    """A new folder in ``folder``. Names follow the order of time, so the newest version can be told by them alone."""
+    return f"{folder.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def complete_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders in ``path`` that hold a finished write, by name."""
     fs, jpath = _jvm_path(spark, path)
@@ -165,8 +170,7 @@ class Lake:
         observation: Observation | None = None,
     ) -> DataFrame:
         """Replace table ``layer.name`` with ``df`` and return the rows as stored."""
-        # Names in the order of time, so that the newest version can be told from the folder alone.
-        path = f"{self.path(layer, name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = version_path(self.path(layer, name))
         write_parquet(df, path, partition_by=partition_by, sort_within=sort_within, observation=observation)
         register_table(self.spark, self.table_name(layer, name), path, partitioned=bool(partition_by))
         columns = [c for c in df.columns if c not in partition_by] + list(partition_by)

@@ -21,7 +21,7 @@ and cast functions (no Python per row):
 
 A field that is quoted, multi-line in the original file (a review text with a
 line break) arrives as two physical lines; both fragments fail the field count
-and are rejected, as each line is read alone.
+and are rejected, as each line is read alone; :mod:`bazaar.sources.records` joins them first.
 """
 
 from __future__ import annotations
@@ -143,16 +143,16 @@ def _typed(raw: Column, dtype) -> Column:
     raise TypeError(f"unsupported column type {dtype}")
 
 
-def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
+def parse_table_lines(lines: DataFrame, table: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parse the data lines of ``table`` into typed columns and a ``reason``.
 
     ``reason`` is NULL for a kept row, ``arity`` for an unreadable line or a
     wrong field count, ``cast`` for a failed cast. The output carries the line
-    columns, ``line`` itself, the typed columns and ``reason``.
+    columns, those named in ``carry``, ``line`` itself, the typed columns and ``reason``.
     """
     schema = bronze_schema(table)
     n = len(schema.fields)
-    rows = table_lines(lines, table).select(*LINE_COLUMNS, "line", split_fields(F.col("line")).alias("_fields"))
+    rows = table_lines(lines, table).select(*LINE_COLUMNS, *carry, "line", split_fields(F.col("line")).alias("_fields"))
     arity_ok = F.coalesce(F.size("_fields") == F.lit(n), F.lit(False))
     raws, typed, failures = [], [], []
     for i, field in enumerate(schema.fields):
@@ -166,7 +166,7 @@ def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
     for f in failures:
         cast_failed = cast_failed | F.coalesce(f, F.lit(False))
     reason = F.when(~arity_ok, F.lit("arity")).when(cast_failed, F.lit("cast"))
-    return rows.select(*LINE_COLUMNS, "line", *typed, reason.alias("reason"))
+    return rows.select(*LINE_COLUMNS, *carry, "line", *typed, reason.alias("reason"))
 
 
 def ingest_table(lines: DataFrame, table: str) -> DataFrame:
@@ -196,6 +196,17 @@ def rejected_rows(lines: DataFrame, tables: tuple[str, ...] = TABLE_NAMES) -> Da
     return out
 
 
+def export_lines(spark, path: str, table: str) -> DataFrame:
+    """The lines of export files as a landing table without ids, the first line of every file left out.
+
+    ``path`` is a file, a folder or a pattern. The CSV reader only finds the first lines: with a separator and a
+    quote that no text has, it leaves every other line whole for the rules of this module.
+    """
+    plain = {"header": True, "sep": "\u0001", "quote": "\u0000", "escape": "\u0000", "lineSep": "\n", "recursiveFileLookup": True}
+    lines = spark.read.schema("line string").options(**plain).csv(path)
+    return lines.select(F.lit(None).cast("long").alias("line_id"), F.lit(landing_prefix(table)).alias("file_name"), F.lit(2).cast("long").alias("line_number"), "line")
+
+
 def read_csv_exports(spark, path: str, table: str) -> tuple[DataFrame, DataFrame]:
     """Read export files of ``table`` under ``path`` with Spark's CSV reader.
 

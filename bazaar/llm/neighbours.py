@@ -95,7 +95,10 @@ def search(ids: np.ndarray, vectors: np.ndarray, tree: Tree, query_id: int, quer
         rows = np.concatenate([tree.rows[tree.bounds[leaf] : tree.bounds[leaf + 1]] for leaf in leaves])
         distances = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
         near = (distances <= found[-1][0] if len(found) == k else np.ones(len(rows), bool)) & (ids[rows] != query_id)
-        found = sorted([*found, *zip(distances[near].tolist(), ids[rows[near]].tolist())])[:k]
+        found = sorted([*found, *zip(distances[near].tolist(), ids[rows[near]].tolist())])
+        if len(least := {vec_id: distance for distance, vec_id in reversed(found)}) < len(found):
+            found = sorted(zip(least.values(), least))
+        found = found[:k]
         done, step = done + step, step * 2
     return found
 
@@ -112,7 +115,8 @@ def nearest_vectors(
 
     Returns ``query_id, rank, vec_id, score``, nearest first; ``score`` is the
     Euclidean distance, ties go to the smaller id, and rows with the query's own
-    id are left out. ``sure`` is the probability with which each true neighbour is
+    id are left out. A repeated id is one neighbour, at its nearest vector, and asks once,
+    with the smallest of its vectors. ``sure`` is the probability with which each true neighbour is
     found. Rows whose id or vector is null, whose vector is zero or has a component that
     is null or not finite, or whose length is not the commonest one, take no part.
     """
@@ -123,7 +127,7 @@ def nearest_vectors(
     size = lengths.agg(F.max(F.struct("n", "size"))["size"]).first()[0] or 0
     rows = valid.where(F.size(column) == size)
     rows = rows.select(F.col(id_column).cast("long").alias("id"), column.alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
-    asking = rows.where("asks").select("id", "vector")
+    asking = rows.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
     parts = asking.count() // QUERY_ROWS + 1
     schema = "query_id long, vec_id long, score double"
     result = None
@@ -147,5 +151,6 @@ def nearest_vectors(
 
         near = rows.select("id", "vector").mapInArrow(find, schema)
         result = near if result is None else result.unionAll(near)
+    result = result.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return result.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -151,6 +151,37 @@ def test_nearest_vectors(spark):
     assert [r.vec_id for r in found] == np.argsort(distances)[1:4].tolist()
 
 
+def test_repeated_vectors_are_one_neighbour(spark):
+    """Every row three times, one id with two places: each query still gets distinct neighbours, once."""
+    points = np.random.default_rng(5).normal(size=(90, 4))
+    rows = [(k, p.tolist()) for k, p in enumerate(points)] * 3 + [(80, (points[0] + 0.01).tolist())]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(5), F.col("vec_id") % 30 == 0, k=6).collect()
+    for query in (0, 30, 60):
+        distances = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
+        distances[80] = min(distances[80], np.sqrt(((points[0] + 0.01 - points[query]) ** 2).sum()))
+        distances[query] = np.inf
+        own = sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)
+        assert [r.vec_id for r in own] == np.argsort(distances)[:6].tolist()
+        assert np.allclose([r.score for r in own], np.sort(distances)[:6])
+
+
+def test_removed_repeats_against_every_window(spark):
+    """Edited copies, overlapping repeats within a text and characters of several bytes, all made up."""
+    random, length = np.random.default_rng(13), 30
+    parts = ["".join(random.choice(list("abcdeé漢 "), random.integers(10, 70))) for _ in range(12)]
+    texts = ["".join(parts[k] for k in random.integers(0, 12, random.integers(0, 5))) + "xy"[k % 2] for k in range(60)] + ["ab" * 40, "", "z" * 29, "z" * 31]
+    places: dict[bytes, int] = {}
+    encoded = [text.encode() for text in texts]
+    for data in encoded:
+        for at in range(len(data) - length + 1):
+            places[data[at : at + length]] = places.get(data[at : at + length], 0) + 1
+    expected = {}
+    for k, data in enumerate(encoded):
+        gone = {at + i for at in range(len(data) - length + 1) if places[data[at : at + length]] > 1 for i in range(length)}
+        expected[k] = bytes(byte for at, byte in enumerate(data) if at not in gone)
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs(spark, list(enumerate(texts))), length=length).collect()} == expected
+
+
 def test_network_learns_every_part_of_a_text(spark):
     """Sixteen parts, each with its own words in a fixed order: the network foretells the order in all of them."""
     parts = [" ".join([f"p{k}w{i}" for i in range(6)] * 10) for k in range(16)]

@@ -356,7 +356,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     many = None if crowded.isEmpty() else _resolve_crowded(strings.join(crowded, "anchor", "left_semi"), length)
     if many is not None:
         strings = strings.join(crowded, "anchor", "left_anti")
-    resolved = strings.repartition(tasks, "anchor").sortWithinPartitions("anchor", "around").mapInArrow(partial(_resolve, length=length), f"anchor long, around long, ranges {_RANGES}")
+    # Dealt by a value of its own: Spark would take over the order of a join, which it may give up while it runs.
+    resolved = strings.repartition(tasks, F.hash("anchor")).sortWithinPartitions("anchor", "around").mapInArrow(partial(_resolve, length=length), f"anchor long, around long, ranges {_RANGES}")
     resolved = resolved if many is None else resolved.unionAll(many)
     partly = mixed.join(kinds.where("times = 1").join(resolved, ["anchor", "around"]).select("anchor", "around", "ranges"), ["anchor", "around"])
     fully = pieces.join(kinds.where("times > 1").select("anchor", "around"), ["anchor", "around"], "left_semi").withColumn("ranges", whole)

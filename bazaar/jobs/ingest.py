@@ -3,7 +3,9 @@
 :func:`load_all` is the restartable all-table load. For each table it writes
 the typed rows (declared schema only) to ``bronze/<table>`` and the dropped
 lines to ``quarantine/<table>``, registers the bronze folder as a catalog
-table, and finally writes a small commit marker with the counts. A run has a
+table, and finally writes a small commit marker with the counts. The lines are
+read and parsed once for all tables; the parsed rows wait in a staging folder,
+split by table, until each table has taken its own. A run has a
 ``run_id``; calling :func:`load_all` again with the same id resumes it: tables
 whose marker carries that id are skipped, every other table is rewritten in
 full, to a new folder, whatever the interrupted run left.
@@ -25,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from bazaar import session as bsession
 from bazaar.plans import order_exports
 from bazaar.sources import landing
-from bazaar.sources.catalog import Lake, complete_folders, path_exists, read_text, version_path, write_parquet, write_text
+from bazaar.sources.catalog import Lake, complete_folders, path_exists, read_text, remove_folder, version_path, write_parquet, write_text
 from bazaar.sources.records import join_records
 from bazaar.sources.schemas import TABLE_NAMES, bronze_schema
 
@@ -57,15 +59,20 @@ def _marker_path(lake: Lake, table: str) -> str:
     return f"{lake.root}/bronze/_commits/{table}.json"
 
 
-def load_table(lines: DataFrame, lake: Lake, table: str, run_id: str) -> tuple[int, int]:
-    """Write bronze and quarantine output of one table; return (kept, rejected)."""
-    columns = [f.name for f in bronze_schema(table).fields]
-    parsed = landing.parse_table_lines(lines, table)
+def stage_lines(lines: DataFrame, folder: str, tables: tuple[str, ...]) -> DataFrame:
+    """Parse the lines of ``tables`` once into ``folder``, split by table and by kept or rejected."""
+    parsed = landing.parse_lines(lines, tables).withColumn("kept", F.col("reason").isNull())
+    parsed = parsed.withColumn("line", F.when(~F.col("kept"), F.col("line")))
+    parsed.write.partitionBy("table_name", "kept").parquet(folder)
+    return lines.sparkSession.read.schema(parsed.schema).parquet(folder)
+
 
-    _, n_kept = lake.store_counted(parsed.where(F.col("reason").isNull()).select(*columns), "bronze", table)
-    rejected = parsed.where(F.col("reason").isNotNull()).select(
-        *landing.LINE_COLUMNS, F.lit(table).alias("table_name"), "reason", F.col("line").alias("record")
-    )
+def load_table(staged: DataFrame, lake: Lake, table: str, run_id: str) -> tuple[int, int]:
+    """Write bronze and quarantine output of one table from its staged rows; return (kept, rejected)."""
+    columns = [f.name for f in bronze_schema(table).fields]
+    own = staged.where(F.col("table_name") == table)
+    _, n_kept = lake.store_counted(own.where("kept").select(*columns), "bronze", table)
+    rejected = own.where("not kept").select(*landing.LINE_COLUMNS, "table_name", "reason", F.col("line").alias("record"))
     _, n_rej = lake.store_counted(rejected, "quarantine", table)
     marker = {"run_id": run_id, "table": table, "rows_kept": n_kept, "rows_rejected": n_rej}
     write_text(lake.spark, _marker_path(lake, table), json.dumps(marker))
@@ -98,17 +105,17 @@ def load_all(
     for t in tables:
         bronze_schema(t)
     run_id = run_id or uuid.uuid4().hex
-
-    def one(table: str) -> tuple:
-        marker = committed(lake, table, run_id)
-        if marker is None:
-            kept, rej = load_table(lines, lake, table, run_id)
-        else:
-            kept, rej = marker["rows_kept"], marker["rows_rejected"]
-        return (table, kept + rej, kept, rej)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(one, tables))
+    found = {t: committed(lake, t, run_id) for t in tables}
+    counts = {t: (marker["rows_kept"], marker["rows_rejected"]) for t, marker in found.items() if marker}
+    open_tables = tuple(t for t in tables if t not in counts)
+    if open_tables:
+        folder = version_path(lake.path("staging", "lines"))
+        staged = stage_lines(lines, folder, open_tables)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            loaded = pool.map(lambda t: load_table(staged, lake, t, run_id), open_tables)
+            counts |= dict(zip(open_tables, loaded))
+        remove_folder(lake.spark, folder)
+    rows = [(t, sum(counts[t]), *counts[t]) for t in tables]
     return lines.sparkSession.createDataFrame(rows, COUNT_SCHEMA)
 
 

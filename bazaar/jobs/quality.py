@@ -54,14 +54,6 @@ def trusted_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ten rules over the fact, customer and product dimensions.
-
-    Each of the three tables is materialised once (checkpointed) and then
-    scanned by its rules, instead of being recomputed per rule.
-    """
+    """All ten rules over the fact, customer and product dimensions, each read once."""
     ctx = JobContext(spark, data_dir)
-    bsession.checkpoint_dir(spark)
-    facts = ctx.facts_checkpoint
-    customers = ctx.customer_dimension.checkpoint(eager=True)
-    products = ctx.product_dimension.checkpoint(eager=True)
-    return quality.quality_report(facts, customers, products)
+    return quality.quality_report(ctx.facts, ctx.customer_dimension, ctx.product_dimension)

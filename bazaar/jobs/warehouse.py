@@ -8,11 +8,12 @@ what it stored (or the view).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.jobs.context import JobContext
 from bazaar.plans import marts, views
 from bazaar.session import prepare
-from bazaar.sources.catalog import count_rows
+from bazaar.sources.catalog import Lake, count_rows
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +112,11 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_facts(ctx).select(*marts.FACT_COLUMNS)
 
 
-FACT_LAYOUT = {"partition_by": ["purchase_date"], "sort_within": ["status", "customer_unique_id"]}
+FACT_LAYOUT = {"partition_by": ["purchase_date"], "sort_within": ["status", "customer_unique_id"], "find_by": ["customer_unique_id"]}
 
 
 def with_purchase_date(facts: DataFrame) -> DataFrame:
     """The fact with its partition key: the UTC calendar date of the purchase."""
-    from pyspark.sql import functions as F
-
     return facts.withColumn("purchase_date", F.to_date("purchased_at"))
 
 
@@ -127,7 +126,7 @@ def store_facts(ctx: JobContext) -> DataFrame:
     Partitioned by purchase day (rows without a purchase time share one NULL
     partition) and sorted by status then person within each day, so filters
     on the day prune partitions and filters on status or person skip row
-    groups.
+    groups; Bloom filters tell which of them can hold a person.
     """
     return ctx.lake.store(with_purchase_date(ctx.facts), "gold", "order_facts", **FACT_LAYOUT)
 
@@ -137,6 +136,19 @@ def partitioned_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_facts(JobContext(spark, data_dir))
 
 
+def person_orders(spark: SparkSession, data_dir: str, person: str) -> DataFrame:
+    """All stored fact rows of one ``customer_unique_id``, compared exactly; none if the id doesn't occur.
+
+    Reads the fact as :func:`order_facts` last stored it and fails if it never has. Row groups
+    that can't hold the person are skipped.
+    """
+    prepare(spark)
+    facts = Lake.for_input(spark, data_dir).latest("gold", "order_facts")
+    if facts is None:
+        raise ValueError(f"no stored order fact for {data_dir}: run order_facts first")
+    return facts.where(F.col("customer_unique_id") == person).select(*marts.FACT_COLUMNS)
+
+
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every model from bronze and report the row count of each.
 

@@ -52,6 +52,12 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{name}" for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run, such as a staging folder."""
+    fs, jpath = _jvm_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file through the Hadoop file system (overwrites)."""
     fs, jpath = _jvm_path(spark, path)
@@ -107,30 +113,31 @@ def write_parquet(
     *,
     partition_by: Sequence[str] = (),
     sort_within: Sequence[str] = (),
+    find_by: Sequence[str] = (),
     mode: str = "overwrite",
     observation: Observation | None = None,
     replace_partitions_only: bool = False,
 ) -> None:
     """Write ``df`` as Parquet, optionally partitioned and sorted within files.
 
-    For a partitioned write the rows are range-partitioned on the partition
-    and sort columns, so a large day is spread over several tasks instead of
-    one, and each task writes files sorted by ``sort_within``. With
-    ``replace_partitions_only`` an overwrite replaces just the partitions the
-    rows belong to.
+    For a partitioned write the rows are brought together by partition, and adaptive execution
+    spreads a large one over several tasks by its measured size; each task writes
+    files sorted by ``sort_within``. With ``replace_partitions_only`` an overwrite
+    replaces just the partitions the rows belong to. Columns in ``find_by`` get Bloom filters, so that a search for
+    one value skips the row groups without it.
     """
     if partition_by:
         keys = [*partition_by, *sort_within]
-        df = df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+        df = df.hint("rebalance", *partition_by).sortWithinPartitions(*keys)
     elif sort_within:
         df = df.sortWithinPartitions(*sort_within)
     if observation is not None:
-        # Observed after any range partitioning, whose sampling pass would
-        # otherwise be counted too.
         df = df.observe(observation, F.count(F.lit(1)).alias("n"))
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    for column in find_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     if replace_partitions_only:
         # Overwrite only the partitions present in ``df``; others stay as they are.
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -167,11 +174,12 @@ class Lake:
         *,
         partition_by: Sequence[str] = (),
         sort_within: Sequence[str] = (),
+        find_by: Sequence[str] = (),
         observation: Observation | None = None,
     ) -> DataFrame:
         """Replace table ``layer.name`` with ``df`` and return the rows as stored."""
         path = version_path(self.path(layer, name))
-        write_parquet(df, path, partition_by=partition_by, sort_within=sort_within, observation=observation)
+        write_parquet(df, path, partition_by=partition_by, sort_within=sort_within, find_by=find_by, observation=observation)
         register_table(self.spark, self.table_name(layer, name), path, partitioned=bool(partition_by))
         columns = [c for c in df.columns if c not in partition_by] + list(partition_by)
         return self.spark.read.schema(StructType([df.schema[c] for c in columns])).parquet(path)
@@ -184,13 +192,14 @@ class Lake:
         *,
         partition_by: Sequence[str] = (),
         sort_within: Sequence[str] = (),
+        find_by: Sequence[str] = (),
     ) -> tuple[DataFrame, int]:
         """Like :meth:`store`, also returning the number of rows written.
 
         The count is observed while writing, so the table is not read again.
         """
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-        stored = self.store(df, layer, name, partition_by=partition_by, sort_within=sort_within, observation=obs)
+        stored = self.store(df, layer, name, partition_by=partition_by, sort_within=sort_within, find_by=find_by, observation=obs)
         return stored, int(obs.get["n"])
 
     def latest(self, layer: str, name: str) -> DataFrame | None:

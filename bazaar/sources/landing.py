@@ -187,13 +187,41 @@ def rejected_lines(lines: DataFrame, table: str) -> DataFrame:
     )
 
 
+def parse_lines(lines: DataFrame, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
+    """Parse the data lines of many tables in one pass over ``lines``.
+
+    The output has the line columns, ``table_name``, ``line``, one typed column for every
+    column name the tables declare (NULL where a row's table has none of that name) and ``reason`` as in
+    :func:`parse_table_lines`. Tables that share a column name declare it with the same type.
+    """
+    schemas = {t: bronze_schema(t) for t in tables}
+    columns = {f.name: f.dataType for schema in schemas.values() for f in schema.fields}
+    table = F.col("table_name")
+    rows = data_lines(lines).where(table.isin(*tables)).select(
+        *LINE_COLUMNS, "table_name", "line", split_fields(F.col("line")).alias("_fields")
+    )
+    width = F.coalesce(*(F.when(table == t, F.lit(len(schema.fields))) for t, schema in schemas.items()))
+    rows = rows.withColumn("_fits", F.coalesce(F.size("_fields") == width, F.lit(False)))
+
+    def text(name: str) -> Column:
+        places = ((t, schema.fieldNames().index(name)) for t, schema in schemas.items() if name in schema.fieldNames())
+        value = F.coalesce(*(F.when(table == t, F.get(F.col("_fields"), i)) for t, i in places))
+        return F.when(F.col("_fits") & ~value.isin(*NULL_SENTINELS), value)
+
+    texts = rows.select(*LINE_COLUMNS, "table_name", "line", "_fits", *(text(name).alias(f"_{name}") for name in columns))
+    typed = texts.select("*", *(_typed(F.col(f"_{name}"), dtype).cast(dtype).alias(name) for name, dtype in columns.items()))
+    failed = F.lit(False)
+    for name, dtype in columns.items():
+        if not isinstance(dtype, StringType):
+            failed = failed | (F.col(f"_{name}").isNotNull() & F.col(name).isNull())
+    reason = F.when(~F.col("_fits"), F.lit("arity")).when(failed, F.lit("cast"))
+    return typed.select(*LINE_COLUMNS, "table_name", "line", *columns, reason.alias("reason"))
+
+
 def rejected_rows(lines: DataFrame, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
-    """Rejected lines of every table, one frame."""
-    out = None
-    for t in tables:
-        part = rejected_lines(lines, t)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Rejected lines of every table, found in one pass."""
+    rejected = parse_lines(lines, tables).where(F.col("reason").isNotNull())
+    return rejected.select(*LINE_COLUMNS, "table_name", "reason", F.col("line").alias("record"))
 
 
 def export_lines(spark, path: str, table: str) -> DataFrame:

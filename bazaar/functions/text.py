@@ -1,7 +1,11 @@
 """Text normalisation with Spark's built-in string functions."""
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Characters after which a new word starts in title case: white space and
 # this punctuation list. An apostrophe does not start a word ("D'oeste").
@@ -39,3 +43,20 @@ def trim_unicode(c: Column) -> Column:
     breaks. All-blank text becomes the empty string; NULL stays NULL.
     """
     return F.regexp_replace(c, _OUTER_SPACE, "")
+
+
+@F.pandas_udf(StringType())
+def plain_text(texts: pd.Series) -> pd.Series:
+    """Lower case without accents, and single spaces between words only. NULL stays NULL.
+
+    Spark has no function that takes accents off every letter, so this runs in Python, a batch at a
+    time; apply it to distinct values.
+    """
+
+    def plain(text: str | None) -> str | None:
+        if text is None:
+            return None
+        letters = unicodedata.normalize("NFD", text.lower())
+        return " ".join("".join(c for c in letters if unicodedata.category(c)[0] != "M").split())
+
+    return texts.map(plain)

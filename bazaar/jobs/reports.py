@@ -331,3 +331,15 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person: paid total, orders, active months and a twelve-month projection."""
     ctx = JobContext(spark, data_dir)
     return customers.customer_lifetime_value(ctx.facts)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month, customer state and category with all subtotals, for dashboards."""
+    ctx = JobContext(spark, data_dir)
+    return reports.sales_cube(ctx.items_with_products, ctx.orders, ctx.customers)
+
+
+def match_seller_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a seller's city with the most similar known city of its state."""
+    ctx = JobContext(spark, data_dir)
+    return sellers.match_seller_cities(ctx.bronze.sellers, ctx.bronze.geolocation)

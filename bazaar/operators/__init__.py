@@ -5,6 +5,8 @@
 ``ordered``       -- positions, running sums and previous values in order, at any skew
 ``checks``        -- data-quality checks returning their violations
 ``geo``           -- great-circle distance
+``nearest``       -- the nearest places on the globe
+``similar``       -- the most similar known text by edit distance
 """
 
 from bazaar.operators.dedupe import Order, keep_first

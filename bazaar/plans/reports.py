@@ -459,11 +459,11 @@ def persons_with_multiple_addresses(clean_customers: DataFrame) -> DataFrame:
     )
 
 
-def payment_reconciliation(facts: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Fact rows whose paid total differs from the order value by more than ``tolerance``."""
+def payment_reconciliation(facts: DataFrame, tolerance_cents: int = 1) -> DataFrame:
+    """Fact rows whose paid total differs from the order value by more than ``tolerance_cents`` whole cents."""
     o, p = F.col("total_order_value"), F.col("total_payment_value")
     ok = o.isNotNull() & ~F.isnan(o) & p.isNotNull() & ~F.isnan(p)
-    return facts.where(ok & (F.abs(p - o) > tolerance)).select(
+    return facts.where(ok & (F.abs(F.round((p - o) * 100)) > tolerance_cents)).select(
         "order_id",
         "status",
         "total_order_value",
@@ -494,3 +494,30 @@ def category_review_scores(items_with_products: DataFrame, clean_reviews: DataFr
         F.avg("score").alias("avg_score"),
         F.avg(F.when(F.col("score") <= 2, 1.0).otherwise(0.0)).alias("low_score_share"),
     )
+
+
+def sales_cube(items_with_products: DataFrame, clean_orders: DataFrame, clean_customers: DataFrame) -> DataFrame:
+    """Lines, orders, buyers and revenue by month, customer state and category, with all subtotals.
+
+    ``level`` names the columns a row is grouped by; the others are null. An order with several
+    rows counts in the month of its earliest purchase time, for its smallest customer id. Orders
+    without a purchase time are left out. NaN prices count as nothing.
+    """
+    axes = ["month", "state", "category_name"]
+    orders = clean_orders.where(F.col("order_id").isNotNull()).groupBy("order_id")
+    orders = orders.agg(F.min("purchased_at").alias("bought"), F.min("customer_id").alias("customer_id")).where("bought is not null")
+    people = clean_customers.select("customer_id", "customer_unique_id", F.upper("state").alias("state"))
+    orders = orders.join(people, "customer_id", "left").select("order_id", month_start(F.col("bought")).alias("month"), "state", "customer_unique_id")
+    # Lines become one row per order and category before they are multiplied by the eight levels.
+    price = F.when(~F.isnan("price"), F.col("price"))
+    lines = items_with_products.groupBy("order_id", "category_name").agg(F.count(F.lit(1)).alias("items"), F.sum(price).alias("revenue"))
+    totals = lines.join(orders, "order_id").cube(*axes).agg(
+        *(F.grouping(axis).alias(f"all_{axis}") for axis in axes),
+        F.sum("items").alias("items"),
+        F.countDistinct("order_id").alias("orders"),
+        F.countDistinct("customer_unique_id").alias("buyers"),
+        round_cents(F.coalesce(F.sum("revenue"), F.lit(0.0))).alias("revenue"),
+    )
+    level = F.concat_ws(",", *(F.when(F.col(f"all_{axis}") == 0, F.lit(axis)) for axis in axes))
+    # Without any sale there is no grand total either.
+    return totals.where("items > 0").select(level.alias("level"), *axes, "items", "orders", "buyers", "revenue")

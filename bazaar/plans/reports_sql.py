@@ -186,7 +186,7 @@ SELECT order_id, status, total_order_value, total_payment_value,
        payment_installments_count IS NOT NULL AS has_payments
 FROM order_facts
 WHERE total_order_value IS NOT NULL AND NOT isnan(total_order_value) AND total_payment_value IS NOT NULL
-  AND NOT isnan(total_payment_value) AND abs(total_payment_value - total_order_value) > 0.01
+  AND NOT isnan(total_payment_value) AND abs(round((total_payment_value - total_order_value) * 100)) > 1
 """)
 
 SELLER_SCORECARD_SQL = over_warehouse(f"""
@@ -424,3 +424,30 @@ SELECT purchase_date, count(DISTINCT order_id) AS orders, count(*) AS items,
        {cents_sql('coalesce(sum(freight_value) FILTER (WHERE NOT isnan(freight_value)), 0.0)')} AS freight
 FROM bronze_order_items JOIN bought USING (order_id) GROUP BY purchase_date
 """
+
+SALES_CUBE_SQL = over_warehouse(f"""
+WITH placed AS (SELECT order_id, date_trunc('month', min(purchased_at))::DATE AS month, min(customer_id) AS customer_id
+    FROM silver_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING min(purchased_at) IS NOT NULL),
+sold AS (SELECT p.month, upper(c.state) AS state, i.category_name, i.order_id, c.customer_unique_id, i.price
+    FROM items_with_products i JOIN placed p ON i.order_id = p.order_id LEFT JOIN silver_customers c ON p.customer_id = c.customer_id)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(state) = 0 THEN 'state' END,
+                 CASE WHEN grouping(category_name) = 0 THEN 'category_name' END) AS level,
+       month, state, category_name, count(*) AS items, count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_unique_id) AS buyers,
+       {cents_sql('coalesce(sum(price) FILTER (WHERE NOT isnan(price)), 0.0)')} AS revenue
+FROM sold GROUP BY CUBE (month, state, category_name) HAVING count(*) > 0
+""")
+
+MATCH_SELLER_CITIES_SQL = r"""
+WITH spelled AS (SELECT upper(seller_state) AS state, seller_id,
+        trim(regexp_replace(strip_accents(lower(seller_city)), '\s+', ' ', 'g')) AS seller_city FROM bronze_sellers),
+wanted AS (SELECT state, seller_city, count(DISTINCT seller_id) AS sellers FROM spelled
+    WHERE state IS NOT NULL AND seller_city <> '' GROUP BY ALL),
+known AS (SELECT upper(geolocation_state) AS state, count(*) AS n,
+        trim(regexp_replace(strip_accents(lower(geolocation_city)), '\s+', ' ', 'g')) AS city
+    FROM bronze_geolocation GROUP BY ALL HAVING city <> ''),
+compared AS (SELECT w.*, k.city, k.n, levenshtein(w.seller_city, k.city)::INT AS distance
+    FROM wanted w LEFT JOIN known k ON w.state = k.state)
+SELECT state, seller_city, sellers, city, distance FROM compared
+QUALIFY row_number() OVER (PARTITION BY state, seller_city ORDER BY distance, n DESC, city) = 1
+"""

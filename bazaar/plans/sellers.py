@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.money import round_cents
+from bazaar.functions.text import plain_text
 from bazaar.operators.dedupe import Order
 from bazaar.operators.geo import haversine_km
 from bazaar.operators.nearest import nearest_places
 from bazaar.operators.median import exact_median
 from bazaar.operators.ordered import scan_in_order
+from bazaar.operators.similar import most_similar
 from bazaar.plans.reports import order_month
 
 
@@ -236,3 +238,31 @@ def nearest_sellers_by_zip(clean_customers: DataFrame, clean_geolocation: DataFr
     """
     zips = clean_customers.select("zip_code").distinct().join(clean_geolocation.select("zip_code", "latitude", "longitude"), "zip_code")
     return nearest_places(zips, seller_dimension, k, "zip_code", "seller_id")
+
+
+def _plain_cities(rows: DataFrame, state: str, city: str, count: Column) -> DataFrame:
+    """Per upper-case state and plain city name: ``group, text`` and the given count; rows without either left out."""
+    spelled = rows.where(F.col(state).isNotNull() & F.col(city).isNotNull())
+    # Each spelling is made plain once, not each row.
+    names = spelled.select(F.col(city).alias("_city")).distinct().withColumn("text", plain_text("_city"))
+    plain = spelled.join(names, F.col(city) == F.col("_city")).where("text <> ''")
+    return plain.groupBy(F.upper(state).alias("group"), "text").agg(count.alias("n"))
+
+
+def match_seller_cities(bronze_sellers: DataFrame, bronze_geolocation: DataFrame) -> DataFrame:
+    """Every seller city as spelled, with the known city of its state that is spelled most like it.
+
+    Case, accents and extra white space don't count. ``distance`` is the number of characters inserted, deleted or
+    replaced; ties go to the city with more geolocation rows, then by code point. A state without known cities leaves
+    ``city`` and ``distance`` null.
+    """
+    spelled = _plain_cities(bronze_sellers, "seller_state", "seller_city", F.countDistinct("seller_id"))
+    known = _plain_cities(bronze_geolocation, "geolocation_state", "geolocation_city", F.count(F.lit(1)))
+    matches = most_similar(spelled, known.select("group", F.col("text").alias("known"), F.col("n").alias("weight")))
+    return spelled.join(matches, ["group", "text"], "left").select(
+        F.col("group").alias("state"),
+        F.col("text").alias("seller_city"),
+        F.col("n").alias("sellers"),
+        F.col("known").alias("city"),
+        "distance",
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bazaar.jobs import reports
+from bazaar.plans import reports as plans
 from bazaar.plans import reports_sql as sql
 from tests.oracle import assert_same
 
@@ -49,6 +50,8 @@ REPORTS = {
     "seller_history_at_purchase": sql.SELLER_HISTORY_AT_PURCHASE_SQL,
     "open_orders_daily": sql.OPEN_ORDERS_DAILY_SQL,
     "customer_lifetime_value": sql.CUSTOMER_LIFETIME_VALUE_SQL,
+    "sales_cube": sql.SALES_CUBE_SQL,
+    "match_seller_cities": sql.MATCH_SELLER_CITIES_SQL,
 }
 
 
@@ -56,3 +59,30 @@ REPORTS = {
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     df = getattr(reports, name)(spark, odd_dir)
     assert_same(df, duck_odd, REPORTS[name])
+
+
+def test_amounts_one_cent_apart_agree(spark):
+    pairs = [("equal", 10.0, 10.0), ("a cent more", 10.0, 10.01), ("a cent less", 0.07, 0.06), ("two cents", 10.0, 10.02), ("none", None, 1.0)]
+    facts = spark.createDataFrame(pairs, "order_id string, total_order_value double, total_payment_value double")
+    facts = facts.selectExpr("*", "'delivered' AS status", "1L AS payment_installments_count")
+    assert [r.order_id for r in plans.payment_reconciliation(facts).collect()] == ["two cents"]
+
+
+def test_sales_cube_counts_by_hand(spark):
+    items = spark.createDataFrame(
+        [("o1", "toys", 10.0), ("o1", "toys", 5.0), ("o1", None, float("nan")), ("o2", "toys", None), ("o3", "toys", 1.0), (None, "toys", 1.0)],
+        "order_id string, category_name string, price double",
+    )
+    orders = spark.createDataFrame(
+        [("o1", "c1", "2018-01-31 23:59:59"), ("o1", None, "2018-02-01 00:00:00"), ("o2", "c2", "2018-02-03 00:00:00"), ("o3", "c1", None)],
+        "order_id string, customer_id string, purchased_at string",
+    ).selectExpr("order_id", "customer_id", "cast(purchased_at AS timestamp) AS purchased_at")
+    people = spark.createDataFrame([("c1", "p", "sp"), ("c2", "p", "SP")], "customer_id string, customer_unique_id string, state string")
+    rows = {(r.level, str(r.month), r.state, r.category_name): tuple(r)[4:] for r in plans.sales_cube(items, orders, people).collect()}
+    assert rows["", "None", None, None] == (4, 2, 1, 15.0)
+    assert rows["category_name", "None", None, None] == (1, 1, 1, 0.0)
+    assert rows["month,state", "2018-01-01", "SP", None] == (3, 1, 1, 15.0)
+    assert rows["month,state,category_name", "2018-02-01", "SP", "toys"] == (1, 1, 1, 0.0)
+    for level in {key[0] for key in rows}:
+        assert sum(row[0] for key, row in rows.items() if key[0] == level) == 4
+    assert plans.sales_cube(items.limit(0), orders, people).count() == 0

@@ -69,10 +69,8 @@ def stage_lines(lines: DataFrame, folder: str, tables: tuple[str, ...]) -> DataF
 
 def load_table(staged: DataFrame, lake: Lake, table: str, run_id: str) -> tuple[int, int]:
     """Write bronze and quarantine output of one table from its staged rows; return (kept, rejected)."""
-    columns = [f.name for f in bronze_schema(table).fields]
-    own = staged.where(F.col("table_name") == table)
-    _, n_kept = lake.store_counted(own.where("kept").select(*columns), "bronze", table)
-    rejected = own.where("not kept").select(*landing.LINE_COLUMNS, "table_name", "reason", F.col("line").alias("record"))
+    _, n_kept = lake.store_counted(landing.typed_rows(staged.where("kept"), table), "bronze", table)
+    rejected = staged.where((F.col("table_name") == table) & ~F.col("kept")).select(*landing.LINE_COLUMNS, "table_name", "reason", F.col("line").alias("record"))
     _, n_rej = lake.store_counted(rejected, "quarantine", table)
     marker = {"run_id": run_id, "table": table, "rows_kept": n_kept, "rows_rejected": n_rej}
     write_text(lake.spark, _marker_path(lake, table), json.dumps(marker))

@@ -136,6 +136,9 @@ def write_parquet(
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if find_by:
+        # Filters sized by the values they hold; the default is a megabyte each.
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
     for column in find_by:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     if replace_partitions_only:

@@ -116,7 +116,10 @@ def parse_double(text: Column) -> Column:
 
 def parse_long(text: Column) -> Column:
     """Number text truncated toward zero; NULL for non-finite or out-of-range values."""
-    d = parse_double(text)
+    return _whole(parse_double(text))
+
+
+def _whole(d: Column) -> Column:
     # Casting saturates at 2^63 - 1, so the range is tested on the double.
     return F.when((d >= F.lit(-(2.0**63))) & (d < F.lit(2.0**63)), d.try_cast("long"))
 
@@ -166,7 +169,8 @@ def parse_table_lines(lines: DataFrame, table: str, carry: tuple[str, ...] = ())
     for f in failures:
         cast_failed = cast_failed | F.coalesce(f, F.lit(False))
     reason = F.when(~arity_ok, F.lit("arity")).when(cast_failed, F.lit("cast"))
-    return rows.select(*LINE_COLUMNS, *carry, "line", *typed, reason.alias("reason"))
+    # Exploded for the same purpose as in :func:`parse_lines`.
+    return rows.select(*LINE_COLUMNS, *carry, "line", *typed, F.explode(F.array(reason)).alias("reason"))
 
 
 def ingest_table(lines: DataFrame, table: str) -> DataFrame:
@@ -190,32 +194,57 @@ def rejected_lines(lines: DataFrame, table: str) -> DataFrame:
 def parse_lines(lines: DataFrame, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Parse the data lines of many tables in one pass over ``lines``.
 
-    The output has the line columns, ``table_name``, ``line``, one typed column for every
-    column name the tables declare (NULL where a row's table has none of that name) and ``reason`` as in
-    :func:`parse_table_lines`. Tables that share a column name declare it with the same type.
+    The output has the line columns, ``table_name``, ``line``, ``reason`` as in :func:`parse_table_lines`, and the
+    value of each field by position, in ``text_<i>``, ``number_<i>`` or ``time_<i>`` as its table
+    declares it; :func:`typed_rows` gives a table's own columns.
     """
     schemas = {t: bronze_schema(t) for t in tables}
-    columns = {f.name: f.dataType for schema in schemas.values() for f in schema.fields}
     table = F.col("table_name")
     rows = data_lines(lines).where(table.isin(*tables)).select(
         *LINE_COLUMNS, "table_name", "line", split_fields(F.col("line")).alias("_fields")
     )
     width = F.coalesce(*(F.when(table == t, F.lit(len(schema.fields))) for t, schema in schemas.items()))
     rows = rows.withColumn("_fits", F.coalesce(F.size("_fields") == width, F.lit(False)))
-
-    def text(name: str) -> Column:
-        places = ((t, schema.fieldNames().index(name)) for t, schema in schemas.items() if name in schema.fieldNames())
-        value = F.coalesce(*(F.when(table == t, F.get(F.col("_fields"), i)) for t, i in places))
-        return F.when(F.col("_fits") & ~value.isin(*NULL_SENTINELS), value)
-
-    texts = rows.select(*LINE_COLUMNS, "table_name", "line", "_fits", *(text(name).alias(f"_{name}") for name in columns))
-    typed = texts.select("*", *(_typed(F.col(f"_{name}"), dtype).cast(dtype).alias(name) for name, dtype in columns.items()))
-    failed = F.lit(False)
-    for name, dtype in columns.items():
-        if not isinstance(dtype, StringType):
-            failed = failed | (F.col(f"_{name}").isNotNull() & F.col(name).isNull())
+    positions = range(max(len(schema.fields) for schema in schemas.values()))
+    given = [F.get(F.col("_fields"), i) for i in positions]
+    raw = [F.when(F.col("_fits") & ~value.isin(*NULL_SENTINELS), value).alias(f"_{i}") for i, value in enumerate(given)]
+    rows = rows.select(*LINE_COLUMNS, "table_name", "line", "_fits", *raw)
+
+    values, failed = [], F.lit(False)
+    for i in positions:
+        text = F.col(f"_{i}")
+
+        def declared(*types) -> list[str]:
+            return [t for t, schema in schemas.items() if i < len(schema.fields) and isinstance(schema.fields[i].dataType, types)]
+
+        if texts := declared(StringType):
+            values.append(F.when(table.isin(*texts), text).alias(f"text_{i}"))
+        if numbers := declared(DoubleType, LongType):
+            values.append(F.when(table.isin(*numbers), parse_double(text)).alias(f"number_{i}"))
+            failed = failed | (table.isin(*numbers) & text.isNotNull() & F.col(f"number_{i}").isNull())
+        if whole := declared(LongType):
+            failed = failed | (table.isin(*whole) & text.isNotNull() & _whole(F.col(f"number_{i}")).isNull())
+        if times := declared(TimestampType):
+            values.append(F.when(table.isin(*times), parse_timestamp(text)).alias(f"time_{i}"))
+            failed = failed | (table.isin(*times) & text.isNotNull() & F.col(f"time_{i}").isNull())
     reason = F.when(~F.col("_fits"), F.lit("arity")).when(failed, F.lit("cast"))
-    return typed.select(*LINE_COLUMNS, "table_name", "line", *columns, reason.alias("reason"))
+    parsed = rows.select("*", *values)
+    kept = [c for c in parsed.columns if not c.startswith("_")]
+    # Exploding a single reason keeps filters on it above the parsing. Pushed below, they would repeat
+    # the whole parsing of a line for every mention of a field.
+    return parsed.select(*kept, F.explode(F.array(reason)).alias("reason"))
+
+
+def typed_rows(parsed: DataFrame, table: str) -> DataFrame:
+    """The declared columns of ``table`` from its kept rows in the output of :func:`parse_lines`."""
+    columns = []
+    for i, field in enumerate(bronze_schema(table).fields):
+        if isinstance(field.dataType, LongType):
+            value = _whole(F.col(f"number_{i}"))
+        else:
+            value = F.col({StringType: "text", DoubleType: "number", TimestampType: "time"}[type(field.dataType)] + f"_{i}")
+        columns.append(value.alias(field.name))
+    return parsed.where((F.col("table_name") == table) & F.col("reason").isNull()).select(*columns)
 
 
 def rejected_rows(lines: DataFrame, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:

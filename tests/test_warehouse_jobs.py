@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from bazaar.jobs import warehouse
@@ -36,6 +37,32 @@ def test_partitioned_fact_is_sorted_prunes_and_reruns(spark, small_dir):
         assert keys == sorted(keys)
 
 
+def test_search_for_one_value_skips_most_row_groups(spark, tmp_path):
+    # Hashed ids: every file spans the whole range, so only its Bloom filter tells what it lacks.
+    rows = spark.range(0, 320_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("person"), "id")
+    found = {}
+    for find_by in ([], ["person"]):
+        stored = Lake(spark, str(tmp_path / f"lake{len(find_by)}"), prefix="t_find_").store(rows, "gold", "people", find_by=find_by)
+        wanted = stored.where(F.col("person") == rows.where("id = 7").first().person)
+        assert [r.id for r in wanted.collect()] == [7]
+        scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+        found[len(find_by)] = scan.metrics().apply("numOutputRows").value()
+        size = sum(p.stat().st_size for p in tmp_path.rglob(f"lake{len(find_by)}/**/*.parquet"))
+        assert size < 320_000 * 90
+    assert found[0] == 320_000 and found[1] <= 80_000
+
+
+def test_person_orders_come_from_the_stored_fact(spark, odd_dir):
+    facts = warehouse.order_facts(spark, odd_dir)
+    person = facts.where("customer_unique_id is not null").groupBy("customer_unique_id").count().orderBy(F.desc("count")).first()[0]
+    found = warehouse.person_orders(spark, odd_dir, person)
+    assert found.columns == marts.FACT_COLUMNS and found.count() > 1
+    assert _same(found, facts.where(F.col("customer_unique_id") == person))
+    assert warehouse.person_orders(spark, odd_dir, person + " ").count() == 0
+    with pytest.raises(ValueError):
+        warehouse.person_orders(spark, odd_dir + "/nothing-stored", person)
+
+
 def test_refresh_warehouse_counts_and_rerun(spark, small_dir):
     first = {r.model: r.row_count for r in warehouse.refresh_warehouse(spark, small_dir).collect()}
     second = {r.model: r.row_count for r in warehouse.refresh_warehouse(spark, small_dir).collect()}

@@ -428,57 +428,52 @@ def category_recommendations(person_cats: DataFrame, top: int = 5) -> DataFrame:
     A category scores, for a person, the sum over the person's categories of
     the lift-free co-purchase rate P(candidate | bought category) across all
     persons, plus a small popularity term that ranks candidates for persons
-    whose categories have no co-purchases. The co-purchase table has one row
-    per pair of categories, so it is bounded by the category list, and each
-    person is joined to at most one row per (own category, candidate) pair.
+    whose categories have no co-purchases. The score depends only on what a person
+    bought, so categories are counted and ranked once for each distinct set of bought
+    categories, and every person gets the ranking of their set.
     """
-    n_persons = person_cats.select("customer_unique_id").distinct().count() or 1
-    popularity = person_cats.groupBy("category_name").agg(
-        (F.count(F.lit(1)) / F.lit(float(n_persons))).alias("popularity")
+    persons = person_cats.groupBy("customer_unique_id").agg(F.sort_array(F.collect_set("category_name")).alias("owned"))
+    checkpoint_dir(person_cats.sparkSession)
+    # Far fewer rows than persons, and read several times below.
+    sets = persons.groupBy("owned").agg(F.count(F.lit(1)).alias("persons")).checkpoint(eager=True)
+    n_persons = sets.agg(F.sum("persons")).first()[0] or 1
+    bought = sets.select("owned", "persons", F.explode("owned").alias("bought"))
+    bought_counts = bought.groupBy("bought").agg(F.sum("persons").alias("n_bought"))
+    popularity = bought_counts.select(
+        F.col("bought").alias("candidate"), (F.col("n_bought") / F.lit(float(n_persons))).alias("popularity")
     )
-    a = person_cats.select("customer_unique_id", F.col("category_name").alias("bought"))
-    b = person_cats.select("customer_unique_id", F.col("category_name").alias("candidate"))
     co = (
-        a.join(b, "customer_unique_id")
+        bought.select("bought", "persons", F.explode("owned").alias("candidate"))
         .where(F.col("bought") != F.col("candidate"))
         .groupBy("bought", "candidate")
-        .agg(F.count(F.lit(1)).alias("both"))
+        .agg(F.sum("persons").alias("both"))
     )
-    bought_counts = a.groupBy("bought").agg(F.count(F.lit(1)).alias("n_bought"))
     rates = co.join(bought_counts, "bought").select(
         "bought", "candidate", (F.col("both") / F.col("n_bought")).alias("rate")
     )
-    scored = (
-        a.join(rates, "bought")
-        .groupBy("customer_unique_id", "candidate")
-        .agg(F.sum("rate").alias("co_score"))
-    )
+    scored = bought.join(rates, "bought").select("owned", "candidate", "rate")
     # Among the ``top`` + n most popular categories, a person who owns n lacks at least ``top``.
     popular = popularity.select(
-        F.col("category_name").alias("candidate"),
-        F.row_number().over(Window.orderBy(F.col("popularity").desc(), "category_name")).alias("place"),
+        "candidate", F.row_number().over(Window.orderBy(F.col("popularity").desc(), "candidate")).alias("place")
     )
     fallback = (
-        a.groupBy("customer_unique_id")
-        .agg(F.count(F.lit(1)).cast("int").alias("owned"))
-        .select("customer_unique_id", F.explode(F.sequence(F.lit(1), F.col("owned") + top)).alias("place"))
+        sets.select("owned", F.explode(F.sequence(F.lit(1), F.size("owned") + top)).alias("place"))
         .join(popular, "place")
-        .select("customer_unique_id", "candidate")
+        .select("owned", "candidate", F.lit(0.0).alias("rate"))
     )
     candidates = (
-        scored.unionByName(fallback.withColumn("co_score", F.lit(0.0)))
-        .groupBy("customer_unique_id", "candidate")
-        .agg(F.max("co_score").alias("co_score"))
-        .join(b, ["customer_unique_id", "candidate"], "left_anti")
-        .join(popularity.withColumnRenamed("category_name", "candidate"), "candidate", "left")
-        .withColumn("score", F.col("co_score") + F.lit(0.001) * F.coalesce(F.col("popularity"), F.lit(0.0)))
-    )
-    ranked = candidates.withColumn(
-        "rank",
-        F.row_number().over(
-            Window.partitionBy("customer_unique_id").orderBy(F.col("score").desc(), F.col("candidate"))
-        ),
+        scored.unionByName(fallback)
+        .where(~F.array_contains("owned", F.col("candidate")))
+        .groupBy("owned", "candidate")
+        .agg(F.sum("rate").alias("co_score"))
+        .join(popularity, "candidate")
+        .withColumn("score", F.col("co_score") + F.lit(0.001) * F.col("popularity"))
     )
-    return ranked.where(F.col("rank") <= top).select(
-        "customer_unique_id", F.col("rank").cast("int"), F.col("candidate").alias("category_name"), "score"
+    rank = F.row_number().over(Window.partitionBy("owned").orderBy(F.col("score").desc(), F.col("candidate")))
+    ranked = (
+        candidates.withColumn("rank", rank)
+        .where(F.col("rank") <= top)
+        .groupBy("owned")
+        .agg(F.collect_list(F.struct(F.col("rank").cast("int").alias("rank"), F.col("candidate").alias("category_name"), "score")).alias("ranked"))
     )
+    return persons.join(ranked, "owned").select("customer_unique_id", F.inline("ranked"))

@@ -77,6 +77,27 @@ def test_person_owning_many_categories_gets_all_recommendations(spark):
     assert found.groupBy("customer_unique_id").count().where("count <> 5").isEmpty()
 
 
+def _most_rows(plan) -> int:
+    """The most rows that any step of an executed plan put out."""
+    kind = plan.getClass().getSimpleName()
+    below = [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if kind.endswith("QueryStageExec") else []
+    children = plan.children()
+    below += [children.apply(i) for i in range(children.size())]
+    own = plan.metrics().get("numOutputRows")
+    return max([own.get().value() if own.isDefined() else 0, *map(_most_rows, below)])
+
+
+def test_persons_with_equal_purchases_are_ranked_once(spark):
+    owned = [(f"p{i}", f"c{(i + k) % 20:02}") for i in range(2_000) for k in range(2)]
+    found = models.category_recommendations(spark.createDataFrame(owned, "customer_unique_id string, category_name string"))
+    rows = found.collect()
+    assert len(rows) == 10_000 and len({(r.customer_unique_id, r["rank"]) for r in rows}) == 10_000
+    # Both neighbours of a pair of categories were bought with one of the two by half of its buyers.
+    assert [(r.category_name, round(r.score, 9)) for r in sorted(rows, key=lambda r: r["rank"]) if r.customer_unique_id == "p4"][:2] == [("c03", 0.5001), ("c06", 0.5001)]
+    # No step holds every candidate of every person.
+    assert _most_rows(found._jdf.queryExecution().executedPlan()) <= 10_000
+
+
 def test_quiet_category_keeps_a_forecast(spark):
     days = spark.sql("select explode(sequence(date'2024-01-01', date'2024-06-30')) as day")
     busy = days.selectExpr("'busy' as category_name", "day", "2L as items")

@@ -45,6 +45,6 @@ def stream_seller_running_totals(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders, lines, revenue and freight from the orders and order-lines streams."""
-    out = _out(spark, data_dir, "daily_revenue")
+    out = _out(spark, data_dir, "grouped_daily_revenue")
     revenue.daily_revenue_stream(spark, bronze_path(data_dir, "orders"), bronze_path(data_dir, "order_items"), out).awaitTermination()
     return revenue.read_daily_revenue(spark, out)

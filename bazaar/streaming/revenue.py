@@ -5,6 +5,8 @@ so far, and the totals of its lines so far. When either changes, the order's sha
 is taken back from the day it was counted on and added to the day it belongs
 to now. Only these corrections leave the state, so each batch updates the daily totals
 without reading any order again, and rows may come in any order, however late.
+
+Orders are kept in groups by a hash of their id, so that one call updates many orders at once.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,26 +29,44 @@ from bazaar.streaming.sources import parquet_stream
 
 TOTALS = ["orders", "items", "revenue", "freight"]
 _CORRECTION = "day long, orders long, items long, revenue double, freight double"
-_STATE = "day long, items long, revenue double, freight double"
+# Groups of orders. A batch makes one call for each group it touches and rewrites the group's records.
+ORDER_GROUPS = 2048
+_RECORD = pa.schema([("order_id", pa.string()), ("day", pa.int64()), ("items", pa.int64()), ("revenue", pa.float64()), ("freight", pa.float64())])
+
+
+def _per_order(*parts: pa.Table) -> pa.Table:
+    """One record for each order: its earliest day and its summed lines."""
+    found = pa.concat_tables(parts).group_by("order_id", use_threads=False).aggregate([("day", "min"), ("items", "sum"), ("revenue", "sum"), ("freight", "sum")])
+    return found.select(["order_id", "day_min", "items_sum", "revenue_sum", "freight_sum"]).rename_columns(_RECORD.names)
+
+
+def _pack(records: pa.Table) -> bytes:
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, _RECORD) as writer:
+        writer.write_table(records)
+    return packed.getvalue().to_pybytes()
+
+
+def _shares(records: pa.Table, sign: int) -> pd.DataFrame:
+    """What orders with a day and lines add to the totals of their days, or take back."""
+    counted = records.filter(pc.and_(pc.is_valid(records["day"]), pc.greater(records["items"], 0)))
+    totals = {name: sign * counted[name].to_numpy() for name in TOTALS[1:]}
+    return pd.DataFrame({"day": counted["day"].to_numpy(), "orders": sign, **totals})
 
 
 def _corrections(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What an order's new rows change in the totals of its old and its new day."""
-    before = day, items, revenue, freight = state.get if state.exists else (None, 0, 0.0, 0.0)
+    """What new rows of a group of orders change in the totals of the orders' old and new days."""
+    new = _RECORD.empty_table()
     for batch in batches:
-        days = batch["day"].dropna()
-        if len(days):
-            day = int(days.min()) if day is None else min(day, int(days.min()))
-        items += int(batch["items"].sum())
-        revenue += float(batch["revenue"].sum())
-        freight += float(batch["freight"].sum())
-    now = (day, items, revenue, freight)
-    if now == before:
-        return
-    state.update(now)
-    counted = [(share, sign) for share, sign in ((before, -1), (now, 1)) if share[0] is not None and share[1]]
-    if counted:
-        yield pd.DataFrame([(share[0], sign, *(sign * total for total in share[1:])) for share, sign in counted], columns=["day", *TOTALS])
+        new = _per_order(new, pa.Table.from_pandas(batch[_RECORD.names], _RECORD, preserve_index=False))
+    kept = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _RECORD.empty_table()
+    met = pc.is_in(kept["order_id"], value_set=new["order_id"].combine_chunks())
+    before = kept.filter(met)
+    after = _per_order(before, new)
+    state.update((_pack(pa.concat_tables([kept.filter(pc.invert(met)), after])),))
+    for share in (_shares(before, -1), _shares(after, 1)):
+        if len(share):
+            yield share
 
 
 def _amount(column: str) -> Column:
@@ -63,7 +85,8 @@ def daily_revenue_stream(spark: SparkSession, orders_path: str, items_path: str,
     times = orders.where("order_purchase_timestamp is not null").select("order_id", day.alias("day"), F.lit(0).cast("long").alias("items"), F.lit(0.0).alias("revenue"), F.lit(0.0).alias("freight"))
     sold = lines.select("order_id", F.lit(None).cast("long").alias("day"), F.lit(1).cast("long").alias("items"), _amount("price").alias("revenue"), _amount("freight_value").alias("freight"))
     rows = times.unionByName(sold).where("order_id is not null")
-    corrections = rows.groupBy("order_id").applyInPandasWithState(_corrections, _CORRECTION, _STATE, "append", GroupStateTimeout.NoTimeout)
+    grouped = rows.withColumn("order_group", F.pmod(F.xxhash64("order_id"), F.lit(ORDER_GROUPS)))
+    corrections = grouped.groupBy("order_group").applyInPandasWithState(_corrections, _CORRECTION, "records binary", "append", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Each batch writes the totals anew from those of the batch before. A batch that is repeated

@@ -130,3 +130,12 @@ def test_daily_revenue_repeats_a_batch_without_counting_twice(spark, odd_dir, du
         os.remove(f"{out}/_checkpoint/commits/{name}")
     revenue.daily_revenue_stream(spark, *paths, out).awaitTermination()
     assert_same(revenue.read_daily_revenue(spark, out), duck_odd, DAILY_REVENUE_SQL)
+
+
+def test_daily_revenue_keeps_orders_in_groups(spark, odd_dir, duck_odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(revenue, "ORDER_GROUPS", 8)
+    paths = [bronze_path(odd_dir, name) for name in ("orders", "order_items")]
+    query = revenue.daily_revenue_stream(spark, *paths, str(tmp_path / "out"))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 8
+    assert_same(revenue.read_daily_revenue(spark, str(tmp_path / "out")), duck_odd, DAILY_REVENUE_SQL)

@@ -117,6 +117,7 @@ def write_parquet(
     mode: str = "overwrite",
     observation: Observation | None = None,
     replace_partitions_only: bool = False,
+    compression: str | None = None,
 ) -> None:
     """Write ``df`` as Parquet, optionally partitioned and sorted within files.
 
@@ -134,6 +135,8 @@ def write_parquet(
     if observation is not None:
         df = df.observe(observation, F.count(F.lit(1)).alias("n"))
     writer = df.write.mode(mode).format("parquet")
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if find_by:

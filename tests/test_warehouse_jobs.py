@@ -104,6 +104,22 @@ def test_incremental_fact_equals_full_rebuild_for_any_split(spark, odd_dir, tmp_
     assert _same(restarted.table(), full)
 
 
+def test_incremental_fact_looks_up_keys_only_for_small_batches(spark, small_dir, tmp_path, monkeypatch):
+    ctx = JobContext(spark, small_dir)
+    tables = {t: ctx.bronze.table(t) for t in FACT_TABLES}
+    looked_up = []
+    by_key = IncrementalFacts.accumulated_for
+    monkeypatch.setattr(IncrementalFacts, "accumulated_for", lambda self, table, keys: looked_up.append(table) or by_key(self, table, keys))
+    one = tables["order_payments"].orderBy("order_id", "payment_sequential").limit(1).select("order_id")
+    late = tables["order_payments"].join(one, "order_id", "left_semi").select(tables["order_payments"].columns)
+    inc = IncrementalFacts(Lake(spark, str(tmp_path)))
+    inc.apply("all", tables | {"order_payments": tables["order_payments"].join(one, "order_id", "left_anti").select(late.columns)})
+    assert looked_up == []
+    inc.apply("late payment", {"order_payments": late})
+    assert sorted(looked_up) == ["customers", "order_items", "order_payments"]
+    assert _same(inc.table(), ctx.facts)
+
+
 def test_address_history_merge_closes_versions(spark, odd_dir):
     ctx = JobContext(spark, odd_dir)
     full = address_versions(ctx.customers, ctx.bronze.orders)

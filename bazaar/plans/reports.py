sales_cube: count buyers once per group instead of multiplying every order line

Symptom: sales_cube spilled to disk. Every order line was copied 24 times, for eight levels and two distinct counts, and kept in hash maps by order and buyer.
Evidence: On tables ten times sf0.1 with a 1 GB heap, the stages that build and merge these copies spilled 350 MB and wrote 274 of 386 MB of shuffle.
Fix: Mark one row per buyer and group of each level, and one line per order, after lines are summed by buyer. Counts of orders and buyers then add up, and the eight levels are made from the totals by month, state and category.
Effect: at 1 GB of input CPU 818 -> 406 s, shuffle 4.29 -> 2.17 GB, spill 2.17 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 42 -> 5 s, peak JVM execution memory of a task 889 -> 487 MB; at 6 GB of input CPU 3455 -> 1393 s, shuffle 26.81 -> 14.38 GB, spill 13.73 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 57 -> 14 s, peak JVM execution memory of a task 1577 -> 1443 MB; with hot keys, at 1 GB of input CPU 790 -> 420 s, shuffle 4.28 -> 2.17 GB, spill 2.19 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 889 -> 487 MB.

@@ -8,7 +8,7 @@ Money totals are rounded to cents once, at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.money import round_cents
@@ -508,16 +508,39 @@ def sales_cube(items_with_products: DataFrame, clean_orders: DataFrame, clean_cu
     orders = orders.agg(F.min("purchased_at").alias("bought"), F.min("customer_id").alias("customer_id")).where("bought is not null")
     people = clean_customers.select("customer_id", "customer_unique_id", F.upper("state").alias("state"))
     orders = orders.join(people, "customer_id", "left").select("order_id", month_start(F.col("bought")).alias("month"), "state", "customer_unique_id")
-    # Lines become one row per order and category before they are multiplied by the eight levels.
+    # Lines become one row per order and category; the first of an order stands for the order where categories don't count.
     price = F.when(~F.isnan("price"), F.col("price"))
     lines = items_with_products.groupBy("order_id", "category_name").agg(F.count(F.lit(1)).alias("items"), F.sum(price).alias("revenue"))
-    totals = lines.join(orders, "order_id").cube(*axes).agg(
-        *(F.grouping(axis).alias(f"all_{axis}") for axis in axes),
-        F.sum("items").alias("items"),
-        F.countDistinct("order_id").alias("orders"),
-        F.countDistinct("customer_unique_id").alias("buyers"),
-        round_cents(F.coalesce(F.sum("revenue"), F.lit(0.0))).alias("revenue"),
-    )
-    level = F.concat_ws(",", *(F.when(F.col(f"all_{axis}") == 0, F.lit(axis)) for axis in axes))
+    lines = lines.withColumn("orders", _is_first(["order_id"], ["category_name"]))
+    bought = lines.join(orders, "order_id").groupBy("customer_unique_id", *axes)
+    bought = bought.agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("category_orders"))
+    # A buyer counts in one row per group of each level, so buyers add up like the other measures and the eight
+    # levels are made from the few month, state and category totals. Levels of the same turn share one sort.
+    is_person = F.col("customer_unique_id").isNotNull().cast("long")
+    bought = bought.withColumn("buyers", is_person)
+    buyers = {",".join(axes): "buyers"}
+    for turn in range(len(axes)):
+        by = axes[turn:] + axes[:turn]
+        for n in range(len(axes)):
+            level = ",".join(axis for axis in axes if axis in by[:n])
+            if level not in buyers:
+                buyers[level] = f"buyers_{len(buyers)}"
+                bought = bought.withColumn(buyers[level], is_person * _is_first(["customer_unique_id", *by[:n]], by[n:]))
+    measures = ["items", "revenue", "orders", "category_orders", *buyers.values()]
+    totals = bought.groupBy(*axes).agg(*(F.sum(c).alias(c) for c in measures)).cube(*axes)
+    totals = totals.agg(*(F.grouping(axis).alias(f"all_{axis}") for axis in axes), *(F.sum(c).alias(c) for c in measures))
+    totals = totals.withColumn("level", F.concat_ws(",", *(F.when(F.col(f"all_{axis}") == 0, F.lit(axis)) for axis in axes)))
     # Without any sale there is no grand total either.
-    return totals.where("items > 0").select(level.alias("level"), *axes, "items", "orders", "buyers", "revenue")
+    return totals.where("items > 0").select(
+        "level",
+        *axes,
+        "items",
+        F.when(F.col("all_category_name") == 0, F.col("category_orders")).otherwise(F.col("orders")).alias("orders"),
+        F.coalesce(*(F.when(F.col("level") == level, F.col(c)) for level, c in buyers.items())).alias("buyers"),
+        round_cents(F.coalesce("revenue", F.lit(0.0))).alias("revenue"),
+    )
+
+
+def _is_first(keys: list[str], order: list[str]) -> Column:
+    """1 for the first row of each ``keys``, 0 for the others."""
+    return (F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1).cast("long")

@@ -86,3 +86,30 @@ def test_sales_cube_counts_by_hand(spark):
     for level in {key[0] for key in rows}:
         assert sum(row[0] for key, row in rows.items() if key[0] == level) == 4
     assert plans.sales_cube(items.limit(0), orders, people).count() == 0
+
+
+def test_sales_cube_counts_every_buyer_and_order_once_per_group(spark):
+    bought = [("o1", "c1", "2018-01-05"), ("o2", "c2", "2018-01-06"), ("o3", "c3", "2018-02-07"), ("o4", "c4", "2018-02-08"), ("o5", None, "2018-02-09")]
+    orders = spark.createDataFrame(bought, "order_id string, customer_id string, day string").selectExpr("*", "cast(day AS timestamp) AS purchased_at")
+    people = [("c1", "p", "SP"), ("c2", "p", "RJ"), ("c3", "p", "SP"), ("c4", "q", None), (None, None, "SP")]
+    people = spark.createDataFrame(people, "customer_id string, customer_unique_id string, state string")
+    sold = [(o, c, 1.0) for o in ("o1", "o2", "o3", "o4", "o5") for c in ("toys", "art", None, "toys")]
+    cube = plans.sales_cube(spark.createDataFrame(sold, "order_id string, category_name string, price double"), orders, people).cache()
+    rows = [(bought[int(o[1]) - 1], dict((p[0], p[1:]) for p in people.collect() if p[0]), c) for o, c, _ in sold]
+    for row in cube.collect():
+        by = row.level.split(",")
+        group = []
+        for (order, customer, day), known, category in rows:
+            person, state = known.get(customer, (None, None))
+            values = {"month": day[:8] + "01", "state": state, "category_name": category}
+            if all(values[axis] == (row[axis] and str(row[axis])) for axis in by if axis):
+                group.append((order, person))
+        assert (row["items"], row.orders) == (len(group), len({order for order, _ in group})), row
+        assert row.buyers == len({person for _, person in group if person}), row
+    assert cube.count() == 1 + 2 + 3 + 3 + 4 + 6 + 9 + 12
+
+
+def test_sales_cube_makes_its_levels_from_totals(spark, small_dir):
+    plan = reports.sales_cube(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    levels = [line for line in plan.splitlines() if "Expand" in line]
+    assert len(levels) == 1 and "order_id" not in levels[0] and "customer_unique_id" not in levels[0]

seller_history_at_purchase: shuffle a seller's events once for both kinds of sums

Symptom: seller_history_at_purchase moved several times the data it read.
Evidence: The events were built and shuffled twice, for the sums of whole days and for those within a day, and shuffled again for the windows. The orders of each seller were then built once more and joined to the result. On tables ten times sf0.1 this wrote 361 MB and read 467 MB of shuffle.
Fix: Purchases keep their order id among the events, so nothing is joined back. Both sums read one shuffle by seller and day, and only days with a purchase are joined.
Effect: at 1 GB of input CPU 645 -> 509 s, shuffle 4.79 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.39 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 2359 -> 1474 s, shuffle 29.63 -> 12.57 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.36 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 681 -> 480 s, shuffle 4.40 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.39 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-COUNTS = ["orders", "delivered", "late", "reviews", "score"]
+EVENT_COLUMNS = {"order_id": "string", "late": "int", "score": "long"}
 
 
 def seller_history_at_purchase(clean_orders: DataFrame, clean_order_items: DataFrame, clean_reviews: DataFrame) -> DataFrame:
@@ -25,19 +25,24 @@ def seller_history_at_purchase(clean_orders: DataFrame, clean_order_items: DataF
         .where(F.col("purchased_at").isNotNull())
     )
     sold = clean_order_items.where(F.col("seller_id").isNotNull()).select("seller_id", "order_id").distinct().join(times, "order_id")
-    late = F.coalesce(F.col("delivered_at") > F.col("estimated_delivery_at"), F.lit(False)).cast("long")
+    late = F.coalesce(F.col("delivered_at") > F.col("estimated_delivery_at"), F.lit(False)).cast("int")
     scored = clean_reviews.where(F.col("score").isNotNull() & F.col("created_at").isNotNull()).select("order_id", "score", "created_at")
     events = (
-        _events(sold, F.col("purchased_at"), orders=F.lit(1))
-        .unionAll(_events(sold.where(F.col("delivered_at").isNotNull()), F.col("delivered_at"), delivered=F.lit(1), late=late))
-        .unionAll(_events(sold.join(scored, "order_id"), F.col("created_at"), reviews=F.lit(1), score=F.col("score")))
+        _events(sold, F.col("purchased_at"), order_id=F.col("order_id"))
+        .unionAll(_events(sold.where(F.col("delivered_at").isNotNull()), F.col("delivered_at"), late=late))
+        .unionAll(_events(sold.join(scored, "order_id"), F.col("created_at"), score=F.col("score")))
     )
-    moments = events.groupBy("seller_id", "at").agg(*(F.sum(c).alias(c) for c in COUNTS)).withColumn("day", F.to_date("at"))
-    days = moments.groupBy("seller_id", "day").agg(*(F.sum(c).alias(c) for c in COUNTS))
-    earlier_days = _sums_before(days, ["seller_id"], "day", "days_").select("seller_id", "day", *(f"days_{c}" for c in COUNTS))
-    known = _sums_before(moments, ["seller_id", "day"], "at", "day_").join(earlier_days, ["seller_id", "day"])
-    known = known.select("seller_id", F.col("at").alias("purchased_at"), *((F.col(f"days_{c}") + F.col(f"day_{c}")).alias(f"prior_{c}") for c in COUNTS))
-    return sold.join(known, ["seller_id", "purchased_at"]).select(
+    # Sums of whole days and sums within a day read the same shuffled events, as both need the same columns.
+    events = events.repartition("seller_id", F.to_date("at")).withColumn("day", F.to_date("at"))
+    totals = {"orders": F.count("order_id"), "delivered": F.count("late"), "late": F.sum("late"), "reviews": F.count("score"), "score": F.sum("score")}
+    days = events.groupBy("seller_id", "day").agg(*(total.alias(c) for c, total in totals.items()))
+    earlier_days = _sums_before(days, ["seller_id"], F.unix_date("day"), {f"days_{c}": F.sum(c) for c in totals})
+    # Only days with a purchase are looked up.
+    earlier_days = earlier_days.where("orders > 0").drop(*totals)
+    known = _sums_before(events, ["seller_id", "day"], F.unix_micros("at"), {f"day_{c}": total for c, total in totals.items()})
+    known = known.where(F.col("order_id").isNotNull()).join(earlier_days, ["seller_id", "day"], "left")
+    known = known.select("seller_id", "order_id", F.col("at").alias("purchased_at"), *((F.col(f"days_{c}") + F.col(f"day_{c}")).alias(f"prior_{c}") for c in totals))
+    return known.select(
         "seller_id",
         "order_id",
         "purchased_at",
@@ -49,12 +54,17 @@ def seller_history_at_purchase(clean_orders: DataFrame, clean_order_items: DataF
     )
 
 
-def _events(rows: DataFrame, happened: Column, **counts: Column) -> DataFrame:
-    """One row per event, dated when both it and the purchase had happened."""
-    added = (counts.get(c, F.lit(0)).cast("long").alias(c) for c in COUNTS)
-    return rows.select("seller_id", F.greatest("purchased_at", happened).alias("at"), *added)
+def _events(rows: DataFrame, happened: Column, **known: Column) -> DataFrame:
+    """One row per event, dated when both it and the purchase had happened.
+
+    A purchase has an ``order_id``, a delivery tells if it was ``late`` and a review has a ``score``.
+    """
+    # With a seller column of their own, the three kinds of events share the shuffles of orders and lines.
+    told = (known.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in EVENT_COLUMNS.items())
+    return rows.select(F.col("seller_id").alias("seller_id"), F.greatest("purchased_at", happened).alias("at"), *told)
 
 
-def _sums_before(rows: DataFrame, keys: list[str], order: str, prefix: str) -> DataFrame:
-    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({f"{prefix}{c}": F.coalesce(F.sum(c).over(before), F.lit(0)) for c in COUNTS})
+def _sums_before(rows: DataFrame, keys: list[str], order: Column, totals: dict[str, Column]) -> DataFrame:
+    """Add each of ``totals`` over the rows of the same ``keys`` with a smaller ``order``."""
+    before = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: F.coalesce(total.over(before), F.lit(0)) for name, total in totals.items()})

@@ -7,6 +7,7 @@ import pytest
 from bazaar.jobs import reports
 from bazaar.plans import reports as plans
 from bazaar.plans import reports_sql as sql
+from bazaar.plans import seller_history
 from tests.oracle import assert_same
 
 REPORTS = {
@@ -113,3 +114,39 @@ def test_sales_cube_makes_its_levels_from_totals(spark, small_dir):
     plan = reports.sales_cube(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     levels = [line for line in plan.splitlines() if "Expand" in line]
     assert len(levels) == 1 and "order_id" not in levels[0] and "customer_unique_id" not in levels[0]
+
+
+def test_seller_history_by_hand(spark):
+    times = "order_id string, purchased_at string, delivered_at string, estimated_delivery_at string"
+    orders = spark.createDataFrame(
+        [
+            ("o1", "2018-01-01 10:00:00", "2018-01-02 09:00:00", "2018-01-01 12:00:00"),
+            ("o1", "2018-01-01 11:00:00", None, None),
+            ("o2", "2018-01-01 10:00:00", "2017-12-31 00:00:00", None),
+            ("o3", "2018-01-02 09:00:00", None, None),
+            ("o4", "2018-01-02 09:00:01", None, None),
+            ("o5", None, "2018-01-01 00:00:00", None),
+            (None, "2018-01-01 00:00:00", None, None),
+        ],
+        times,
+    ).selectExpr("order_id", *(f"cast({c} AS timestamp) AS {c}" for c in ("purchased_at", "delivered_at", "estimated_delivery_at")))
+    lines = [(o, "s") for o in ("o1", "o1", "o2", "o3", "o4", "o5", None)] + [("o4", "t"), ("o4", None)]
+    reviews = [("o1", 5, "2018-01-02 00:00:00")] * 2 + [("o2", 2, "2017-01-01 00:00:00"), ("o2", None, "2018-01-01 00:00:00"), ("o1", 1, None)]
+    reviews = spark.createDataFrame(reviews, "order_id string, score long, created string").selectExpr("*", "cast(created AS timestamp) AS created_at")
+    known = seller_history.seller_history_at_purchase(orders, spark.createDataFrame(lines, "order_id string, seller_id string"), reviews)
+    assert {(r.seller_id, r.order_id): tuple(r)[3:] for r in known.collect()} == {
+        ("s", "o1"): (0, 0, 0, 0, None),
+        ("s", "o2"): (0, 0, 0, 0, None),
+        ("s", "o3"): (2, 1, 0, 3, 4.0),
+        ("s", "o4"): (3, 2, 1, 3, 4.0),
+        ("t", "o4"): (0, 0, 0, 0, None),
+    }
+
+
+def test_seller_history_reads_reviews_and_lines_once(spark, small_dir):
+    known = reports.seller_history_at_purchase(spark, small_dir)
+    known.collect()
+    plan = known._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("review_creation_date" in line for line in scans) == 1
+    assert sum("seller_id" in line for line in scans) == 1
